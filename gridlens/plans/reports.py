@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import keyed, summaries
 from gridlens.plans.sql import EFFICIENCY, as_instant, ieee_mean, utc, with_current
-from gridlens.sources.tables import stored_alerts, stored_readings
+from gridlens.sources.tables import stored_readings
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +233,3 @@ def list_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIST_REGIONS_SQL = "SELECT DISTINCT region FROM grid_readings"
 
-
-def alert_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region: current alerts by type and per thousand current readings."""
-    alerts = keyed.current_alerts(stored_alerts(spark, data_dir))
-    return summaries.alert_rate_by_region(_current(spark, data_dir), alerts)
