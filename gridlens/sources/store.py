@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -29,7 +29,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -58,7 +58,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def _markers(self) -> list[tuple[int, str]]:
-        fs, p = _hadoop_path(self.spark, f"{self.root}/{self.MARKERS}")
+        fs, p = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}")
         if not fs.exists(p):
             return []
         out = []
@@ -73,7 +73,7 @@ class VersionedTable:
         markers = self._markers()
         if not markers:
             return None
-        fs, p = _hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{markers[-1][1]}")
+        fs, p = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{markers[-1][1]}")
         stream = fs.open(p)
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -95,7 +95,7 @@ class VersionedTable:
         folder = f"v-{uuid.uuid4().hex[:16]}"
         data = df.sortWithinPartitions(*sort_within) if sort_within else df
         data.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
-        fs, tmp = _hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
+        fs, tmp = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(folder.encode("utf-8")))
@@ -104,7 +104,7 @@ class VersionedTable:
         while True:
             markers = self._markers()
             number = (markers[-1][0] + 1) if markers else 1
-            _, target = _hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")
+            _, target = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")
             # rename refuses an existing target, so concurrent publishers take distinct numbers
             if fs.rename(tmp, target):
                 return f"{self.root}/{folder}"
