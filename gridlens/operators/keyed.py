@@ -4,11 +4,12 @@ Stored tables are append-only; an "upsert" is an append with a larger write
 order, resolved on read.  A key is ``(region, timestamp)`` with the region as
 written and the time truncated to the millisecond.
 
-Resolution is a ``row_number() == 1`` filter over a window partitioned by the
-key.  Spark plans it with a partial per-partition group limit before the
-shuffle, so only one row per key and map task crosses the network, and a
-filter on ``region`` is pushed below the window into the scan.  The key
-includes the timestamp, so one busy region does not make a skewed partition.
+Stored tables carry a write order (``write_seq``) that never repeats within a
+key, so resolution is a shuffle on the key, a sort within each partition and
+a whole-partition ``max`` window - no sort on the map side.  Only the
+columns a query uses travel through the shuffle, a filter on ``region`` is
+pushed below the window into the scan, and because the key includes the
+timestamp one busy region does not make a skewed partition.
 """
 
 from __future__ import annotations
@@ -29,14 +30,26 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     """Keep, per key, the row that sorts first by ``order_by`` (descending for names).
 
     Column names in ``order_by`` sort descending (greatest wins); pass Columns
-    with explicit ordering for anything else.  Callers include a unique column
-    in ``order_by`` so the winner does not depend on input order.
+    with explicit ordering for anything else.  Exact ties - such as copies of
+    the same line or a replayed micro-batch - keep one of the tied rows.
     """
     ordering = [F.col(c).desc() if isinstance(c, str) else c for c in order_by]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("_position", F.row_number().over(w)).where(F.col("_position") == 1).drop("_position")
 
 
+def latest_by_unique_order(df: DataFrame, keys: Sequence[str], order_col: str = "write_seq") -> DataFrame:
+    """Keep, per key, the row with the greatest ``order_col``, which must not repeat within a key.
+
+    Planned as shuffle by key, sort within the partition, and a whole-partition
+    ``max`` window: unlike a ``row_number() == 1`` filter this puts no sort on
+    the map side, which pays only when several writes of a key meet in one
+    map task - rare for rewrites that arrive in later loads.
+    """
+    best = F.max(order_col).over(Window.partitionBy(*keys))
+    return df.withColumn("_best", best).where(F.col(order_col) == F.col("_best")).drop("_best")
+
+
 def with_key_time(df: DataFrame) -> DataFrame:
     """Truncate ``timestamp`` to the millisecond, the precision of a stored key."""
     return df.withColumn("timestamp", truncate_ms("timestamp"))
@@ -44,7 +57,7 @@ def with_key_time(df: DataFrame) -> DataFrame:
 
 def latest_writes(stored: DataFrame, nan_as_null: bool = True) -> DataFrame:
     """Stored readings reduced to the last write of each key, all columns kept."""
-    latest = latest_by_key(with_key_time(stored), KEY, ["write_seq"])
+    latest = latest_by_unique_order(with_key_time(stored), KEY)
     if nan_as_null:
         latest = latest.select(
             *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in latest.columns]
@@ -63,13 +76,13 @@ def current_readings(stored: DataFrame) -> DataFrame:
 
 def current_alerts(stored: DataFrame) -> DataFrame:
     """Current alerts: the last write of each key, whether or not a reading has that key."""
-    latest = latest_by_key(with_key_time(stored), KEY, ["write_seq"])
+    latest = latest_by_unique_order(with_key_time(stored), KEY)
     return latest.select("timestamp", "region", "anomaly_type", "description", "detected_at")
 
 
 def current_forecasts(stored: DataFrame) -> DataFrame:
     """Current forecasts: the latest scoring write per key, even when its score is null."""
-    latest = latest_by_key(with_key_time(stored), KEY, ["write_seq"])
+    latest = latest_by_unique_order(with_key_time(stored), KEY)
     return latest.select(
         "timestamp", "region", "run_id", "forecasted_production", "forecasted_consumption"
     )
