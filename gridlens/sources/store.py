@@ -40,8 +40,15 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return spark.createDataFrame([], schema)
 
 
-def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Append rows to a table folder; with ``partition_by`` an empty frame writes no data folder."""
+def append(df: DataFrame, path: str, partition_by: str | None = None, cluster: bool = False) -> None:
+    """Append rows to a table folder; with ``partition_by`` an empty frame writes no data folder.
+
+    ``cluster`` first hash-distributes rows by the partition column, so each
+    partition value is written by one task and the files of many values are
+    written in parallel instead of one after another by the same task.
+    """
+    if partition_by and cluster:
+        df = df.repartition(partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

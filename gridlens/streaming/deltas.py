@@ -1,21 +1,24 @@
-"""Exactly-once incremental aggregates over an unbounded, late, redelivered stream.
-
-Streaming state that remembers every payload (to count redeliveries once)
-or every window (to accept arbitrarily late messages) would grow with the
-data.  These jobs instead keep their memory in the data lake and maintain
-aggregates by deltas, one micro-batch at a time:
-
-1. the batch's candidate rows are checked against the rows stored by earlier
-   batches, reading only the day partitions the batch touches (dynamic
-   partition pruning on the ``day`` partition column);
-2. the batch's contribution (a *delta*: counts, sums, minima) is written to
-   its own attempt folder ``deltas/batch_id=N/attempt=...``;
+"""Exactly-once incremental aggregates maintained by per-batch deltas.
+
+Some live figures are aggregates over a *keyed* table in which a later write
+replaces an earlier one (for example, per-region means over the latest
+reading of each key).  Structured Streaming cannot chain the resolution and
+the aggregation as two stateful operators, so these jobs keep the keyed rows
+in the data lake and maintain the aggregate by deltas, one micro-batch at a
+time:
+
+1. the batch's keys are looked up among rows stored by earlier batches,
+   reading only the day partitions the batch touches (dynamic partition
+   pruning on the ``day`` partition column);
+2. the batch's change to the aggregate (a *delta*: counts and sums, with the
+   old values of replaced keys subtracted) is written to its own attempt
+   folder ``deltas/batch_id=N/attempt=...``;
 3. the batch's rows are appended to the store.
 
 A micro-batch replayed after a failure sees only rows of earlier batches
 (``batch_id < N``), so it computes the same delta; readers take one attempt
 per batch.  The result is the merge of all deltas, so it does not depend on
-arrival order, batch sizes or restarts, and no message is ever dropped.
+batch sizes or restarts, and no message is ever dropped.
 """
 
 from __future__ import annotations
@@ -60,33 +63,6 @@ def earlier_rows(spark: SparkSession, path: str, schema: T.StructType, batch_id:
     return rows.where(F.col("batch_id") < F.lit(batch_id)).join(days, "day", "left_semi")
 
 
-_SEEN = T.StructType(
-    [
-        T.StructField("digest", T.BinaryType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
-
-def new_payloads(spark: SparkSession, root: str, candidates: DataFrame, batch_id: int) -> DataFrame:
-    """Candidates (with ``digest`` and ``day``) whose payload no earlier batch delivered.
-
-    Copies inside the batch collapse to one row.  The batch's digests are
-    then recorded for later batches.
-    """
-    unique = candidates.dropDuplicates(["digest"])
-    days = unique.select("day").distinct()
-    seen = earlier_rows(spark, f"{root}/seen", _SEEN, batch_id, days).select("day", "digest")
-    return unique.join(seen, ["day", "digest"], "left_anti")
-
-
-def record_payloads(candidates: DataFrame, root: str, batch_id: int) -> None:
-    """Remember the batch's payload digests, partitioned by reading day."""
-    rows = candidates.select("digest", F.lit(batch_id).cast("long").alias("batch_id"), "day")
-    store.append(rows, f"{root}/seen", partition_by="day")
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Greatest ``order`` row per key."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])

@@ -156,7 +156,7 @@ def start_outage_sessions(stream: DataFrame, root: str, **trigger) -> StreamingQ
             F.lit(batch_id).cast("long").alias("batch_id"),
             utc_date("timestamp").alias("day"),
         )
-        store.append(rows, f"{root}/outages", partition_by="day")
+        store.append(rows, f"{root}/outages", partition_by="day", cluster=True)
 
     return start_batches(stream, handle, f"{root}/_checkpoint", **trigger)
 
@@ -271,7 +271,7 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
                 F.sum("f_n").alias("n_f"),
             )
             deltas.write_delta(delta, root, batch_id)
-            store.append(rows, f"{root}/keyed", partition_by="day")
+            store.append(rows, f"{root}/keyed", partition_by="day", cluster=True)
         finally:
             rows.unpersist()
 

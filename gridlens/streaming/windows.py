@@ -1,9 +1,20 @@
-"""Windowed streaming aggregates of the message stream, exactly once and late-tolerant.
-
-Windows are on the reading time in UTC.  A redelivered payload (identical
-value bytes) counts once; a late message updates its window however late it
-arrives.  Deltas per micro-batch are maintained as described in
-``gridlens.streaming.deltas``.
+"""Windowed streaming aggregates of the message stream, late-tolerant and exactly once.
+
+Windows are on the reading time in UTC.  Each job is one Structured Streaming
+aggregation in update mode:
+
+* redelivered payloads (identical value bytes) are dropped by a streaming
+  ``dropDuplicates`` on the payload's SHA-256 digest;
+* there is no watermark, so a late message updates its window however late
+  it arrives and no message is dropped;
+* each micro-batch appends the windows it changed, stamped with the batch
+  number; readers take each window's latest version.  A replayed batch
+  appends the same rows again, so results are exactly once.
+
+The state holds one digest per distinct payload and one row per window.
+For large topics run the session with the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``), which keeps state on
+local disk and looks keys up per batch instead of holding them in memory.
 """
 
 from __future__ import annotations
@@ -14,94 +25,84 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions import rules
-from gridlens.functions.calendar import hour_start, utc_date
-from gridlens.sources import messages
-from gridlens.streaming import deltas
+from gridlens.functions.calendar import hour_start
+from gridlens.sources import messages, store
+from gridlens.streaming.deltas import digest, latest_per_key
 from gridlens.streaming.runner import start_batches
 
 _HOUR = 3_600_000_000
 _FIVE_MIN = 300_000_000
 
 
-def _accepted_with_digest(batch: DataFrame) -> DataFrame:
-    decoded = messages.decode(batch)
-    return decoded.where(F.col("reason").isNull()).select(
-        "*", deltas.digest("value").alias("digest"), utc_date("timestamp").alias("day")
-    )
+def unique_payloads(stream: DataFrame) -> DataFrame:
+    """Decodable messages, each distinct payload once."""
+    decoded = messages.decode(stream).where(F.col("reason").isNull())
+    return decoded.withColumn("digest", digest("value")).dropDuplicates(["digest"])
 
 
-def _windowed_job(root: str, to_delta):
+def _start(aggregated: DataFrame, root: str, **trigger) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        candidates = _accepted_with_digest(batch).persist()
-        try:
-            fresh = deltas.new_payloads(spark, root, candidates, batch_id)
-            deltas.write_delta(to_delta(fresh), root, batch_id)
-            deltas.record_payloads(candidates, root, batch_id)
-        finally:
-            candidates.unpersist()
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        store.append(stamped, f"{root}/windows", partition_by="batch_id")
+
+    return start_batches(aggregated, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
-    return handle
+
+def _windows(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    rows = store.read_parquet_or_empty(spark, f"{root}/windows", full)
+    return latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
 
 
 # --- tumbling hourly load -----------------------------------------------------------
 
-_LOAD_DELTA = T.StructType(
+_LOAD = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sum_p", T.DoubleType()),
-        T.StructField("n_p", T.LongType()),
-        T.StructField("sum_c", T.DoubleType()),
-        T.StructField("n_c", T.LongType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("avg_production", T.DoubleType()),
+        T.StructField("avg_consumption", T.DoubleType()),
     ]
 )
 
 
-def _load_delta(fresh: DataFrame) -> DataFrame:
-    return fresh.groupBy("region", hour_start("timestamp").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("production").alias("sum_p"),
-        F.count("production").alias("n_p"),
-        F.sum("consumption").alias("sum_c"),
-        F.count("consumption").alias("n_c"),
-    )
-
-
 def start_hourly_region_load(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start the per-region, per-hour message count and mean load job."""
-    return start_batches(stream, _windowed_job(root, _load_delta), f"{root}/_checkpoint", **trigger)
+    aggregated = (
+        unique_payloads(stream)
+        .groupBy("region", hour_start("timestamp").alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.avg("production").alias("avg_production"),
+            F.avg("consumption").alias("avg_consumption"),
+        )
+    )
+    return _start(aggregated, root, **trigger)
 
 
 def hourly_region_load(spark: SparkSession, root: str) -> DataFrame:
     """Current per-region hourly windows: messages, mean production and consumption."""
-    merged = deltas.read_deltas(spark, root, _LOAD_DELTA).groupBy("region", "window_start").agg(
-        F.sum("n").alias("n_messages"),
-        F.sum("sum_p").alias("sum_p"),
-        F.sum("n_p").alias("n_p"),
-        F.sum("sum_c").alias("sum_c"),
-        F.sum("n_c").alias("n_c"),
-    )
-    return merged.select(
+    rows = _windows(spark, root, _LOAD, ["region", "window_start"])
+    return rows.select(
         "region",
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(_HOUR)).alias("window_end"),
-        F.col("n_messages").cast("long").alias("n_messages"),
-        F.try_divide(F.col("sum_p"), F.col("n_p")).alias("avg_production"),
-        F.try_divide(F.col("sum_c"), F.col("n_c")).alias("avg_consumption"),
+        "n_messages",
+        "avg_production",
+        "avg_consumption",
     )
 
 
 # --- sliding frequency watch -----------------------------------------------------------
 
-_FREQ_DELTA = T.StructType(
+_FREQ = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sum_f", T.DoubleType()),
-        T.StructField("min_f", T.DoubleType()),
+        T.StructField("n_messages", T.LongType()),
+        T.StructField("avg_frequency", T.DoubleType()),
+        T.StructField("min_frequency", T.DoubleType()),
     ]
 )
 
@@ -117,69 +118,63 @@ def sliding_windows(ts_col: str, size_micros: int, slide_micros: int):
     )
 
 
-def _freq_delta(fresh: DataFrame) -> DataFrame:
+def start_sliding_frequency(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
+    """Start the 15-minute, every-5-minutes frequency watch."""
     starts = sliding_windows("timestamp", 3 * _FIVE_MIN, _FIVE_MIN)
-    return (
-        fresh.where(F.col("frequency").isNotNull())
+    aggregated = (
+        unique_payloads(stream)
+        .where(F.col("frequency").isNotNull())
         .select("region", F.explode(starts).alias("window_start"), "frequency")
         .groupBy("region", "window_start")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("frequency").alias("sum_f"),
-            F.min("frequency").alias("min_f"),
+            F.count(F.lit(1)).alias("n_messages"),
+            F.avg("frequency").alias("avg_frequency"),
+            F.min("frequency").alias("min_frequency"),
         )
     )
-
-
-def start_sliding_frequency(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
-    """Start the 15-minute, every-5-minutes frequency watch."""
-    return start_batches(stream, _windowed_job(root, _freq_delta), f"{root}/_checkpoint", **trigger)
+    return _start(aggregated, root, **trigger)
 
 
 def sliding_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Current sliding windows: message count, mean and minimum frequency."""
-    merged = deltas.read_deltas(spark, root, _FREQ_DELTA).groupBy("region", "window_start").agg(
-        F.sum("n").alias("n"), F.sum("sum_f").alias("sum_f"), F.min("min_f").alias("min_f")
-    )
-    return merged.select(
+    rows = _windows(spark, root, _FREQ, ["region", "window_start"])
+    return rows.select(
         "region",
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(3 * _FIVE_MIN)).alias("window_end"),
-        F.col("n").cast("long").alias("n_messages"),
-        F.try_divide(F.col("sum_f"), F.col("n")).alias("avg_frequency"),
-        F.col("min_f").alias("min_frequency"),
+        "n_messages",
+        "avg_frequency",
+        "min_frequency",
     )
 
 
 # --- alert counts ---------------------------------------------------------------------
 
-_ALERT_DELTA = T.StructType(
+_ALERTS = T.StructType(
     [
         T.StructField("region", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("anomaly_type", T.StringType()),
-        T.StructField("n", T.LongType()),
+        T.StructField("n_alerts", T.LongType()),
     ]
 )
 
 
-def _alert_delta(fresh: DataFrame) -> DataFrame:
-    return (
-        fresh.where(rules.is_anomalous())
-        .groupBy("region", hour_start("timestamp").alias("window_start"), rules.anomaly_type().alias("anomaly_type"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def start_alert_counts(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start the per-region, per-hour, per-type alert counter."""
-    return start_batches(stream, _windowed_job(root, _alert_delta), f"{root}/_checkpoint", **trigger)
+    aggregated = (
+        unique_payloads(stream)
+        .where(rules.is_anomalous())
+        .groupBy(
+            "region",
+            hour_start("timestamp").alias("window_start"),
+            rules.anomaly_type().alias("anomaly_type"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_alerts"))
+    )
+    return _start(aggregated, root, **trigger)
 
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current alert counts per region, hourly window and type."""
-    return (
-        deltas.read_deltas(spark, root, _ALERT_DELTA)
-        .groupBy("region", "window_start", "anomaly_type")
-        .agg(F.sum("n").cast("long").alias("n_alerts"))
-    )
+    return _windows(spark, root, _ALERTS, ["region", "window_start", "anomaly_type"])
