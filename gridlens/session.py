@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on.  Calendar fields are computed from epoch
 #: arithmetic and do not depend on the zone, but CSV and JSON text is rendered
@@ -73,3 +73,17 @@ def work_root(spark: SparkSession, work_dir: str | None = None) -> str:
 def fresh_folder(spark: SparkSession, purpose: str, work_dir: str | None = None) -> str:
     """A new, unique folder path below the work root for one run of a job."""
     return f"{work_root(spark, work_dir)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Used before iterative or multi-pass work (model fitting, k-means) so the
+    passes read a narrow stored copy instead of recomputing - and reshuffling -
+    the whole lineage each time.  The copy lives in the shared checkpoint
+    folder, so it survives the loss of any executor.
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)
