@@ -15,8 +15,10 @@ from gridlens.functions.calendar import (
 from gridlens.functions.measures import (
     bin_edge,
     bin_index,
+    derived_status,
     efficiency,
     expected_frequency,
+    forecasted_production,
     nan_to_null,
     net_balance,
     non_negative,
@@ -40,12 +42,14 @@ __all__ = [
     "bin_edge",
     "bin_index",
     "daily_factor",
+    "derived_status",
     "date_start",
     "efficiency",
     "empty_to_null",
     "expected_frequency",
     "format_measure",
     "format_percent",
+    "forecasted_production",
     "hour_of_day",
     "hour_start",
     "is_anomalous",

@@ -83,3 +83,22 @@ def bin_edge(index: Column | str, width: float) -> Column:
     """Lower edge of bin ``index`` for a width in hundredths, as a double."""
     width_h = int(round(width * 100))
     return (_col(index) * F.lit(width_h)).cast("double") / F.lit(100.0)
+
+
+def derived_status(production: Column | str = "production", status: Column | str = "equipment_status") -> Column:
+    """``outage`` when production is exactly 0, otherwise the reported status unchanged."""
+    return F.when(_col(production) == 0, F.lit("outage")).otherwise(_col(status))
+
+
+def forecasted_production(
+    forecasted_consumption: Column | str = "forecasted_consumption",
+    production: Column | str = "production",
+    consumption: Column | str = "consumption",
+    eps: float = 0.001,
+) -> Column:
+    """``forecasted_consumption * (production / (consumption + eps))``, with exactly this bracketing.
+
+    Null when an operand is null or the denominator is 0.
+    """
+    share = F.try_divide(_col(production), _col(consumption) + F.lit(eps))
+    return _col(forecasted_consumption) * share

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.functions.measures import forecasted_production
+
 FEATURES = ("production", "voltage", "frequency")
 LABEL = "consumption"
 MIN_ROWS = 4
@@ -146,11 +148,10 @@ def score(model: PipelineModel, current: DataFrame) -> DataFrame:
     """
     scored = model.transform(current)
     prediction = F.when(~F.isnan("prediction"), F.col("prediction"))
-    share = F.try_divide(F.col("production"), F.col("consumption") + F.lit(0.001))
     return scored.select(
         "timestamp",
         "region",
-        (prediction * share).alias("forecasted_production"),
+        forecasted_production(prediction).alias("forecasted_production"),
         prediction.alias("forecasted_consumption"),
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from gridlens.functions.calendar import truncate_ms
 from gridlens.functions.measures import nan_to_null
+from gridlens.functions.parsing import parse_local_timestamp, parse_number
 from gridlens.operators.keyed import KEY, latest_by_key
 from gridlens.schemas import MEASURES, READING_FIELDS, STORED_READING
 from gridlens.sources import history, store
@@ -45,6 +46,39 @@ class LoadResult:
     n_written: int
 
 
+def conform_readings(df: DataFrame) -> DataFrame:
+    """Keep the nine reading fields by name, in table order, typed.
+
+    Works on text fields (CSV, JSON decoded as text) or typed ones: numbers
+    go through ``try_cast`` so a bad value nulls only itself, NaN becomes
+    null, and times parse as ISO local date-times in UTC.
+    """
+    typed = []
+    for name in READING_FIELDS:
+        field = df.schema[name].dataType if name in df.columns else T.StringType()
+        c = F.col(name) if name in df.columns else F.lit(None).cast("string")
+        if name == "timestamp":
+            typed.append((parse_local_timestamp(c) if isinstance(field, T.StringType) else c).alias(name))
+        elif name in MEASURES:
+            number = parse_number(c) if isinstance(field, T.StringType) else nan_to_null(c.cast("double"))
+            typed.append(number.alias(name))
+        else:
+            typed.append(c.cast("string").alias(name))
+    return df.select(*typed)
+
+
+def split_valid(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Readings with a usable key, and the rest: null or empty region, or null timestamp.
+
+    The two filters are complementary, so every row lands in exactly one side.
+    """
+    usable = F.coalesce(
+        F.col("region").isNotNull() & (F.col("region") != F.lit("")) & F.col("timestamp").isNotNull(),
+        F.lit(False),
+    )
+    return readings.where(usable), readings.where(~usable)
+
+
 def next_load_seq() -> int:
     """A write order for a new load: the current time in microseconds."""
     return time.time_ns() // 1_000

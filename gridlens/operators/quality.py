@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import daily_factor, season_factor, weekend_factor
-from gridlens.functions.measures import expected_frequency, non_negative
+from gridlens.functions.measures import derived_status, expected_frequency, non_negative
 from gridlens.functions.text import region_normal_form
 from gridlens.schemas import MEASURES
 
@@ -26,7 +26,7 @@ def clean_readings(current: DataFrame) -> DataFrame:
         non_negative("consumption").alias("consumption"),
         "voltage",
         "frequency",
-        F.when(production == 0, F.lit("outage")).otherwise(F.col("equipment_status")).alias("equipment_status"),
+        derived_status(production).alias("equipment_status"),
     )
 
 
