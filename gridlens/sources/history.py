@@ -18,23 +18,37 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files as text lines, bound by column name.
+    """Headered CSV export files as text lines, bound by column name, with line numbers.
 
     Every column is read as a string (no inference, no positional schema) and
     the reading fields are then picked by name, so reordered or extra columns
-    do not matter.  ``source_file`` is the file name; ``line_no`` is the
-    record's position in its file (header = 1) when the file is read by one
-    task, which ``maxPartitionBytes`` should ensure for monthly exports.
+    do not matter.  ``source_file`` is the file name and ``line_no`` the
+    line's number in its file (the header is line 1), exact even when Spark
+    splits a large file across tasks: records are numbered within each split
+    in reading order, and each split is offset by the record counts of the
+    earlier splits of its file - a frame of one row per split.  Records are
+    assumed to be single lines (no quoted line breaks).
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     present = set(raw.columns)
     fields = [F.col(f) if f in present else F.lit(None).cast("string").alias(f) for f in READING_FIELDS]
-    with_file = raw.select(F.col("_metadata.file_name").alias("source_file"), *fields)
-    position = F.row_number().over(
-        Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
+    located = raw.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_order"),
+        *fields,
     )
-    return with_file.withColumn("line_no", (position + 1).cast("long")).select(
-        "source_file", "line_no", *READING_FIELDS
+    within = Window.partitionBy("source_file", "_split").orderBy("_order")
+    numbered = located.withColumn("_pos", F.row_number().over(within))
+    splits = numbered.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return numbered.join(offsets, ["source_file", "_split"]).select(
+        "source_file",
+        (F.col("_offset") + F.col("_pos") + 1).cast("long").alias("line_no"),
+        *READING_FIELDS,
     )
 
 

@@ -45,10 +45,13 @@ def append(df: DataFrame, path: str, partition_by: str | None = None, cluster: b
 
     ``cluster`` first hash-distributes rows by the partition column, so each
     partition value is written by one task and the files of many values are
-    written in parallel instead of one after another by the same task.
+    written in parallel instead of one after another by the same task.  The
+    partition count is explicit so adaptive execution does not coalesce a
+    small batch back into a single writing task.
     """
     if partition_by and cluster:
-        df = df.repartition(partition_by)
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(parts, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -137,7 +137,6 @@ _OUTAGES = T.StructType(
         T.StructField("power_plant", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
-        T.StructField("day", T.DateType()),
     ]
 )
 
@@ -154,9 +153,8 @@ def start_outage_sessions(stream: DataFrame, root: str, **trigger) -> StreamingQ
             "power_plant",
             truncate_ms("timestamp").alias("timestamp"),
             F.lit(batch_id).cast("long").alias("batch_id"),
-            utc_date("timestamp").alias("day"),
         )
-        store.append(rows, f"{root}/outages", partition_by="day", cluster=True)
+        store.append(rows, f"{root}/outages", partition_by="batch_id")
 
     return start_batches(stream, handle, f"{root}/_checkpoint", **trigger)
 

@@ -187,3 +187,26 @@ def test_empty_history_load_writes_nothing(spark, work_dir):
     assert result.n_written == 0 and result.n_lines == 1
     assert not any(name.startswith("load_seq=") for name in os.listdir(f"{root}/t"))
     assert ingest.read_stored(spark, f"{root}/t").count() == 0
+
+
+def test_csv_files_bind_by_name_and_number_lines_across_splits(spark, work_dir):
+    from gridlens.sources.history import read_csv_files
+
+    folder = os.path.join(work_dir, "csv-lines-check")
+    os.makedirs(folder)
+    # made-up export with columns in a different order and an extra column
+    header = "region,extra,timestamp,power_plant,consumer_type,production,consumption,voltage,frequency,equipment_status"
+    lines = [header] + [
+        f"R{i % 3},x,2025-01-01T00:{i // 60 % 60:02d}:{i % 60:02d},P1,residential,{i}.5,1,230,50,ok" for i in range(3000)
+    ]
+    with open(os.path.join(folder, "meters_a.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_csv_files(spark, folder).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [r.line_no for r in rows] == list(range(2, 3002))
+    assert all(r.production == f"{r.line_no - 2}.5" for r in rows)
+    assert rows[5].region == "R2" and rows[0].source_file == "meters_a.csv"
