@@ -10,6 +10,11 @@ a whole-partition ``max`` window - no sort on the map side.  Only the
 columns a query uses travel through the shuffle, a filter on ``region`` is
 pushed below the window into the scan, and because the key includes the
 timestamp one busy region does not make a skewed partition.
+
+Filters on the region, the time or anything derived from them only (such as
+a ``date`` partition column) remove whole keys, so they may be applied before
+resolution and prune the scan.  Any other filter must come after it, or it
+would revive a write that a later, filtered-out write had replaced.
 """
 
 from __future__ import annotations

@@ -15,6 +15,8 @@ def message_lag_by_partition(decoded: DataFrame) -> DataFrame:
     a payload repeated millions of times into one task - each payload's first
     delivery is found with a partially aggregated ``min``; a partition's
     redeliveries are its non-null messages minus the first deliveries it holds.
+    Payloads are grouped by their SHA-256 digest, so the shuffle carries 32
+    bytes per message instead of the payload.
     """
     per_partition = decoded.groupBy("kafka_partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -27,7 +29,7 @@ def message_lag_by_partition(decoded: DataFrame) -> DataFrame:
     )
     first = (
         decoded.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.unhex(F.sha2(F.col("value"), 256)).alias("digest"))
         .agg(F.min(F.struct("broker_ts", "kafka_partition", "kafka_offset")).alias("_first"))
         .groupBy(F.col("_first.kafka_partition").alias("kafka_partition"))
         .agg(F.count(F.lit(1)).alias("_firsts"))
