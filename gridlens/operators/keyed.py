@@ -79,6 +79,19 @@ def current_readings(stored: DataFrame) -> DataFrame:
     return latest_writes(stored).select(*READING_FIELDS, "write_seq")
 
 
+def current_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Current readings of a snapshot whose key times are already truncated.
+
+    Skipping the truncation keeps the snapshot's own key columns, so a table
+    bucketed by ``(region, timestamp)`` is resolved without a shuffle.  Later
+    writes appended to the snapshot still win by ``write_seq``.
+    """
+    latest = latest_by_unique_order(snapshot, KEY)
+    return latest.select(
+        *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in READING_FIELDS], "write_seq"
+    )
+
+
 def current_alerts(stored: DataFrame) -> DataFrame:
     """Current alerts: the last write of each key, whether or not a reading has that key."""
     latest = latest_by_unique_order(with_key_time(stored), KEY)

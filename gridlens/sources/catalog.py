@@ -105,3 +105,19 @@ def write_alerts(alerts: DataFrame, table: str, write_seq: int | None = None) ->
     )
     _insert(rows, table)
     return seq
+
+
+def save_bucketed_snapshot(current_writes: DataFrame, table: str, buckets: int = 64) -> None:
+    """Save current rows as a new catalog table bucketed and sorted by ``(region, timestamp)``.
+
+    Readers that resolve or join on the key then find the rows already
+    hash-partitioned and sorted by it, so Spark plans no shuffle for them.
+    The table must not exist yet.  Keys must already be truncated to the
+    millisecond (as ``gridlens.operators.keyed.latest_writes`` returns them).
+    """
+    (
+        current_writes.write.mode("errorifexists")
+        .bucketBy(buckets, "region", "timestamp")
+        .sortBy("region", "timestamp")
+        .saveAsTable(table)
+    )

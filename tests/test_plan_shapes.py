@@ -49,3 +49,18 @@ def test_report_plans_run_without_python(spark):
 def test_per_region_top_k_is_limited_before_the_shuffle(spark):
     plan = _plan(readings.top_imbalance_readings(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_bucketed_snapshot_resolves_without_a_shuffle(spark):
+    from gridlens.operators import keyed, summaries
+    from gridlens.sources import catalog
+    from gridlens.sources.tables import stored_readings
+
+    stored = stored_readings(spark, data_dir("sf0.001"))
+    catalog.save_bucketed_snapshot(keyed.latest_writes(stored), "snapshot_check", buckets=8)
+    current = keyed.current_from_snapshot(spark.table("snapshot_check"))
+    plan = _plan(current)
+    assert "Exchange" not in plan
+    expected = {tuple(r) for r in keyed.current_readings(stored).collect()}
+    assert {tuple(r) for r in current.collect()} == expected
+    assert "Exchange hashpartitioning(region, timestamp" not in _plan(summaries.regional_summary(current))
