@@ -3,15 +3,16 @@
 Questions like "the previous reading of this plant" or "runs of consecutive
 outage readings" need the rows of an entity in time order.  A window
 partitioned by the entity alone would put all of a busy entity's history into
-one task.  Here each entity's timeline is cut into UTC-day buckets:
+one task.  Here each entity's timeline is cut into time buckets (one hour by
+default):
 
-1. rows are ordered within (entity, day) - a bucket is bounded by how often
-   an entity reports in a day, not by how much history there is;
+1. rows are ordered within (entity, bucket) - a bucket is bounded by how
+   often an entity reports in an hour, not by how much history there is;
 2. each bucket is summarised by one row (first and last row, counts), and a
    window over those summaries per entity carries values across buckets.
-   That frame has one row per entity-day, so it grows with the time span,
+   That frame has one row per entity-hour, so it grows with the time span,
    not with the data volume;
-3. the carried values are joined back on (entity, day), the same key the
+3. the carried values are joined back on (entity, bucket), the same key the
    bucket windows are partitioned on, so Spark reuses that partitioning.
 """
 
@@ -22,13 +23,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import utc_date
+_BUCKET = "_bucket"
+BUCKET_SECONDS = 3600
 
-_DAY = "_bucket"
+
+def _bucket(time_col: str, bucket_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
 def with_neighbours(
-    df: DataFrame, keys: Sequence[str], time_col: str, values: Sequence[str]
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    values: Sequence[str],
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add ``prev_<v>`` and ``next_<v>`` of the adjacent row per entity in time order.
 
@@ -37,61 +45,63 @@ def with_neighbours(
     ``next_<time_col>``.
     """
     cols = [time_col] + [v for v in values if v != time_col]
-    bucketed = df.withColumn(_DAY, utc_date(time_col))
-    in_day = Window.partitionBy(*keys, _DAY).orderBy(time_col)
+    bucketed = df.withColumn(_BUCKET, _bucket(time_col, bucket_seconds))
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(time_col)
     for c in cols:
-        bucketed = bucketed.withColumn(f"_lag_{c}", F.lag(c).over(in_day)).withColumn(
-            f"_lead_{c}", F.lead(c).over(in_day)
+        bucketed = bucketed.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket)).withColumn(
+            f"_lead_{c}", F.lead(c).over(in_bucket)
         )
 
-    # one row per entity-day: the first and last row of the bucket
-    day_rows = bucketed.groupBy(*keys, _DAY).agg(
+    # one row per entity and bucket: its first and last row
+    bucket_rows = bucketed.groupBy(*keys, _BUCKET).agg(
         *[F.min_by(c, time_col).alias(f"_first_{c}") for c in cols],
         *[F.max_by(c, time_col).alias(f"_last_{c}") for c in cols],
     )
-    across = Window.partitionBy(*keys).orderBy(_DAY)
-    carried = day_rows.select(
+    across = Window.partitionBy(*keys).orderBy(_BUCKET)
+    carried = bucket_rows.select(
         *keys,
-        _DAY,
+        _BUCKET,
         *[F.lag(f"_last_{c}").over(across).alias(f"_carry_prev_{c}") for c in cols],
         *[F.lead(f"_first_{c}").over(across).alias(f"_carry_next_{c}") for c in cols],
     )
-    joined = bucketed.join(carried, [*keys, _DAY], "left")
-    first_in_day = F.col(f"_lag_{time_col}").isNull()
-    last_in_day = F.col(f"_lead_{time_col}").isNull()
+    joined = bucketed.join(carried, [*keys, _BUCKET], "left")
+    first_in_bucket = F.col(f"_lag_{time_col}").isNull()
+    last_in_bucket = F.col(f"_lead_{time_col}").isNull()
     out = joined
     for c in cols:
         out = out.withColumn(
-            f"prev_{c}", F.when(first_in_day, F.col(f"_carry_prev_{c}")).otherwise(F.col(f"_lag_{c}"))
+            f"prev_{c}", F.when(first_in_bucket, F.col(f"_carry_prev_{c}")).otherwise(F.col(f"_lag_{c}"))
         ).withColumn(
-            f"next_{c}", F.when(last_in_day, F.col(f"_carry_next_{c}")).otherwise(F.col(f"_lead_{c}"))
+            f"next_{c}", F.when(last_in_bucket, F.col(f"_carry_next_{c}")).otherwise(F.col(f"_lead_{c}"))
         )
     helper = [c for c in out.columns if c.startswith("_")]
     return out.drop(*helper)
 
 
-def running_count(df: DataFrame, keys: Sequence[str], time_col: str, flag: Column) -> DataFrame:
+def running_count(
+    df: DataFrame, keys: Sequence[str], time_col: str, flag: Column, bucket_seconds: int = BUCKET_SECONDS
+) -> DataFrame:
     """Add ``run_no``: how many rows with ``flag`` true occur at or before each row.
 
-    Computed per day bucket and offset by the totals of earlier days, so it
-    equals a running count over the entity's whole history.
+    Computed per time bucket and offset by the totals of earlier buckets, so
+    it equals a running count over the entity's whole history.
     """
     marked = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).withColumn(
-        _DAY, utc_date(time_col)
+        _BUCKET, _bucket(time_col, bucket_seconds)
     )
-    in_day = Window.partitionBy(*keys, _DAY).orderBy(time_col).rowsBetween(
+    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(time_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    marked = marked.withColumn("_in_day", F.sum("_flag").over(in_day))
-    day_totals = marked.groupBy(*keys, _DAY).agg(F.sum("_flag").alias("_day_total"))
-    before = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = day_totals.select(
-        *keys, _DAY, F.coalesce(F.sum("_day_total").over(before), F.lit(0)).alias("_offset")
+    marked = marked.withColumn("_in_bucket", F.sum("_flag").over(in_bucket))
+    bucket_totals = marked.groupBy(*keys, _BUCKET).agg(F.sum("_flag").alias("_bucket_total"))
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_totals.select(
+        *keys, _BUCKET, F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset")
     )
     return (
-        marked.join(offsets, [*keys, _DAY], "left")
-        .withColumn("run_no", (F.col("_offset") + F.col("_in_day")).cast("long"))
-        .drop("_flag", _DAY, "_in_day", "_offset")
+        marked.join(offsets, [*keys, _BUCKET], "left")
+        .withColumn("run_no", (F.col("_offset") + F.col("_in_bucket")).cast("long"))
+        .drop("_flag", _BUCKET, "_in_bucket", "_offset")
     )
 
 
