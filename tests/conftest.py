@@ -32,6 +32,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", work)
+        .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
         .config("spark.driver.memory", "6g")
         .getOrCreate()
     )
