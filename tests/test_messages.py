@@ -111,3 +111,20 @@ def test_unified_readings_match_python_merge(spark, folder):
         for f in ref.FIELDS:
             got = _naive(r[f]) if f == "timestamp" else r[f]
             assert _same(got, fields[f]), (f, got, fields[f], r)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_published_messages_decode_to_the_current_readings(spark, folder):
+    from gridlens.plans import ingest as ingest_jobs
+    from gridlens.plans import reports
+
+    published = ingest_jobs.publish_readings_json(spark, data_dir(folder)).collect()
+    current = {(r.region, _naive(r.timestamp)): r for r in reports.latest_readings(spark, data_dir(folder)).collect()}
+    assert len(published) == len(current)
+    for row in published:
+        reason, fields = ref.decode_message(row.value.encode("utf-8"))
+        assert reason is None, row.value
+        reading = current[(row.region, _naive(row.timestamp))]
+        for name in ref.FIELDS:
+            expected = _naive(reading[name]) if name == "timestamp" else reading[name]
+            assert _same(fields[name], expected), (name, fields[name], expected)
