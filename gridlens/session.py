@@ -8,6 +8,7 @@ replaced by a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +61,18 @@ def work_root(spark: SparkSession, work_dir: str | None = None) -> str:
     """Folder below which jobs keep their tables and checkpoints.
 
     An explicit ``work_dir`` wins; otherwise ``spark.checkpoint.dir`` is used.
-    Without either the job refuses to run rather than guess a local folder.
+    A session running in local mode without either gets a fresh scratch
+    folder, recorded as its checkpoint folder; on a cluster the job refuses to
+    run rather than write to one machine's disk.
     """
     root = work_dir or checkpoint_root(spark)
     if not root:
-        raise ValueError(
-            "no work folder: pass work_dir or set spark.checkpoint.dir to a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "no work folder: pass work_dir or set spark.checkpoint.dir to a shared folder"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
