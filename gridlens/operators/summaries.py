@@ -286,3 +286,24 @@ def alert_rate_by_region(current: DataFrame, alerts: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_equipment_fault"), F.lit(0)).cast("long").alias("n_equipment_fault"),
         F.when(n_readings > 0, F.lit(1000.0) * n_alerts / n_readings).alias("alerts_per_1000"),
     )
+
+
+def plant_availability(current: DataFrame) -> DataFrame:
+    """Per plant: readings, outage and maintenance readings, and the share available.
+
+    Statuses compare exactly (``outage``, ``maintenance``); availability is the
+    share of the plant's readings in neither state.  A plant serving several
+    regions is one plant.
+    """
+    status = F.col("equipment_status")
+    counts = (
+        current.where(F.col("power_plant").isNotNull())
+        .groupBy("power_plant")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count(F.when(status == F.lit("outage"), F.lit(1))).alias("n_outage"),
+            F.count(F.when(status == F.lit("maintenance"), F.lit(1))).alias("n_maintenance"),
+        )
+    )
+    down = F.col("n_outage") + F.col("n_maintenance")
+    return counts.withColumn("availability", F.lit(1.0) - down / F.col("n_readings"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators import distribution, keyed, lookups, quality, sequences, series
+from gridlens.operators import distribution, keyed, lookups, quality, sequences, series, summaries
 from gridlens.plans.sql import as_instant, utc, with_current
 from gridlens.sources.tables import stored_readings
 
@@ -325,3 +325,31 @@ READINGS_IN_TIME_RANGE_SQL = with_current(
     """, pick AS (SELECT region FROM cur GROUP BY region ORDER BY count(*) DESC, region LIMIT 1)
 SELECT * EXCLUDE (write_seq) FROM cur WHERE region IN (SELECT region FROM pick) ORDER BY "timestamp" """
 )
+
+
+def monthly_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month: the highest consumption, when it first happened and the production then."""
+    return series.monthly_peak_load(_current(spark, data_dir))
+
+
+MONTHLY_PEAK_LOAD_SQL = with_current(
+    f"""SELECT region, month, consumption AS peak_consumption, "timestamp" AS peak_at, production AS production_at_peak
+FROM (SELECT *, {as_instant(f"date_trunc('month', {_U})")} AS month,
+             row_number() OVER (PARTITION BY region, date_trunc('month', {_U}) ORDER BY consumption DESC, "timestamp") AS pos
+      FROM cur WHERE consumption IS NOT NULL) WHERE pos = 1"""
+)
+
+
+def plant_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: readings in outage or maintenance and the share available."""
+    return summaries.plant_availability(_current(spark, data_dir))
+
+
+PLANT_AVAILABILITY_SQL = with_current(
+    """SELECT power_plant, count(*) AS n_readings,
+       count(*) FILTER (WHERE equipment_status = 'outage') AS n_outage,
+       count(*) FILTER (WHERE equipment_status = 'maintenance') AS n_maintenance,
+       1.0 - (count(*) FILTER (WHERE equipment_status = 'outage')
+              + count(*) FILTER (WHERE equipment_status = 'maintenance')) / count(*) AS availability
+FROM cur WHERE power_plant IS NOT NULL GROUP BY power_plant"""
+)
