@@ -51,6 +51,7 @@ def run_grid_monitor(spark: SparkSession, data_dir: str, work_dir: str | None =
     its current row count.
     """
     tables = sinks.StreamTables(fresh_folder(spark, "grid-monitor", work_dir))
+    spark.streams.resetTerminated()  # wait for these two queries, not ones that ended earlier
     queries = [
         sinks.stream_readings(_stream(spark, data_dir), tables),
         sinks.stream_alerts(_stream(spark, data_dir), tables),
@@ -64,7 +65,10 @@ def run_grid_monitor(spark: SparkSession, data_dir: str, work_dir: str | None =
         ("alerts", sinks.current_stream_alerts(spark, tables)),
         ("quarantine", sinks.stream_quarantine(spark, tables)),
     ]
-    frames = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows") for name, df in counts]
+    frames = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows")
+        for name, df in counts
+    ]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -122,3 +126,10 @@ def stream_running_kpis(spark: SparkSession, data_dir: str, work_dir: str | None
     root = fresh_folder(spark, "stream-kpis", work_dir)
     run_to_end(monitors.start_running_kpis(_stream(spark, data_dir), root))
     return monitors.running_kpis(spark, root)
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Refused telemetry messages per reason and clock hour of broker time, for ingest alarms."""
+    root = fresh_folder(spark, "stream-quarantine-counts", work_dir)
+    run_to_end(monitors.start_quarantine_counts(_stream(spark, data_dir), root))
+    return monitors.quarantine_counts(spark, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridlens.functions.calendar import truncate_ms, utc_date
+from gridlens.functions.calendar import hour_start, truncate_ms, utc_date
 from gridlens.operators.keyed import KEY
 from gridlens.operators.sequences import gap_sessions
 from gridlens.sources import messages, store
@@ -129,6 +129,41 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# --- quarantine counts ----------------------------------------------------------------
+
+_QUARANTINE_COUNTS = T.StructType(
+    [
+        T.StructField("reason", T.StringType()),
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("n_refused", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def start_quarantine_counts(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
+    """Start counting refused messages per reason and clock hour of broker time.
+
+    A streaming aggregation in update mode; its state is one row per reason
+    and hour, and late deliveries update their hour.
+    """
+    refused = messages.refused(messages.decode(stream))
+    per_hour = refused.groupBy("reason", hour_start("broker_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_refused")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.append(_stamped(batch, batch_id), f"{root}/counts", partition_by="batch_id")
+
+    return start_batches(per_hour, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
+
+
+def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Refused messages per reason and broker hour."""
+    rows = store.read_parquet_or_empty(spark, f"{root}/counts", _QUARANTINE_COUNTS)
+    return _latest_batch(rows, ["reason", "hour"])
+
+
 # --- outage sessions -------------------------------------------------------------------
 
 _OUTAGES = T.StructType(

@@ -270,3 +270,17 @@ def test_running_kpis_equal_batch_overview_of_keyed_rows(spark, parts):
         for name in ("avg_production", "avg_consumption", "avg_frequency"):
             a, b = r[name], batch[name]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9), (region, name, a, b)
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_quarantine_counts_match_brute_force(spark, parts):
+    counts = collections.Counter()
+    for m in _messages():
+        reason, _ = ref.decode_message(m["value"])
+        if reason:
+            counts[(reason, _hour(_naive(m["broker_ts"])))] += 1
+    folder = _split_topic(parts)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run_to_end(monitors.start_quarantine_counts(message_stream(spark, table_path(folder, "grid_messages"), 1), root))
+    rows = monitors.quarantine_counts(spark, root).collect()
+    assert {(r.reason, _naive(r.hour)): r.n_refused for r in rows} == dict(counts)
