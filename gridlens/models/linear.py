@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.measures import forecasted_production
+from gridlens.sources import store
 
 FEATURES = ("production", "voltage", "frequency")
 LABEL = "consumption"
@@ -83,26 +84,49 @@ def coefficients(model: PipelineModel) -> LinearFit:
     return LinearFit(c[0], c[1], c[2], float(regression.intercept))
 
 
-def load_model(path: str) -> PipelineModel | None:
-    """The saved model at ``path``, or None when nothing there loads."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The current saved model under ``path``, or None when nothing there loads.
+
+    ``path`` holds published model versions (see ``save_model``); a plain
+    saved ``PipelineModel`` at ``path`` itself is read too.
+    """
+    versions = store.VersionedTable(spark, path)
+    candidates = [versions.current_path(), path]
+    for candidate in candidates:
+        if candidate is None:
+            continue
+        try:
+            return PipelineModel.load(candidate)
+        except Exception:
+            continue
+    return None
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Save ``model`` as the new current version under ``path``; earlier versions are kept.
+
+    Readers switch to the new version at once (a marker rename), and nothing
+    already in the folder is removed.
+    """
+    versions = store.VersionedTable(spark, path)
+    folder = versions.new_version_path()
+    model.write().save(folder)
+    return versions.publish_folder(folder)
 
 
 def fit_or_load(rows: DataFrame, path: str, refit: bool = False) -> tuple[PipelineModel, bool]:
-    """Reuse the saved model when it loads; otherwise fit, save (overwriting) and return it.
+    """Reuse the saved model when it loads; otherwise fit, save it as the current version and return it.
 
     Returns the model and whether it was fitted now.
     """
-    model = None if refit else load_model(path)
+    spark = rows.sparkSession
+    model = None if refit else load_model(spark, path)
     if model is not None:
         return model, False
     model = fit_model(rows)
     if model.stages[-1].summary.numInstances < MIN_ROWS:
         raise ValueError(f"fewer than {MIN_ROWS} complete readings to fit on")
-    model.write().overwrite().save(path)
+    save_model(spark, model, path)
     return model, True
 
 

@@ -85,10 +85,17 @@ def history_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- messages ----------------------------------------------------------------------
 
 
-def reject_stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Telemetry messages that cannot become a reading, with the reason (batch form)."""
+def reject_stream_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantine telemetry messages that cannot become a reading, with the reason and raw value.
+
+    The batch form of the stream's quarantine (the readings sink writes the
+    same rows as it runs): refused messages are written with their raw bytes
+    to a quarantine folder and returned read back.
+    """
     decoded = messages.decode(message_table(spark, data_dir))
-    return messages.refused(decoded).select("kafka_partition", "kafka_offset", "broker_ts", "reason")
+    path = fresh_folder(spark, "message-quarantine", work_dir)
+    messages.refused(decoded).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("kafka_partition", "kafka_offset", "broker_ts", "reason")
 
 
 def message_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,21 +100,31 @@ class VersionedTable:
             raise FileNotFoundError(f"no published version under {self.root}")
         return self.spark.read.parquet(path)
 
+    def new_version_path(self) -> str:
+        """A fresh folder for the next version; write into it, then ``publish_folder`` it."""
+        return f"{self.root}/v-{uuid.uuid4().hex[:16]}"
+
     def publish(self, df: DataFrame, sort_within: list[str] | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its folder."""
-        folder = f"v-{uuid.uuid4().hex[:16]}"
+        path = self.new_version_path()
         data = df.sortWithinPartitions(*sort_within) if sort_within else df
-        data.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        data.write.mode("errorifexists").parquet(path)
+        return self.publish_folder(path)
+
+    def publish_folder(self, path: str) -> str:
+        """Make an already written version folder the current one."""
+        folder = path.rstrip("/").rsplit("/", 1)[-1]
         fs, tmp = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(folder.encode("utf-8")))
         finally:
             out.close()
-        while True:
+        for _ in range(100):
             markers = self._markers()
             number = (markers[-1][0] + 1) if markers else 1
             _, target = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")
             # rename refuses an existing target, so concurrent publishers take distinct numbers
             if fs.rename(tmp, target):
                 return f"{self.root}/{folder}"
+        raise RuntimeError(f"could not publish a version under {self.root}")
