@@ -11,7 +11,7 @@ from gridlens.operators.lookups import lookup
 from gridlens.plans.sql import CURRENT_ALERTS, CURRENT_READINGS, with_current
 from gridlens.sources.tables import stored_alerts, stored_readings
 
-#: Bands used when a caller gives none: the reference's voltage domain and
+#: Bands used when a caller gives none: the 220-240 V range readings normally stay in and
 #: a +-0.1 Hz frequency band around nominal.
 DEFAULT_VOLTAGE_BAND = (220.0, 240.0)
 DEFAULT_FREQUENCY_BAND = (49.9, 50.1)

@@ -10,7 +10,7 @@ import pytest
 
 from gridlens.plans import ingest
 from gridlens.sources.tables import table_path
-from tests import reference_decode as ref
+from tests import plain_decode as ref
 from tests.conftest import data_dir
 
 FOLDERS = ["odd", "sf0.001"]

@@ -21,7 +21,7 @@ from gridlens.plans import streams
 from gridlens.sources.tables import table_path
 from gridlens.streaming import monitors, sinks, windows
 from gridlens.streaming.runner import message_stream, run_to_end
-from tests import reference_decode as ref
+from tests import plain_decode as ref
 from tests.conftest import data_dir
 
 FOLDER = "odd"
