@@ -8,8 +8,8 @@ in the data lake and maintain the aggregate by deltas, one micro-batch at a
 time:
 
 1. the batch's keys are looked up among rows stored by earlier batches,
-   reading only the day partitions the batch touches (dynamic partition
-   pruning on the ``day`` partition column);
+   reading only the day partitions the batch touches (a static filter on the
+   ``day`` partition column);
 2. the batch's change to the aggregate (a *delta*: counts and sums, with the
    old values of replaced keys subtracted) is written to its own attempt
    folder ``deltas/batch_id=N/attempt=...``;
@@ -57,10 +57,20 @@ def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
-def earlier_rows(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, days: DataFrame) -> DataFrame:
-    """Rows stored by batches before ``batch_id`` on the given days."""
+def touched_days(rows: DataFrame) -> list:
+    """The distinct ``day`` values of a micro-batch.
+
+    A short list, bounded by the calendar span of one batch (days, or a few
+    thousand for a backfill), not by its size; used as a static partition
+    filter so lookups read only those day partitions.
+    """
+    return sorted(r["day"] for r in rows.select("day").distinct().collect())
+
+
+def earlier_rows(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, days: list) -> DataFrame:
+    """Rows stored by batches before ``batch_id`` in the given day partitions."""
     rows = store.read_parquet_or_empty(spark, path, schema)
-    return rows.where(F.col("batch_id") < F.lit(batch_id)).join(days, "day", "left_semi")
+    return rows.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

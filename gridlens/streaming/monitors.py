@@ -275,7 +275,7 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
         ).persist()
         try:
             newest = deltas.latest_per_key(rows, list(KEY), ORDER)
-            days = newest.select("day").distinct()
+            days = deltas.touched_days(newest)
             earlier = deltas.earlier_rows(spark, f"{root}/keyed", _KEYED, batch_id, days)
             known = deltas.latest_per_key(
                 earlier.join(newest.select(*KEY, "day"), [*KEY, "day"], "left_semi"), list(KEY), ORDER

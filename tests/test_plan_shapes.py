@@ -64,3 +64,25 @@ def test_bucketed_snapshot_resolves_without_a_shuffle(spark):
     expected = {tuple(r) for r in keyed.current_readings(stored).collect()}
     assert {tuple(r) for r in current.collect()} == expected
     assert "Exchange hashpartitioning(region, timestamp" not in _plan(summaries.regional_summary(current))
+
+
+def test_live_kpi_lookup_reads_only_touched_days(spark, work_dir):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from gridlens.streaming import deltas, monitors
+
+    path = os.path.join(work_dir, "keyed-days-check")
+    start = F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    rows = spark.range(60).select(
+        start.alias("broker_ts"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        (start + F.make_interval(days=F.col("id").cast("int"))).alias("timestamp"), F.lit("R").alias("region"),
+        F.lit(1.0).alias("production"), F.lit(1.0).alias("consumption"), F.lit(50.0).alias("frequency"),
+        F.lit(0).cast("long").alias("batch_id"),
+    ).withColumn("day", F.to_date("timestamp"))
+    rows.write.partitionBy("day").parquet(path)
+    earlier = deltas.earlier_rows(spark, path, monitors._KEYED, 3, [dt.date(2025, 1, 5)])
+    assert "(day#" in _plan(earlier).split("PartitionFilters:")[1].split("]")[0]
+    assert earlier.count() == 1
