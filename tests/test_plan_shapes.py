@@ -86,3 +86,15 @@ def test_live_kpi_lookup_reads_only_touched_days(spark, work_dir):
     earlier = deltas.earlier_rows(spark, path, monitors._KEYED, 3, [dt.date(2025, 1, 5)])
     assert "(day#" in _plan(earlier).split("PartitionFilters:")[1].split("]")[0]
     assert earlier.count() == 1
+
+
+def test_keyed_join_reuses_the_resolution_shuffle(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(alerts.alerts_with_readings(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # one shuffle per keyed table, none added for the join on the same key
+    assert plan.count("Exchange hashpartitioning(region") == 2
+    assert "SortMergeJoin" in plan
