@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.calendar import month_start
+
 _BUCKET = "_bucket"
 BUCKET_SECONDS = 3600
 
@@ -154,3 +156,28 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], time_col: str, gap_seco
         )
         .drop("run_no")
     )
+
+
+def outage_hours(episodes: DataFrame) -> DataFrame:
+    """Per plant, region and UTC month of the episode start: outage episodes and their hours.
+
+    An episode lasts from its first outage reading to the reading that ended
+    it (``recovered_at``), or to its last outage reading while unrecovered.
+    """
+    end = F.coalesce(F.col("recovered_at"), F.col("last_outage_at"))
+    hours = (F.unix_micros(end) - F.unix_micros("first_outage_at")).cast("double") / F.lit(3_600_000_000.0)
+    return (
+        episodes.select(
+            "power_plant",
+            "region",
+            month_start("first_outage_at").alias("month"),
+            hours.alias("_hours"),
+            F.col("recovered_at").isNull().alias("_open"),
+        )
+        .groupBy("power_plant", "region", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_episodes"),
+            F.sum("_hours").alias("outage_hours"),
+            F.count(F.when(F.col("_open"), F.lit(1))).alias("n_unrecovered"),
+        )
+    )

@@ -353,3 +353,16 @@ PLANT_AVAILABILITY_SQL = with_current(
               + count(*) FILTER (WHERE equipment_status = 'maintenance')) / count(*) AS availability
 FROM cur WHERE power_plant IS NOT NULL GROUP BY power_plant"""
 )
+
+
+def plant_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant, region and month: outage episodes, their total hours and those not yet recovered."""
+    return sequences.outage_hours(sequences.outage_episodes(_current(spark, data_dir)))
+
+
+PLANT_OUTAGE_HOURS_SQL = f"""WITH ep AS ({PLANT_OUTAGE_EPISODES_SQL})
+SELECT power_plant, region, {as_instant(f"date_trunc('month', {utc('first_outage_at')})")} AS month,
+       count(*) AS n_episodes,
+       sum((epoch_us(coalesce(recovered_at, last_outage_at)) - epoch_us(first_outage_at)) / 3600000000.0) AS outage_hours,
+       count(*) FILTER (WHERE recovered_at IS NULL) AS n_unrecovered
+FROM ep GROUP BY ALL"""

@@ -75,6 +75,7 @@ def test_live_kpi_lookup_reads_only_touched_days(spark, work_dir):
     from gridlens.streaming import deltas, monitors
 
     path = os.path.join(work_dir, "keyed-days-check")
+    # made-up keyed rows for the test: one reading a day for sixty days
     start = F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
     rows = spark.range(60).select(
         start.alias("broker_ts"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
