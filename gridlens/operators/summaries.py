@@ -307,3 +307,24 @@ def plant_availability(current: DataFrame) -> DataFrame:
     )
     down = F.col("n_outage") + F.col("n_maintenance")
     return counts.withColumn("availability", F.lit(1.0) - down / F.col("n_readings"))
+
+
+def regional_load_factor(current: DataFrame) -> DataFrame:
+    """Per region and UTC month: mean consumption over peak consumption.
+
+    The load factor is 1 for a flat load and falls as demand gets peakier;
+    null when the peak is 0 or there is no consumption value.
+    """
+    return (
+        current.withColumn("month", month_start("timestamp"))
+        .groupBy("region", "month")
+        .agg(
+            F.count("consumption").alias("n_values"),
+            F.avg("consumption").alias("avg_consumption"),
+            F.max("consumption").alias("peak_consumption"),
+        )
+        .withColumn(
+            "load_factor",
+            F.when(F.col("peak_consumption") != 0, F.col("avg_consumption") / F.col("peak_consumption")),
+        )
+    )

@@ -233,3 +233,16 @@ def list_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LIST_REGIONS_SQL = "SELECT DISTINCT region FROM grid_readings"
 
+
+
+def regional_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and month: mean over peak consumption."""
+    return summaries.regional_load_factor(_current(spark, data_dir))
+
+
+REGIONAL_LOAD_FACTOR_SQL = with_current(
+    f"""SELECT region, {as_instant(f"date_trunc('month', {utc('timestamp')})")} AS month,
+       count(consumption) AS n_values, avg(consumption) AS avg_consumption, max(consumption) AS peak_consumption,
+       CASE WHEN max(consumption) <> 0 THEN avg(consumption) / max(consumption) END AS load_factor
+FROM cur GROUP BY ALL"""
+)

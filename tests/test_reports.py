@@ -23,6 +23,7 @@ UNORDERED = [
     ("daily_plant_summary", reports.daily_plant_summary, reports.DAILY_PLANT_SUMMARY_SQL),
     ("voltage_frequency_correlation", reports.voltage_frequency_correlation, reports.VOLTAGE_FREQUENCY_CORRELATION_SQL),
     ("list_regions", reports.list_regions, reports.LIST_REGIONS_SQL),
+    ("regional_load_factor", reports.regional_load_factor, reports.REGIONAL_LOAD_FACTOR_SQL),
 ]
 
 ORDERED = [
