@@ -8,6 +8,9 @@ replaced by a machine-local folder.
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
 import tempfile
 import uuid
 
@@ -46,6 +49,21 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would; once per application."""
+    app = spark.sparkContext.applicationId
+    if app in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), os.path.basename(package))
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    spark.sparkContext.addPyFile(archive)
+    _shipped.add(app)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when the session has none."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -67,7 +85,7 @@ def work_root(spark: SparkSession, work_dir: str | None = None) -> str:
     """
     root = work_dir or checkpoint_root(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
             raise ValueError(
                 "no work folder: pass work_dir or set spark.checkpoint.dir to a shared folder"
             )
