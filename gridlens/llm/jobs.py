@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontamination, near_duplicates as similar, packing, secrets, toxicity
+from gridlens.llm import decontamination, near_duplicates as similar, packing, secrets, token_files as tokens_on_disk, toxicity, warc
 from gridlens.llm.tokens import tokenizer_path
+from gridlens.session import fresh_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -32,6 +33,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written as files of token ids, and what a reader finds in them."""
+    folder = fresh_folder(spark, "tokens")
+    files = tokens_on_disk.write_token_files(read(spark, data_dir, "documents"), folder, tokenizer_path(TOKENIZER), end_id=1)
+    return tokens_on_disk.read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as web archives, and the records that a reader finds in them."""
+    folder = fresh_folder(spark, "archives")
+    index = warc.write_archives(read(spark, data_dir, "pages"), folder)
+    return warc.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 ids, with a checksum of every piece."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path(TOKENIZER), end_id=2)
