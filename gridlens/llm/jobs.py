@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontamination, near_duplicates as similar, packing, secrets, token_files as tokens_on_disk, toxicity, warc
+from gridlens.llm import decontamination, language_model, near_duplicates as similar, neighbours, packing, secrets, token_files as tokens_on_disk, toxicity, warc
 from gridlens.llm.tokens import tokenizer_path
 from gridlens.session import fresh_folder
 
@@ -47,6 +47,22 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model learned from nine tenths of the documents."""
+    documents = read(spark, data_dir, "documents")
+    remainder = _remainder(F.col("doc_id"), 10)
+    marked = documents.select("doc_id", "text", F.coalesce(remainder != 0, F.lit(False)).alias("train"))
+    return language_model.score_documents(marked).select(
+        "doc_id", F.coalesce(remainder == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 ids, with a checksum of every piece."""
     pieces = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path(TOKENIZER), end_id=2)

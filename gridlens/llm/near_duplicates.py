@@ -26,7 +26,7 @@ def _ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
     table = byte_table()
     for start, end in runs(bounds):
         own = bounds[start : end + 1]
-        words, first = word_hashes(values[own[0] : own[-1]], own - own[0], table)
+        words, first, _ = word_hashes(values[own[0] : own[-1]], own - own[0], table)
         grams, begins = ngram_hashes(words, first, n)
         for a, b in zip(begins[:-1], begins[1:], strict=True):
             yield np.unique(grams[a:b])

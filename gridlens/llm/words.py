@@ -71,8 +71,8 @@ def runs(bounds: np.ndarray, limit: int = RUN_BYTES) -> Iterator[tuple[int, int]
         start = min(end, rows)
 
 
-def word_hashes(values: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and where each text's words begin (one more entry than texts)."""
+def word_hashes(values: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, where each text's words begin (one more entry than texts), and every word's last byte."""
     coded = table[values]
     inside = np.empty(len(values) + 1, bool)
     inside[:-1] = coded != 0
@@ -87,7 +87,7 @@ def word_hashes(values: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tu
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(coded * up[: len(values)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes, np.searchsorted(starts, bounds), coded[ends - 1]
 
 
 def ngram_hashes(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
