@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontamination, language_model, near_duplicates as similar, neighbours, packing, secrets, token_files as tokens_on_disk, toxicity, warc
+from gridlens.llm import decontamination, language_model, near_duplicates as similar, neighbours, packing, repeats, secrets, token_files as tokens_on_disk, toxicity, warc
 from gridlens.llm.tokens import tokenizer_path
 from gridlens.session import fresh_folder
 
@@ -57,6 +57,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that lie in a string of 400 bytes occurring elsewhere, too."""
+    cleaned = repeats.remove_repeats(read(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read(spark, data_dir, "embeddings")

@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i modulo 2**64 for i below ``n``, at least."""
     if not _powers or len(_powers["up"]) < n:
         size = max(n, RUN_BYTES + 1)
@@ -83,7 +83,7 @@ def word_hashes(values: np.ndarray, bounds: np.ndarray, table: np.ndarray) -> tu
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & (~before | edge))
     ends = np.flatnonzero(before & (~inside | edge))
-    up, down = _power_tables(len(values) + 1)
+    up, down = power_tables(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(coded * up[: len(values)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
