@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -156,25 +158,50 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word with its neighbours and its text's label."""
-    schema = pa.schema([("word", pa.string()), ("before", pa.string()), ("after", pa.string()), ("toxic", pa.int32())])
+def _toxic_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of toxic texts with a checksum of its neighbours."""
+    schema = pa.schema([("word", pa.string()), ("near", pa.int64())])
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = WORD.findall((text or "").lower())
-            yield batch_of(schema, [words, ["", *words[:-1]], [*words[1:], ""][: len(words)], [toxic] * len(words)])
+            if toxic:
+                words = WORD.findall((text or "").lower())
+                near = [zlib.crc32(f"{a} {b}".encode()) for a, b in zip(["", *words[:-1]], [*words[1:], ""][: len(words)], strict=True)]
+                yield batch_of(schema, [words, near])
 
 
-def _misspelled(terms: list[str]) -> Mapper:
-    """Words that are one edit from a term, with their counts, to tell misspellings from ordinary words."""
-    schema = pa.schema([("term", pa.string()), ("hits", pa.int64()), ("misses", pa.int64())])
+def _clean_words(wanted: set[str]) -> Mapper:
+    """How often clean texts use each wanted word, and all their words (named by the empty word)."""
+    schema = pa.schema([("word", pa.string()), ("misses", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: Counter[str] = Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                if not toxic:
+                    counts.update(WORD.findall((text or "").lower()))
+            known = [w for w in counts if w in wanted]
+            yield batch_of(schema, [["", *known], [counts.total(), *(counts[w] for w in known)]])
+
+    return run
+
+
+def _matches(terms: list[str]) -> Mapper:
+    """Misspelled terms, and the neighbours of all terms, with the label of their texts."""
+    schema = pa.schema([("kind", pa.string()), ("word", pa.string()), ("toxic", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LexiconAutomaton(terms)
         for batch in batches:
-            found = [automaton.match(w) for w in batch.column("word").to_pylist()]
-            near = [i for i, m in enumerate(found) if m and m[1]]
-            yield batch_of(schema, [[found[i][0] for i in near], *(batch.column(c).take(pa.array(near, pa.int64())) for c in ("hits", "misses"))])
+            out: list[tuple[str, str, int]] = []
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+                words = WORD.findall((text or "").lower())
+                match = {w: m for w in set(words) if (m := automaton.match(w))}
+                for i, word in enumerate(words if match else []):
+                    if word in match:
+                        term, edits = match[word]
+                        out += [("misspelled", term, toxic)] * (edits > 0)
+                        out += [("near", w, toxic) for w in (*words[max(0, i - WINDOW) : i], *words[i + 1 : i + 1 + WINDOW]) if not edits]
+            yield batch_of(schema, list(zip(*out, strict=True)) if out else [[], [], []])
 
     return run
 
@@ -182,30 +209,29 @@ def _misspelled(terms: list[str]) -> Mapper:
 def fit_scorer(labelled: DataFrame) -> Scorer:
     """Learn lexicon, context weights and classifier from columns ``doc_id``, ``text`` and ``toxic``.
 
-    ``labelled`` is a bounded sample.  A word becomes a
-    term when it occurs in toxic texts more often than chance allows, counting
-    each pair of neighbouring words once, so copied texts do not make terms.
+    ``labelled`` is a bounded sample, so what it yields is bounded, too.  A word
+    becomes a term when it occurs in toxic texts more often than chance allows,
+    counting each pair of neighbouring words once, so copied texts do not make
+    terms.  Terms whose misspellings are mostly ordinary words must be spelled
+    exactly.
     """
-    spark = labelled.sparkSession
-    seen = labelled.mapInArrow(_occurrences, "word string, before string, after string, toxic int").distinct()
-    counts = stored(seen.groupBy("word").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")), "words")
-    hits, misses, trials = counts.agg(F.sum("hits"), F.sum("misses"), F.count("*")).first()
-    if not hits or not misses:
-        return Scorer([], set(), {}, [0, 0, 0, 0, 4.0 if hits else -4.0])
-    rate = hits / (hits + misses)
-    candidates = counts.where((F.col("hits") >= 3) & (F.col("hits") > F.col("misses"))).collect()
-    terms = sorted(r["word"] for r in candidates if len(r["word"]) > 2 and _significant(r["hits"], r["misses"], rate, trials))
-    misspelled = counts.select("word", "hits", "misses").mapInArrow(_misspelled(terms), "term string, hits long, misses long")
-    reliability = misspelled.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
-    strict = {r["term"] for r in reliability.where("misses >= hits").collect()}
-    around = seen.join(F.broadcast(spark.createDataFrame([(t,) for t in terms], "word string")), "word")
-    near = around.select(F.explode(F.array("before", "after")).alias("word"), "toxic").groupBy("word").agg(
+    seen = labelled.mapInArrow(_toxic_words, "word string, near long").distinct().groupBy("word").agg(F.count("*").alias("hits"))
+    hits = {r["word"]: r["hits"] for r in seen.collect()}
+    wanted = {word for word, count in hits.items() if count >= 3 and len(word) > 2}
+    used = labelled.mapInArrow(_clean_words(wanted), "word string, misses long").groupBy("word").agg(F.sum("misses").alias("misses"))
+    misses = {r["word"]: r["misses"] for r in used.collect()}
+    toxic, clean = sum(hits.values()), misses.get("", 0)
+    if not toxic or not clean:
+        return Scorer([], set(), {}, [0, 0, 0, 0, 4.0 if toxic else -4.0])
+    terms = sorted(w for w in wanted if _significant(hits[w], misses.get(w, 0), toxic / (toxic + clean), len(hits)))
+    found = labelled.mapInArrow(_matches(terms), "kind string, word string, toxic int").groupBy("kind", "word").agg(
         F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses")
-    ).where("misses >= 3").collect()
+    ).collect()
+    strict = {r["word"] for r in found if r["kind"] == "misspelled" and r["misses"] >= r["hits"]}
+    near = [r for r in found if r["kind"] == "near" and r["misses"] >= 3]
     total = sum(r["hits"] for r in near) + 1, sum(r["misses"] for r in near) + 1
     context = {r["word"]: math.log((r["hits"] + 1) / total[0]) - math.log((r["misses"] + 1) / total[1]) for r in near}
-    draft = Scorer(terms, strict, context, [])
-    rows = labelled.mapInArrow(_featured(draft), "toxic int, features array<double>").collect()
+    rows = labelled.mapInArrow(_featured(Scorer(terms, strict, context, [])), "toxic int, features array<double>").collect()
     x, y = np.array([r["features"] for r in rows]), np.array([r["toxic"] for r in rows])
     return Scorer(terms, strict, context, _logistic(x, y).tolist())
 
