@@ -170,4 +170,4 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     cuts = ((own - own[0]) * 4).tolist()
                     yield batch_of(schema, [doc_ids[at : at + 2000], own[:-1] + start, np.diff(own), [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]])
 
-    return placed.repartition("file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.repartition(max(files.count(), 1), "file").mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

@@ -29,7 +29,7 @@ class TextEncoder:
     encoded.  Results equal ``Tokenizer.encode(text, add_special_tokens=False)``.
     """
 
-    def __init__(self, path: str, most_kept: int = 400_000):
+    def __init__(self, path: str, most_kept: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
@@ -62,23 +62,31 @@ class TextEncoder:
         return [b"".join(map(known, chunks)) for chunks in split]
 
     def _learn(self, chunks: list[str]) -> None:
-        special = {chunk for chunk in chunks if "<" in chunk and any(token in chunk for token in self.added)}
-        ascii_chunks = [chunk for chunk in chunks if self.lowers and chunk.isascii() and chunk not in special]
-        self._learn_normal(ascii_chunks, [chunk.lower() for chunk in ascii_chunks])
-        others = [chunk for chunk in chunks if not (self.lowers and chunk.isascii()) and chunk not in special]
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(others)).split(" ")
-        if len(normal) == len(others):
-            self._learn_normal(others, normal)
+        special: set[str] = set()
+        if any(token in "\n".join(chunks) for token in self.added):
+            special = {chunk for chunk in chunks if any(token in chunk for token in self.added)}
+            chunks = [chunk for chunk in chunks if chunk not in special]
+        plain: list[str] = []
+        others: list[str] = []
+        for chunk in chunks:
+            (plain if chunk.isascii() else others).append(chunk)
+        if self.lowers:
+            self._learn_normal(plain, "\n".join(plain).lower())
+        else:
+            others += plain
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(others))
+        if normal.count(" ") == max(len(others) - 1, 0):
+            self._learn_normal(others, normal.replace(" ", "\n"))
         else:  # other white space inside chunks
             special.update(others)
         for chunk in special:
             self.chunks[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn_normal(self, chunks: list[str], normal: list[str]) -> None:
-        """Encode the pieces of all chunks in a few calls and cut the ids where words end."""
+    def _learn_normal(self, chunks: list[str], normal: str) -> None:
+        """Encode the pieces of all chunks, given as lines of normal text, in a few calls and cut the ids where words end."""
         if not chunks:
             return
-        flat = self.lines.findall("\n".join(normal) + "\n")
+        flat = self.lines.findall(normal + "\n")
         new = list(set(flat) - {"\n"})
         named = "\n".join(new).encode().decode("latin-1").translate(_BYTE_NAMES | {10: 10}).split("\n")
         lines = [" ".join(named[i : i + 500]) for i in range(0, len(named), 500)]
@@ -87,8 +95,8 @@ class TextEncoder:
         cuts, data = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist(), ids.tobytes()
         known = {piece: data[start:end] for piece, start, end in zip(new, [0, *cuts[:-1]], cuts, strict=True)} | {"\n": b""}
         parts = list(map(known.__getitem__, flat))
-        sizes = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        cuts, data = sizes[[i for i, piece in enumerate(flat) if piece == "\n"]].tolist(), b"".join(parts)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        cuts, data = np.cumsum(sizes)[sizes == 0].tolist(), b"".join(parts)  # only line ends have no ids
         for chunk, start, end in zip(chunks, [0, *cuts[:-1]], cuts, strict=True):
             self.chunks[chunk] = data[start:end]
 

@@ -174,5 +174,6 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                 ))
             yield batch_of(schema, list(zip(*out, strict=True)) if out else [[] for _ in schema])
 
-    ordered = index.repartition("file").sortWithinPartitions("file", "frame", "start")
+    files = index.select("file").distinct().count()
+    ordered = index.repartition(max(files, 1), "file").sortWithinPartitions("file", "frame", "start")
     return ordered.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, html string")
