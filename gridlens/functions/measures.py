@@ -22,6 +22,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def finite_or_null(value: Column | str) -> Column:
+    """NaN and infinite values become null."""
+    value = nan_to_null(value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def efficiency(production: Column | str = "production", consumption: Column | str = "consumption") -> Column:
     """Row efficiency ``production / consumption``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridlens.functions.measures import nan_to_null
+from gridlens.functions.measures import finite_or_null
 
 #: ISO local date-time: ``T`` or a space, whole seconds, optional fraction of
 #: one to six digits, no zone.
@@ -29,9 +29,14 @@ def parse_local_timestamp(text: Column | str) -> Column:
     return F.when(text.rlike(LOCAL_DATETIME_PATTERN), parsed)
 
 
+#: A decimal number; casts alone would also take ``12d`` and ``0x1p3``.
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_number(text: Column | str) -> Column:
-    """Text to double, ignoring surrounding blanks; empty, ``n/a``, ``NaN`` or junk gives null."""
-    return nan_to_null(F.trim(_col(text)).try_cast("double"))
+    """Decimal text to double, ignoring surrounding blanks; empty, ``n/a``, ``NaN`` or junk gives null."""
+    trimmed = F.trim(_col(text))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), finite_or_null(trimmed.try_cast("double")))
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -7,9 +7,9 @@ isolated or the height limit ceil(log2(sample_size)) is reached.  The
 subsample size is part of the algorithm, not a cap on the data: every
 reading is scored.
 
-* subsamples are drawn with Spark (a key sample of the stored table sized
-  for the forest, spread over trees and trimmed per tree with a
-  ``row_number`` window over groups of a few hundred rows);
+* a hash of its key deals each reading to a tree and ranks it there, and a tree
+  learns from the readings of lowest rank; Spark trims each task's rows to those
+  before the shuffle, and the forest does not depend on the partitions;
 * trees are grown in parallel, one ``applyInPandas`` group per tree;
 * the forest (``n_trees`` x at most 2 * sample_size nodes, independent of the
   data volume) is broadcast and every reading is scored by an Arrow-batched
@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.operators.distribution import key_sample
 from gridlens.operators.keyed import current_readings
 
 FEATURES = ("production", "consumption", "voltage", "frequency")
@@ -88,7 +87,7 @@ def _tree_grower(sample_size: int, seed: int):
     def grow(sample: pd.DataFrame) -> pd.DataFrame:
         tree = int(sample["tree"].iloc[0])
         rng = np.random.default_rng([seed, tree])
-        points = sample[list(FEATURES)].to_numpy(dtype=float)
+        points = sample.sort_values("_pos")[list(FEATURES)].to_numpy(dtype=float)
         return pd.DataFrame(_grow(points, rng, height_limit, tree), columns=[f.name for f in _NODE.fields])
 
     return grow
@@ -104,15 +103,17 @@ def complete_rows(readings: DataFrame) -> DataFrame:
 def fit_forest(training: DataFrame, n_trees: int = 100, sample_size: int = 256, seed: int = 11) -> pd.DataFrame:
     """Grow the forest from ``training`` readings; returns its nodes.
 
-    ``training`` should hold a few times ``n_trees * sample_size`` readings
-    (a sample of the data); each tree keeps ``sample_size`` of them.  The
-    result has at most ``n_trees * 2 * sample_size`` rows, whatever the data
-    volume.
+    Each tree keeps the ``sample_size`` of its readings whose keys have the
+    lowest hashes.  The result has at most ``n_trees * 2 * sample_size`` rows,
+    whatever the data volume.
     """
-    rows = complete_rows(training).select(*FEATURES).withColumn(
-        "tree", F.floor(F.rand(seed + 1) * n_trees).cast("int")
+    key = ("region", "timestamp")
+    rows = complete_rows(training).select(
+        *key, *FEATURES,
+        F.pmod(F.xxhash64(*key, F.lit(seed)), F.lit(n_trees)).cast("int").alias("tree"),
+        F.xxhash64(*key, F.lit(seed + 1)).alias("_rank"),
     )
-    per_tree = Window.partitionBy("tree").orderBy(F.rand(seed + 2))
+    per_tree = Window.partitionBy("tree").orderBy("_rank", *key)
     samples = rows.withColumn("_pos", F.row_number().over(per_tree)).where(F.col("_pos") <= sample_size)
     nodes = samples.groupBy("tree").applyInPandas(_tree_grower(sample_size, seed), _NODE)
     forest = nodes.toPandas()
@@ -182,16 +183,12 @@ def isolation_anomaly_scores(
 ) -> DataFrame:
     """Learned multivariate anomaly scores for every current reading of a stored table.
 
-    The forest learns from a key sample of the stored writes - resolved to
-    current readings, about four times ``n_trees * sample_size`` of them - so
-    training never resolves the whole table; scoring then covers every
-    current reading.
+    Each of the ``n_trees`` trees learns from ``sample_size`` current readings,
+    as the method prescribes; every current reading is scored.
     """
-    total = stored.count()
-    fraction = min(1.0, 4.0 * n_trees * sample_size / max(total, 1))
-    training = current_readings(key_sample(stored, fraction, seed))
-    nodes = fit_forest(training, n_trees, sample_size, seed)
-    scored = score_readings(current_readings(stored), nodes, sample_size)
+    current = current_readings(stored)
+    nodes = fit_forest(current, n_trees, sample_size, seed)
+    scored = score_readings(current, nodes, sample_size)
     return scored.select(
         "timestamp",
         "region",

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.session import broadcast_if_small
 from gridlens.functions.measures import forecasted_production
 from gridlens.sources import store
 
@@ -271,8 +272,8 @@ def per_region_models(current: DataFrame) -> DataFrame:
         F.covar_pop(v, v).alias("c_vv"), F.covar_pop(v, f).alias("c_vf"), F.covar_pop(f, f).alias("c_ff"),
         F.covar_pop(p, y).alias("c_py"), F.covar_pop(v, y).alias("c_vy"), F.covar_pop(f, y).alias("c_fy"),
     )
-    solved = moments.groupBy("region").applyInPandas(_solve_region, _MOMENTS)
-    fitted = rows.join(solved.where(F.col("intercept").isNotNull()), "region")
+    solved = broadcast_if_small(moments.groupBy("region").applyInPandas(_solve_region, _MOMENTS))
+    fitted = rows.join(solved, "region").where(F.col("intercept").isNotNull())
     pred = (
         F.col("intercept")
         + F.col("coef_production") * p

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import rules
+from gridlens.session import broadcast_if_small
 
 
 def detect_anomalies(readings: DataFrame, ratio: float = rules.OVERPRODUCTION_RATIO) -> DataFrame:
@@ -63,9 +64,8 @@ def statistical_deviation_alerts(current: DataFrame, k: float = 3.0) -> DataFram
 
     The baseline is a per-region aggregate joined back to the readings rather
     than a window over each region, which would put a whole region into one
-    task.  The aggregate has one row per region; adaptive execution measures
-    it at run time and broadcasts it when it is under the broadcast threshold,
-    falling back to a shuffled join otherwise.
+    task.  The aggregate has one row per region and is broadcast once its size
+    is known to be small, so readings are not shuffled by region.
     """
     with_value = current.where(F.col("consumption").isNotNull())
     baseline = with_value.groupBy("region").agg(
@@ -73,7 +73,7 @@ def statistical_deviation_alerts(current: DataFrame, k: float = 3.0) -> DataFram
         F.stddev_pop("consumption").alias("baseline_stddev"),
         F.count(F.lit(1)).alias("_n"),
     ).where((F.col("_n") >= 2) & (F.col("baseline_stddev") > 0))
-    joined = with_value.join(baseline, "region")
+    joined = with_value.join(broadcast_if_small(baseline), "region")
     z = (F.col("consumption") - F.col("baseline_mean")) / F.col("baseline_stddev")
     return joined.where(
         F.abs(F.col("consumption") - F.col("baseline_mean")) > F.lit(k) * F.col("baseline_stddev")

@@ -47,30 +47,17 @@ def stability_grid(
     )
 
 
-def approx_distinct_keys(stored: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_keys(stored: DataFrame, log_entries: int = 14) -> DataFrame:
     """Approximate distinct reading keys per region and UTC month.
 
-    A HyperLogLog++ sketch per group gives the estimate in one pass with
-    partial aggregation (standard error ``relative_sd``).  Groups whose estimate
-    is under ``exact_below`` are recounted exactly from their own rows only,
-    so small groups report their true count; large groups never shuffle keys.
+    One theta sketch of ``2**log_entries`` entries per group, built in one scan
+    with partial aggregation, so no keys are shuffled.  Groups of fewer keys
+    than entries are counted exactly; beyond, the standard error is about
+    ``2**(-log_entries / 2)``.
     """
-    keyed = stored.select(
-        "region", month_start("timestamp").alias("month"), truncate_ms("timestamp").alias("key_time")
-    )
-    sketch = keyed.groupBy("region", "month").agg(
-        F.approx_count_distinct("key_time", relative_sd).alias("approx_keys")
-    )
-    small = sketch.where(F.col("approx_keys") < exact_below).select("region", "month")
-    exact = (
-        keyed.join(small, ["region", "month"], "left_semi")
-        .groupBy("region", "month")
-        .agg(F.count_distinct("key_time").alias("exact_keys"))
-    )
-    return sketch.join(exact, ["region", "month"], "left").select(
-        "region",
-        "month",
-        F.coalesce(F.col("exact_keys"), F.col("approx_keys")).cast("long").alias("approx_keys"),
+    keyed = stored.select("region", month_start("timestamp").alias("month"), F.unix_millis("timestamp").alias("key_time"))
+    return keyed.groupBy("region", "month").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("key_time", log_entries)).cast("long").alias("approx_keys")
     )
 
 

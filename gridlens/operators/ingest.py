@@ -104,6 +104,10 @@ def load_history(
     folder, because rows are written partitioned by ``load_seq``.
     """
     seq = next_load_seq() if load_seq is None else load_seq
+    if load_seq is not None:  # a retry of a load that was stored changes nothing
+        stored = read_stored(spark, table).where(F.col("load_seq") == seq).count()
+        if stored:
+            return LoadResult(seq, lines.count(), stored)
     counted = Observation("history_lines")
     observed = lines.observe(counted, F.count(F.lit(1)).alias("n_lines"))
     written = Observation("history_rows")
@@ -118,9 +122,10 @@ def load_history(
         )
         .observe(written, F.count(F.lit(1)).alias("n_rows"))
     )
-    store.append(rows, table, partition_by="load_seq")
+    # The readings go last: once they are stored, the load is complete.
     refused = history.refused_lines(lines).withColumn("load_seq", F.lit(seq).cast("long"))
     store.append(refused, quarantine, partition_by="load_seq")
+    store.append(rows, table, partition_by="load_seq")
     return LoadResult(seq, int(counted.get["n_lines"]), int(written.get["n_rows"]))
 
 

@@ -41,6 +41,19 @@ def in_time_range(
     return rows.orderBy(ts.asc(), F.col("region").asc())
 
 
+def writes_in_time_range(stored: DataFrame, start: dt.datetime | str | None = None, end: dt.datetime | str | None = None) -> DataFrame:
+    """Stored writes whose keys lie in ``start <= key < end``; the bounds reach the scan.
+
+    A key is its write's time truncated to the millisecond, so bounds are rounded
+    up to whole milliseconds: then all writes of a key are kept, or none.
+    """
+    for bound, keep in ((start, F.col("timestamp").__ge__), (end, F.col("timestamp").__lt__)):
+        if bound is not None:
+            micros = F.unix_micros(_instant(bound))
+            stored = stored.where(keep(F.timestamp_micros(micros + F.pmod(-micros, F.lit(1000)))))
+    return stored
+
+
 def _instant(value: dt.datetime | str):
     if isinstance(value, str):
         return F.to_timestamp(F.lit(value.replace(" ", "T").rstrip("Z") + "Z"), "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")

@@ -16,7 +16,6 @@ from gridlens.plans.sql import CURRENT_READINGS, EFFICIENCY, ieee_mean
 from gridlens.schemas import READING, READING_FIELDS
 from gridlens.session import fresh_folder, pin_utc
 from gridlens.sources import export, messages, store
-from gridlens.sources.history import refused_lines
 from gridlens.sources.tables import csv_lines, stored_readings
 from gridlens.sources.tables import messages as message_table
 
@@ -77,11 +76,6 @@ REJECT_HISTORY_ROWS_SQL = f"""SELECT DISTINCT source_file, line_no, reason, raw_
 FROM ({_TYPED_LINES}) WHERE reason IS NOT NULL"""
 
 
-def history_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refused history lines computed directly, without running a load."""
-    return refused_lines(csv_lines(spark, data_dir))
-
-
 # --- messages ----------------------------------------------------------------------
 
 

@@ -312,9 +312,10 @@ def readings_in_time_range(
     Without a region the busiest region (most current readings) is shown;
     missing bounds are open.
     """
-    current = _current(spark, data_dir).drop("write_seq")
+    stored = stored_readings(spark, data_dir)
+    current = keyed.current_readings(lookups.writes_in_time_range(stored, start, end)).drop("write_seq")
     if region is None:
-        current = current.join(busiest_region(current), "region", "left_semi")
+        current = current.join(busiest_region(_current(spark, data_dir)), "region", "left_semi")
     return lookups.in_time_range(current, region, start, end).select(
         "timestamp", "region", "power_plant", "consumer_type", "production", "consumption",
         "voltage", "frequency", "equipment_status",

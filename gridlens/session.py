@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on.  Calendar fields are computed from epoch
 #: arithmetic and do not depend on the zone, but CSV and JSON text is rendered
@@ -99,6 +100,15 @@ def fresh_folder(spark: SparkSession, purpose: str, work_dir: str | None = None)
     return f"{work_root(spark, work_dir)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A small aggregate, computed once, with a broadcast hint if it has at most ``most_rows`` rows.
+
+    Joins then leave the large side where it is; beyond the bound Spark joins by a shuffle.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 

@@ -11,6 +11,9 @@ from gridlens.functions.parsing import parse_local_timestamp
 #: Timestamps in exports: ISO local date-time with milliseconds, no zone (UTC).
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
+#: Stands for quoted empty text while reading, since an empty field is null.
+_EMPTY = "\x00empty\x00"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a headered UTF-8 CSV folder.
@@ -25,6 +28,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("encoding", "UTF-8")
         .option("timestampFormat", EXPORT_TIMESTAMP_FORMAT)
         .option("escapeQuotes", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -35,6 +39,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read a headered CSV folder as text and type each column by name."""
     raw = (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", _EMPTY)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -46,7 +53,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if isinstance(field.dataType, T.TimestampType):
             columns.append(parse_local_timestamp(c).alias(field.name))
         elif isinstance(field.dataType, T.StringType):
-            columns.append(c.alias(field.name))
+            columns.append(F.when(c == _EMPTY, F.lit("")).otherwise(c).alias(field.name))
         else:
             columns.append(c.try_cast(field.dataType).alias(field.name))
     return raw.select(*columns)

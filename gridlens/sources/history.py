@@ -17,26 +17,22 @@ MISSING_REGION = "missing_region"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV export files as text lines, bound by column name, with line numbers.
-
-    Every column is read as a string (no inference, no positional schema) and
-    the reading fields are then picked by name, so reordered or extra columns
-    do not matter.  ``source_file`` is the file name and ``line_no`` the
-    line's number in its file (the header is line 1), exact even when Spark
-    splits a large file across tasks: records are numbered within each split
-    in reading order, and each split is offset by the record counts of the
-    earlier splits of its file - a frame of one row per split.  Records are
-    assumed to be single lines (no quoted line breaks).
+def read_csv_files(spark: SparkSession, path: str, most_columns: int = 64) -> DataFrame:
+    """Headered CSV export files as text lines, bound by each file's own header, with line numbers.
+
+    Columns may come in any order and number (up to ``most_columns``), also from
+    file to file.  ``source_file`` is the file name and ``line_no`` the line's
+    number in its file (the header is line 1; blank lines count but give no row),
+    exact even when Spark splits a large file across tasks: lines are numbered
+    within each split in reading order, and each split is offset by the line
+    counts of the earlier splits of its file - a frame of one row per split.
+    Records are single lines (no quoted line breaks).
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    fields = [F.col(f) if f in present else F.lit(None).cast("string").alias(f) for f in READING_FIELDS]
-    located = raw.select(
+    located = spark.read.text(path).select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_order"),
-        *fields,
+        F.col("value"),
     )
     within = Window.partitionBy("source_file", "_split").orderBy("_order")
     numbered = located.withColumn("_pos", F.row_number().over(within))
@@ -45,10 +41,15 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     offsets = splits.select(
         "source_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return numbered.join(offsets, ["source_file", "_split"]).select(
-        "source_file",
-        (F.col("_offset") + F.col("_pos") + 1).cast("long").alias("line_no"),
-        *READING_FIELDS,
+    names = [f"_{i}" for i in range(most_columns)]
+    record = F.from_csv("value", ", ".join(f"{n} string" for n in names), {"escape": '"'})
+    lines = numbered.join(offsets, ["source_file", "_split"]).select(
+        "source_file", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"), "value", record.alias("_r")
+    ).select("source_file", "line_no", "value", F.array(*[F.col(f"_r.{n}") for n in names]).alias("_cells"))
+    headers = lines.where("line_no = 1").select("source_file", F.transform("_cells", F.trim).alias("_header"))
+    return lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).join(headers, "source_file").select(
+        "source_file", "line_no",
+        *[F.get("_cells", (F.array_position("_header", f) - 1).cast("int")).alias(f) for f in READING_FIELDS],
     )
 
 

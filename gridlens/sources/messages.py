@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.functions.measures import nan_to_null
+from gridlens.functions.measures import finite_or_null, nan_to_null
 from gridlens.functions.parsing import parse_local_timestamp
 from gridlens.schemas import MEASURES, MESSAGE, PAYLOAD, READING_FIELDS
 
@@ -21,9 +21,10 @@ BAD_TIMESTAMP = "bad_timestamp"
 
 ORDER_COLUMNS = ("broker_ts", "kafka_partition", "kafka_offset")
 
-_CORRUPT = "_corrupt_record"
-_STRUCTURE = T.StructType(list(PAYLOAD.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_NUMBERS = T.StructType([T.StructField(m, T.DoubleType()) for m in MEASURES])
+_STRUCTURE = T.ArrayType(PAYLOAD)
+_NUMBERS = T.ArrayType(T.StructType([T.StructField(m, T.DoubleType()) for m in MEASURES]))
+#: Standard JSON, but for a bare NaN, which devices send for a missing measure.
+_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def read_message_stream(spark: SparkSession, fmt: str = "parquet", path: str | None = None, **options) -> DataFrame:
@@ -65,18 +66,19 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     text = _text(value)
-    structure = F.from_json(text, _STRUCTURE, {"columnNameOfCorruptRecord": _CORRUPT})
-    numbers = F.from_json(text, _NUMBERS)
+    # As the only element of an array, an object must end where the text ends.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    structure = F.from_json(listed, _STRUCTURE, _JSON)
+    numbers = F.from_json(listed, _NUMBERS, _JSON)
     parsed = messages.select(
         "kafka_partition", "kafka_offset", "broker_ts", "value",
-        structure.alias("_s"), numbers.alias("_n"),
+        F.when(F.size(structure) == 1, F.get(structure, F.lit(0))).alias("_s"), F.get(numbers, F.lit(0)).alias("_n"),
         F.is_valid_utf8(text).alias("_utf8"),
     )
     not_json = (
         F.col("value").isNull()
         | ~F.coalesce(F.col("_utf8"), F.lit(False))
         | F.col("_s").isNull()
-        | F.col(f"_s.{_CORRUPT}").isNotNull()
     )
     region = F.col("_s.region")
     ts = parse_local_timestamp(F.col("_s.timestamp"))
@@ -90,7 +92,7 @@ def decode(messages: DataFrame) -> DataFrame:
         if name == "timestamp":
             fields.append(F.when(~not_json, ts).alias(name))
         elif name in MEASURES:
-            fields.append(F.when(~not_json, nan_to_null(F.col(f"_n.{name}"))).alias(name))
+            fields.append(F.when(~not_json, finite_or_null(F.col(f"_n.{name}"))).alias(name))
         else:
             fields.append(F.when(~not_json, F.col(f"_s.{name}")).alias(name))
     return parsed.select("kafka_partition", "kafka_offset", "broker_ts", "value", *fields, reason.alias("reason"))

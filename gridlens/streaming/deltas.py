@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 
 from gridlens.sources import store
 
+_FINISHED = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
 
 def digest(value: Column | str = "value") -> Column:
     """SHA-256 of the payload bytes: the identity of a redelivered message."""
@@ -39,19 +41,22 @@ def digest(value: Column | str = "value") -> Column:
 
 
 def write_delta(delta: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's delta into a fresh attempt folder of that batch."""
+    """Write one batch's delta into a fresh attempt folder of that batch, then list it as finished."""
     attempt = uuid.uuid4().hex[:12]
     delta.write.mode("errorifexists").parquet(f"{root}/deltas/batch_id={batch_id}/attempt={attempt}")
+    finished = delta.sparkSession.createDataFrame([(batch_id, attempt)], _FINISHED)
+    finished.coalesce(1).write.mode("append").parquet(f"{root}/finished")
 
 
 def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed deltas, one attempt per batch (attempts of a batch are identical)."""
+    """All finished deltas, one attempt per batch (finished attempts of a batch are identical)."""
     full = T.StructType(
         list(schema.fields)
         + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
     )
     rows = store.read_parquet_or_empty(spark, f"{root}/deltas", full)
-    chosen = rows.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+    finished = store.read_parquet_or_empty(spark, f"{root}/finished", _FINISHED)
+    chosen = finished.groupBy("batch_id").agg(
         F.max("attempt").alias("attempt")
     )
     return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
