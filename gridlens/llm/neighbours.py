@@ -19,7 +19,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(vectors), 500):
         near = vectors[at : at + 500] @ vectors.T
         near[np.arange(len(near)), at + np.arange(len(near))] = -np.inf
-        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k])
+        found.append(np.argpartition(-near, min(k, near.shape[1] - 1), axis=1)[:, :k].copy())  # not a view of the whole block
     return np.concatenate(found)
 
 
