@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,3 +62,24 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_together(queries: list[StreamingQuery], drain: bool = True) -> None:
+    """Wait for several queries; a failure of one stops the others and is raised.
+
+    With ``drain`` each query may end in its own time; otherwise the first that
+    ends stops the others.
+    """
+    try:
+        while running := [q for q in queries if q.isActive]:
+            if any(q.exception() is not None for q in queries) or (not drain and len(running) < len(queries)):
+                break
+            running[0].awaitTermination(1)
+    except StreamingQueryException:
+        pass  # raised below, once all have stopped
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
