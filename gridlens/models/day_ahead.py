@@ -5,16 +5,16 @@ are forecast from a recency-weighted hour-of-day profile:
 
     forecast(h) = weighted mean consumption of the region's readings at the
                   same UTC hour of day and the same kind of day (weekday or
-                  weekend), each reading weighted by exp(-age / half_life * ln 2)
+                  weekend), each hour weighted by exp(-age / half_life * ln 2)
 
 falling back to the hour-of-day profile across both kinds of day, then to the
 region's weighted mean, so every forecast is a finite number.  Ages are
 measured back from the forecast origin, and only readings before the first
 forecast hour are used.
 
-Everything is aggregated per (region, hour of day, kind of day) - at most 48
-rows per region - and joined back to 24 generated target hours per region,
-so the data is scanned once and only aggregates are joined.
+Readings are reduced once to sums and counts per (region, hour), a frame that
+grows with the time span and not with the number of readings.  It is stored,
+and origins, weights and profiles are all derived from it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_of_day, hour_start, is_weekend
+from gridlens.session import materialize
 
 HORIZON_HOURS = 24
 _HOUR_MICROS = 3_600_000_000
@@ -32,26 +33,19 @@ _HOUR_MICROS = 3_600_000_000
 
 def day_ahead_forecast(current: DataFrame, half_life_days: float = 14.0) -> DataFrame:
     """Per region, 24 rows: each of the next 24 clock hours and its forecast consumption."""
-    has_value = current.groupBy("region").agg(
-        F.max("timestamp").alias("_latest"), F.count("consumption").alias("_n_values")
-    )
-    origins = has_value.where(F.col("_n_values") > 0).select(
-        "region", hour_start("_latest").alias("_origin")
+    hourly = materialize(
+        current.groupBy("region", hour_start("timestamp").alias("hour")).agg(
+            F.sum("consumption").alias("total"), F.count("consumption").alias("n")
+        )
     )
+    origins = hourly.groupBy("region").agg(F.max("hour").alias("_origin"), F.sum("n").alias("_n")).where("_n > 0").drop("_n")
     decay = math.log(2.0) / (half_life_days * 24.0)
-    rows = current.where(F.col("consumption").isNotNull()).join(origins, "region")
-    age_hours = (F.unix_micros("_origin") - F.unix_micros("timestamp")) / F.lit(_HOUR_MICROS)
-    weighted = rows.where(
-        F.unix_micros("timestamp") < F.unix_micros("_origin") + F.lit(_HOUR_MICROS)
-    ).select(
-        "region",
-        hour_of_day("timestamp").alias("hod"),
-        is_weekend("timestamp").alias("weekend"),
-        F.exp(-F.lit(decay) * F.greatest(age_hours, F.lit(0.0))).alias("w"),
-        F.col("consumption").alias("y"),
-    )
-    cells = weighted.groupBy("region", "hod", "weekend").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("swy")
+    age_hours = (F.unix_micros("_origin") - F.unix_micros("hour")) / F.lit(_HOUR_MICROS)
+    weight = F.exp(-F.lit(decay) * age_hours)
+    cells = (
+        hourly.where("n > 0").join(origins, "region")
+        .groupBy("region", hour_of_day("hour").alias("hod"), is_weekend("hour").alias("weekend"))
+        .agg(F.sum(weight * F.col("n")).alias("sw"), F.sum(weight * F.col("total")).alias("swy"))
     )
     by_hour = cells.groupBy("region", "hod").agg(
         F.try_divide(F.sum("swy"), F.sum("sw")).alias("hod_mean")

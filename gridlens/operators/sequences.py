@@ -1,24 +1,23 @@
 """Ordered scans over long per-entity histories without hot partitions.
 
-Questions like "the previous reading of this plant" or "runs of consecutive
-outage readings" need the rows of an entity in time order.  A window
-partitioned by the entity alone would put all of a busy entity's history into
-one task.  Here each entity's timeline is cut into time buckets (one hour by
-default):
-
-1. rows are ordered within (entity, bucket) - a bucket is bounded by how
-   often an entity reports in an hour, not by how much history there is;
-2. each bucket is summarised by one row (first and last row, counts), and a
-   window over those summaries per entity carries values across buckets.
-   That frame has one row per entity-hour, so it grows with the time span,
-   not with the data volume;
-3. the carried values are joined back on (entity, bucket), the same key the
-   bucket windows are partitioned on, so Spark reuses that partitioning.
+Runs such as consecutive outage readings need the rows of an entity in time
+order.  A window partitioned by the entity alone would put all of a busy
+entity's history into one task.  Here each entity's timeline is cut into time
+buckets (one hour by default):
+
+1. rows are ordered and runs counted within (entity, bucket) - a bucket is
+   bounded by how often an entity reports in an hour, not by how much history
+   there is;
+2. each bucket is summarised by one row (first row, last row, runs begun), and
+   one window over those summaries per entity finds how many runs began before
+   the bucket and which row follows it.  That frame has one row per
+   entity-hour, so it grows with the time span, not with the data volume;
+3. the summaries are joined back once on (entity, bucket).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,81 +28,51 @@ _BUCKET = "_bucket"
 BUCKET_SECONDS = 3600
 
 
-def _bucket(time_col: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-
-
-def with_neighbours(
+def numbered_runs(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     values: Sequence[str],
+    starts: Callable[[Column, Column], Column],
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``prev_<v>`` and ``next_<v>`` of the adjacent row per entity in time order.
+    """Add ``run_no``, the runs begun at or before each row, and ``next_<time_col>``.
 
-    Rows of an entity must have distinct times; ``prev_``/``next_`` columns are
-    null at the ends of the history.  Also adds ``prev_<time_col>`` and
-    ``next_<time_col>``.
+    ``starts(row, before)`` tells whether a row begins a run.  Both arguments are
+    structs of ``time_col`` and ``values``; ``before`` is the row before it in the
+    entity's history, null for the first.  Rows of an entity must have distinct
+    times; rows with a null key or time are left out.
     """
-    cols = [time_col] + [v for v in values if v != time_col]
-    bucketed = df.withColumn(_BUCKET, _bucket(time_col, bucket_seconds))
+    bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000))
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(time_col)
-    for c in cols:
-        bucketed = bucketed.withColumn(f"_lag_{c}", F.lag(c).over(in_bucket)).withColumn(
-            f"_lead_{c}", F.lead(c).over(in_bucket)
-        )
-
-    # one row per entity and bucket: its first and last row
-    bucket_rows = bucketed.groupBy(*keys, _BUCKET).agg(
-        *[F.min_by(c, time_col).alias(f"_first_{c}") for c in cols],
-        *[F.max_by(c, time_col).alias(f"_last_{c}") for c in cols],
-    )
     across = Window.partitionBy(*keys).orderBy(_BUCKET)
-    carried = bucket_rows.select(
-        *keys,
-        _BUCKET,
-        *[F.lag(f"_last_{c}").over(across).alias(f"_carry_prev_{c}") for c in cols],
-        *[F.lead(f"_first_{c}").over(across).alias(f"_carry_next_{c}") for c in cols],
+    begun = lambda row, before: F.coalesce(starts(F.col(row), F.col(before)), F.lit(False)).cast("long")
+
+    placed = df.withColumn(_BUCKET, bucket)
+    for key in (*keys, _BUCKET):  # the join would add these to one side only, and the shuffle could not be shared
+        placed = placed.where(F.col(key).isNotNull())
+    rows = (
+        placed.withColumn("_row", F.struct(time_col, *values))
+        .withColumn("_before", F.lag("_row").over(in_bucket))
+        # the first row of a bucket is judged below, beside the last row of the bucket before
+        .withColumn("_begins", F.when(F.col("_before").isNull(), F.lit(0)).otherwise(begun("_row", "_before")))
+        .withColumn("_so_far", F.sum("_begins").over(in_bucket))
+        .withColumn("_next", F.lead(time_col).over(in_bucket))
     )
-    joined = bucketed.join(carried, [*keys, _BUCKET], "left")
-    first_in_bucket = F.col(f"_lag_{time_col}").isNull()
-    last_in_bucket = F.col(f"_lead_{time_col}").isNull()
-    out = joined
-    for c in cols:
-        out = out.withColumn(
-            f"prev_{c}", F.when(first_in_bucket, F.col(f"_carry_prev_{c}")).otherwise(F.col(f"_lag_{c}"))
-        ).withColumn(
-            f"next_{c}", F.when(last_in_bucket, F.col(f"_carry_next_{c}")).otherwise(F.col(f"_lead_{c}"))
+    buckets = (
+        rows.groupBy(*keys, _BUCKET)
+        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"), F.sum("_begins").alias("_inner"))
+        .withColumn("_last_before", F.lag("_last").over(across))
+        .withColumn("_total", F.sum(F.col("_inner") + begun("_first", "_last_before")).over(across))
+        .select(
+            *keys, _BUCKET, (F.col("_total") - F.col("_inner")).alias("_offset"),
+            F.lead(f"_first.{time_col}").over(across).alias("_next_bucket"),
         )
-    helper = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helper)
-
-
-def running_count(
-    df: DataFrame, keys: Sequence[str], time_col: str, flag: Column, bucket_seconds: int = BUCKET_SECONDS
-) -> DataFrame:
-    """Add ``run_no``: how many rows with ``flag`` true occur at or before each row.
-
-    Computed per time bucket and offset by the totals of earlier buckets, so
-    it equals a running count over the entity's whole history.
-    """
-    marked = df.withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0))).withColumn(
-        _BUCKET, _bucket(time_col, bucket_seconds)
-    )
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(time_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
     )
-    marked = marked.withColumn("_in_bucket", F.sum("_flag").over(in_bucket))
-    bucket_totals = marked.groupBy(*keys, _BUCKET).agg(F.sum("_flag").alias("_bucket_total"))
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select(
-        *keys, _BUCKET, F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset")
-    )
-    return (
-        marked.join(offsets, [*keys, _BUCKET], "left")
-        .withColumn("run_no", (F.col("_offset") + F.col("_in_bucket")).cast("long"))
-        .drop("_flag", _BUCKET, "_in_bucket", "_offset")
+    return rows.join(buckets, [*keys, _BUCKET]).select(
+        *df.columns,
+        (F.col("_offset") + F.col("_so_far")).alias("run_no"),
+        F.coalesce("_next", "_next_bucket").alias(f"next_{time_col}"),
     )
 
 
@@ -115,14 +84,15 @@ def outage_episodes(current: DataFrame, outage: str = "outage") -> DataFrame:
     history.
     """
     keys = ["region", "power_plant"]
-    rows = current.where(F.col("power_plant").isNotNull()).select(
+    rows = current.select(
         *keys,
         "timestamp",
         F.coalesce(F.col("equipment_status") == F.lit(outage), F.lit(False)).alias("is_outage"),
     )
-    linked = with_neighbours(rows, keys, "timestamp", ["is_outage"])
-    starts = F.col("is_outage") & ~F.coalesce(F.col("prev_is_outage"), F.lit(False))
-    numbered = running_count(linked, keys, "timestamp", starts)
+    numbered = numbered_runs(
+        rows, keys, "timestamp", ["is_outage"],
+        lambda row, before: row["is_outage"] & ~F.coalesce(before["is_outage"], F.lit(False)),
+    )
     return (
         numbered.where(F.col("is_outage"))
         .groupBy(*keys, "run_no")
@@ -143,10 +113,11 @@ def gap_sessions(events: DataFrame, keys: Sequence[str], time_col: str, gap_seco
     with ``session_start``, ``session_end`` and ``n_events``.
     """
     gap_micros = int(round(gap_seconds * 1_000_000))
-    linked = with_neighbours(events.select(*keys, time_col), keys, time_col, [])
-    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"prev_{time_col}"))
-    starts = F.col(f"prev_{time_col}").isNull() | (gap > F.lit(gap_micros))
-    numbered = running_count(linked, keys, time_col, starts)
+    numbered = numbered_runs(
+        events.select(*keys, time_col), keys, time_col, [],
+        lambda row, before: before.isNull()
+        | (F.unix_micros(row[time_col]) - F.unix_micros(before[time_col]) > F.lit(gap_micros)),
+    )
     return (
         numbered.groupBy(*keys, "run_no")
         .agg(
