@@ -16,7 +16,7 @@ from gridlens.plans.sql import CURRENT_READINGS, EFFICIENCY, ieee_mean
 from gridlens.schemas import READING, READING_FIELDS
 from gridlens.session import fresh_folder, pin_utc
 from gridlens.sources import export, messages, store
-from gridlens.sources.tables import csv_lines, stored_readings
+from gridlens.sources.tables import READINGS, csv_lines, stored_readings, table_path
 from gridlens.sources.tables import messages as message_table
 
 # --- history CSV ---------------------------------------------------------------
@@ -109,16 +109,21 @@ def unified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- maintenance ---------------------------------------------------------------------
 
 
-def compact_readings_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Rewrite the stored readings keeping only each key's latest write, and read the result back.
+def compact_readings_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, table: store.VersionedTable | None = None
+) -> DataFrame:
+    """Rewrite a stored table of readings keeping only each key's latest write, and read it back.
 
     The compacted rows keep their ``write_seq``, ``source`` and ``ingested_at``
-    so later writes still win.  The rewrite is published as a new version of
-    a versioned table, so readers switch from the old rows to the new ones at
-    once.
+    so later writes still win.  ``table`` is the table to compact; without one,
+    the readings of ``data_dir`` are taken, whose files stay as they are.
+    Readers switch from the old rows to the new ones at once, and writes
+    appended during the compaction are kept.
     """
-    table = store.VersionedTable(spark, fresh_folder(spark, "readings-compacted", work_dir))
-    table.publish(compacted_readings(stored_readings(spark, data_dir)), sort_within=["region", "timestamp"])
+    if table is None:
+        table = store.VersionedTable(spark, fresh_folder(spark, "readings-compacted", work_dir))
+        table.publish_folder(table_path(data_dir, READINGS))
+    table.rewrite(compacted_readings, sort_within=["region", "timestamp"])
     return table.read()
 
 

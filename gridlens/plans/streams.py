@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import fresh_folder
+from gridlens.session import fresh_folder, ship_package
 from gridlens.sources.tables import MESSAGES, table_path
 from gridlens.streaming import monitors, sinks, windows
 from gridlens.streaming.runner import message_stream, run_to_end, run_together
@@ -123,6 +123,7 @@ def stream_outage_sessions(
 
 def stream_running_kpis(spark: SparkSession, data_dir: str, work_dir: str | None = None, root: str | None = None) -> DataFrame:
     """Live per-region counts and means over the keyed stream table."""
+    ship_package(spark)
     root = root or fresh_folder(spark, "stream-kpis", work_dir)
     run_to_end(monitors.start_running_kpis(_stream(spark, data_dir), root))
     return monitors.running_kpis(spark, root)

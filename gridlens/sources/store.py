@@ -7,15 +7,17 @@ Two layouts are used:
   ``gridlens.operators.keyed``).  Appends are idempotent under that
   resolution: replaying a batch adds identical rows that resolve to the same
   winner.
-* **versioned tables** - a rewrite (such as compaction) writes a complete new
-  version into its own folder and then publishes it by renaming a small,
-  finished marker file into place.  The rename is the commit: a reader sees
-  either the old or the new version, never a mix.
+* **versioned tables** - every write goes into a folder of its own.  A version
+  is a small marker file that lists the folders it consists of, published by
+  renaming it into place.  The rename is the commit: a reader sees either the
+  old or the new version, never a mix, and a rewrite (such as compaction)
+  replaces only the folders that it read, so concurrent appends are kept.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,18 +42,8 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return spark.createDataFrame([], schema)
 
 
-def append(df: DataFrame, path: str, partition_by: str | None = None, cluster: bool = False) -> None:
-    """Append rows to a table folder; with ``partition_by`` an empty frame writes no data folder.
-
-    ``cluster`` first hash-distributes rows by the partition column, so each
-    partition value is written by one task and the files of many values are
-    written in parallel instead of one after another by the same task.  The
-    partition count is explicit so adaptive execution does not coalesce a
-    small batch back into a single writing task.
-    """
-    if partition_by and cluster:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(parts, partition_by)
+def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Append rows to a table folder; with ``partition_by`` an empty frame writes no data folder."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -78,53 +70,82 @@ class VersionedTable:
                 out.append((int(name), name))
         return sorted(out)
 
-    def current_path(self) -> str | None:
-        """Folder of the latest published version, or None before the first one."""
-        markers = self._markers()
+    def folders(self) -> list[str]:
+        """Folders of the latest published version; none before the first one."""
+        return self._listed(self._markers())
+
+    def _listed(self, markers: list[tuple[int, str]]) -> list[str]:
         if not markers:
-            return None
+            return []
         fs, p = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{markers[-1][1]}")
         stream = fs.open(p)
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            folder = reader.readLine()
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return f"{self.root}/{folder}"
+        return [line if "/" in line else f"{self.root}/{line}" for line in text.splitlines()]
 
-    def read(self) -> DataFrame:
-        path = self.current_path()
-        if path is None:
+    def current_path(self) -> str | None:
+        """The newest folder of the latest published version, or None before the first one."""
+        return (self.folders() or [None])[-1]
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        """Rows of the current version; before the first one, none if ``schema`` is given."""
+        folders = self.folders()
+        if not folders and schema is None:
             raise FileNotFoundError(f"no published version under {self.root}")
-        return self.spark.read.parquet(path)
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def new_version_path(self, label: str = "v") -> str:
+        """A fresh folder for the next write; write into it, then publish it."""
+        return f"{self.root}/{label}-{uuid.uuid4().hex[:16]}"
 
-    def new_version_path(self) -> str:
-        """A fresh folder for the next version; write into it, then ``publish_folder`` it."""
-        return f"{self.root}/v-{uuid.uuid4().hex[:16]}"
+    def publish_folder(self, path: str) -> str:
+        """Make an already written folder, here or elsewhere, the whole current version."""
+        self.commit(lambda listed: [path])
+        return path
 
-    def publish(self, df: DataFrame, sort_within: list[str] | None = None) -> str:
-        """Write ``df`` as a new version and make it current; returns its folder."""
+    def append(self, df: DataFrame) -> None:
+        """Add rows to the current version."""
         path = self.new_version_path()
-        data = df.sortWithinPartitions(*sort_within) if sort_within else df
-        data.write.mode("errorifexists").parquet(path)
-        return self.publish_folder(path)
+        df.write.mode("errorifexists").parquet(path)
+        self.commit(lambda listed: [*listed, path])
 
-    def publish_folder(self, path: str) -> str:
-        """Make an already written version folder the current one."""
-        folder = path.rstrip("/").rsplit("/", 1)[-1]
-        fs, tmp = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
-        out = fs.create(tmp, False)
-        try:
-            out.write(bytearray(folder.encode("utf-8")))
-        finally:
-            out.close()
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], sort_within: list[str] | None = None, label: str = "v") -> None:
+        """Replace the current rows by ``change(rows)``; rows appended meanwhile stay as they are."""
+        old = self.folders()
+        rows = change(self.spark.read.parquet(*old))
+        path = self.new_version_path(label)
+        (rows.sortWithinPartitions(*sort_within) if sort_within else rows).write.mode("errorifexists").parquet(path)
+
+        def swap(listed: list[str]) -> list[str] | None:
+            if not set(old) <= set(listed):
+                return None  # another rewrite has replaced them already
+            return [path, *(folder for folder in listed if folder not in old)]
+
+        self.commit(swap)
+
+    def commit(self, change: Callable[[list[str]], list[str] | None]) -> None:
+        """Publish the version with folders ``change(current folders)``, or nothing if that is None."""
         for _ in range(100):
             markers = self._markers()
+            folders = change(self._listed(markers))
+            if folders is None:
+                return
+            text = "\n".join(f.removeprefix(f"{self.root}/") for f in folders)
+            fs, tmp = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
+            out = fs.create(tmp, False)
+            try:
+                out.write(bytearray(text.encode("utf-8")))
+            finally:
+                out.close()
             number = (markers[-1][0] + 1) if markers else 1
             _, target = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")
             # rename refuses an existing target, so concurrent publishers take distinct numbers
-            if fs.rename(tmp, target):
-                return f"{self.root}/{folder}"
+            if not fs.exists(target) and fs.rename(tmp, target):
+                return
+            fs.delete(tmp, False)
         raise RuntimeError(f"could not publish a version under {self.root}")

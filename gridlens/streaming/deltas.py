@@ -1,29 +1,14 @@
-"""Exactly-once incremental aggregates maintained by per-batch deltas.
-
-Some live figures are aggregates over a *keyed* table in which a later write
-replaces an earlier one (for example, per-region means over the latest
-reading of each key).  Structured Streaming cannot chain the resolution and
-the aggregation as two stateful operators, so these jobs keep the keyed rows
-in the data lake and maintain the aggregate by deltas, one micro-batch at a
-time:
-
-1. the batch's keys are looked up among rows stored by earlier batches,
-   reading only the day partitions the batch touches (a static filter on the
-   ``day`` partition column);
-2. the batch's change to the aggregate (a *delta*: counts and sums, with the
-   old values of replaced keys subtracted) is written to its own attempt
-   folder ``deltas/batch_id=N/attempt=...``;
-3. the batch's rows are appended to the store.
-
-A micro-batch replayed after a failure sees only rows of earlier batches
-(``batch_id < N``), so it computes the same delta; readers take one attempt
-per batch.  The result is the merge of all deltas, so it does not depend on
-batch sizes or restarts, and no message is ever dropped.
+"""Results that a streaming job adds to batch by batch, each batch exactly once.
+
+Every micro-batch writes its rows into a folder named for the batch and then
+lists it in the table.  A batch replayed after a failure is not listed twice.
+When many batches are listed, they are folded into one folder, so readers never
+go through the whole history of a long-running job.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +16,8 @@ from pyspark.sql import types as T
 
 from gridlens.sources import store
 
-_FINISHED = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+#: Listed batches at which they are folded into one.
+FOLD_AT = 50
 
 
 def digest(value: Column | str = "value") -> Column:
@@ -40,45 +26,44 @@ def digest(value: Column | str = "value") -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def write_delta(delta: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's delta into a fresh attempt folder of that batch, then list it as finished."""
-    attempt = uuid.uuid4().hex[:12]
-    delta.write.mode("errorifexists").parquet(f"{root}/deltas/batch_id={batch_id}/attempt={attempt}")
-    finished = delta.sparkSession.createDataFrame([(batch_id, attempt)], _FINISHED)
-    finished.coalesce(1).write.mode("append").parquet(f"{root}/finished")
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Greatest ``order`` row per key."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_pos", F.row_number().over(w)).where("_pos = 1").drop("_pos")
 
 
-def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All finished deltas, one attempt per batch (finished attempts of a batch are identical)."""
-    full = T.StructType(
-        list(schema.fields)
-        + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-    )
-    rows = store.read_parquet_or_empty(spark, f"{root}/deltas", full)
-    finished = store.read_parquet_or_empty(spark, f"{root}/finished", _FINISHED)
-    chosen = finished.groupBy("batch_id").agg(
-        F.max("attempt").alias("attempt")
-    )
-    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+def _batch_of(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[-1].split("-")[0])
 
 
-def touched_days(rows: DataFrame) -> list:
-    """The distinct ``day`` values of a micro-batch.
+class BatchTable:
+    """Rows added by micro-batches; ``fold`` says which rows of several batches are equal to them all."""
 
-    A short list, bounded by the calendar span of one batch (days, or a few
-    thousand for a backfill), not by its size; used as a static partition
-    filter so lookups read only those day partitions.
-    """
-    return sorted(r["day"] for r in rows.select("day").distinct().collect())
+    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
+        self.table = store.VersionedTable(spark, path)
+        self.fold = fold
 
+    def add(self, rows: DataFrame, batch_id: int, fold_at: int = FOLD_AT) -> None:
+        """Write the rows of one batch, and list them unless the batch is listed already."""
+        path = self.table.new_version_path(str(batch_id))
+        rows.write.mode("errorifexists").parquet(path)
+        self.table.commit(lambda listed: None if any(_batch_of(f) >= batch_id for f in listed) else [*listed, path])
+        if len(self.table.folders()) >= fold_at:
+            self.table.rewrite(self.fold, label=str(batch_id))
 
-def earlier_rows(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, days: list) -> DataFrame:
-    """Rows stored by batches before ``batch_id`` in the given day partitions."""
-    rows = store.read_parquet_or_empty(spark, path, schema)
-    return rows.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id)))
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All batches folded together."""
+        return self.fold(self.table.read(schema))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Greatest ``order`` row per key."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_pos", F.row_number().over(w)).where("_pos = 1").drop("_pos")
+class KeyedResults(BatchTable):
+    """Rows of an update-mode aggregate: of each key, the row of the latest batch counts."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        super().__init__(spark, path, lambda rows: latest_per_key(rows, keys, ["batch_id"]))
+
+    def add(self, rows: DataFrame, batch_id: int, fold_at: int = FOLD_AT) -> None:
+        super().add(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, fold_at)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        return super().read(schema).drop("batch_id")

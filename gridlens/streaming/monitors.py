@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridlens.functions.calendar import hour_start, truncate_ms, utc_date
-from gridlens.operators.keyed import KEY
+from gridlens.functions.calendar import hour_start, truncate_ms
 from gridlens.operators.sequences import gap_sessions
 from gridlens.sources import messages, store
 from gridlens.streaming import deltas
@@ -17,15 +21,6 @@ from gridlens.streaming.runner import start_batches
 ORDER = list(messages.ORDER_COLUMNS)
 
 
-def _stamped(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-
-
-def _latest_batch(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of an update-mode aggregate: the latest emitted version of each key."""
-    return deltas.latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
-
-
 # --- payload replays ----------------------------------------------------------------
 
 _FIRST_DELIVERY = T.StructType(
@@ -53,7 +48,7 @@ def start_dedup_replays(stream: DataFrame, root: str, **trigger) -> StreamingQue
     A streaming aggregation keyed by the payload digest: its state holds one
     row per distinct payload - the size of the answer - with the first
     delivery (least broker time, partition, offset), the delivery count and
-    the latest broker time.  Updated rows are appended per micro-batch.
+    the latest broker time.  Updated rows are added per micro-batch.
     """
     per_payload = (
         stream.where(F.col("value").isNotNull())
@@ -66,14 +61,14 @@ def start_dedup_replays(stream: DataFrame, root: str, **trigger) -> StreamingQue
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(_stamped(batch, batch_id), f"{root}/payloads", partition_by="batch_id")
+        deltas.KeyedResults(batch.sparkSession, f"{root}/payloads", ["digest"]).add(batch, batch_id)
 
     return start_batches(per_payload, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def dedup_replays(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct payload, identified by its first delivery."""
-    rows = _latest_batch(store.read_parquet_or_empty(spark, f"{root}/payloads", _REPLAYS), ["digest"])
+    rows = deltas.KeyedResults(spark, f"{root}/payloads", ["digest"]).read(_REPLAYS)
     return rows.select(
         F.col("first.kafka_partition").alias("kafka_partition"),
         F.col("first.kafka_offset").alias("kafka_offset"),
@@ -112,14 +107,14 @@ def start_late_arrivals(stream: DataFrame, root: str, threshold_s: float = 3600.
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(_stamped(batch, batch_id), f"{root}/regions", partition_by="batch_id")
+        deltas.KeyedResults(batch.sparkSession, f"{root}/regions", ["region"]).add(batch, batch_id)
 
     return start_batches(per_region, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per region: deliveries, late deliveries, worst and mean delay in seconds."""
-    rows = _latest_batch(store.read_parquet_or_empty(spark, f"{root}/regions", _LATE), ["region"])
+    rows = deltas.KeyedResults(spark, f"{root}/regions", ["region"]).read(_LATE)
     return rows.select(
         "region",
         "n_messages",
@@ -153,15 +148,14 @@ def start_quarantine_counts(stream: DataFrame, root: str, **trigger) -> Streamin
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.append(_stamped(batch, batch_id), f"{root}/counts", partition_by="batch_id")
+        deltas.KeyedResults(batch.sparkSession, f"{root}/counts", ["reason", "hour"]).add(batch, batch_id)
 
     return start_batches(per_hour, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Refused messages per reason and broker hour."""
-    rows = store.read_parquet_or_empty(spark, f"{root}/counts", _QUARANTINE_COUNTS)
-    return _latest_batch(rows, ["reason", "hour"])
+    return deltas.KeyedResults(spark, f"{root}/counts", ["reason", "hour"]).read(_QUARANTINE_COUNTS)
 
 
 # --- outage sessions -------------------------------------------------------------------
@@ -211,21 +205,6 @@ def outage_sessions(spark: SparkSession, root: str, gap_seconds: float = 7200.0)
 
 # --- running KPIs --------------------------------------------------------------------
 
-_KEYED = T.StructType(
-    [
-        T.StructField("broker_ts", T.TimestampType()),
-        T.StructField("kafka_partition", T.IntegerType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("production", T.DoubleType()),
-        T.StructField("consumption", T.DoubleType()),
-        T.StructField("frequency", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
 _KPI_DELTA = T.StructType(
     [
         T.StructField("region", T.StringType()),
@@ -240,82 +219,78 @@ _KPI_DELTA = T.StructType(
 )
 
 
-def _change(measure: str) -> list:
-    """Change of one measure's sum and non-null count when ``old_`` values are replaced."""
-    new, old = F.col(measure), F.col(f"old_{measure}")
-    short = measure[0]
-    return [
-        (F.coalesce(new, F.lit(0.0)) - F.coalesce(old, F.lit(0.0))).alias(f"{short}_s"),
-        (new.isNotNull().cast("long") - old.isNotNull().cast("long")).alias(f"{short}_n"),
-    ]
+_SUMS = [f.name for f in _KPI_DELTA.fields[1:]]
+
+#: What the state keeps of each reading: its key time, its place in the topic and its measures.
+_READING = np.dtype([(c, "<i8") for c in ("time", *ORDER)] + [(c, "<f8") for c in ("production", "consumption", "frequency")])
+#: Readings of one region and minute share a state; keys are whole milliseconds, so it never exceeds 60,000 readings.
+_MINUTE_MICROS = 60_000_000
+
+
+def _totals(rows: np.ndarray) -> np.ndarray:
+    """Number of readings, then sum and number of known values of each measure."""
+    out = [len(rows)]
+    for measure in ("production", "consumption", "frequency"):
+        out += [np.nansum(rows[measure]), np.count_nonzero(~np.isnan(rows[measure]))]
+    return np.array(out, float)
+
+
+def _replace_readings(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge new readings of a region's minute into its state, and tell how its totals change."""
+    known = np.frombuffer(state.get[0], _READING) if state.exists else np.zeros(0, _READING)
+    parts = [known]
+    for frame in frames:
+        part = np.zeros(len(frame), _READING)
+        for column in _READING.names:
+            part[column] = frame[column].to_numpy(_READING[column])
+        parts.append(part)
+    rows = np.concatenate(parts)
+    rows = rows[np.lexsort([rows[c] for c in (*reversed(ORDER), "time")])]
+    current = rows[np.append(rows["time"][1:] != rows["time"][:-1], True)]
+    state.update((current.tobytes(),))
+    change = pd.DataFrame([_totals(current) - _totals(known)], columns=_SUMS)
+    change.insert(0, "region", key[0])
+    yield change.astype({c: "int64" for c in _SUMS if c.startswith("n")})
+
+
+def _kpi_table(spark: SparkSession, root: str) -> deltas.BatchTable:
+    return deltas.BatchTable(
+        spark, f"{root}/changes", lambda rows: rows.groupBy("region").agg(*[F.sum(c).alias(c) for c in _SUMS])
+    )
 
 
 def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start the live per-region overview over the keyed stream table.
 
-    Each micro-batch resolves its own keys, looks up the current row of those
-    keys among earlier batches (reading only the touched days), and writes
-    the change in per-region counts and sums: a key seen for the first time
-    adds a reading, a newer write of a known key swaps its old values for the
-    new ones, and an older (late) write changes nothing.  Work per batch is
-    proportional to the batch, not to the table.
+    The engine's state holds the current reading of every key, grouped by region
+    and minute.  A key seen for the first time adds a reading, a newer write of
+    a known key swaps its old values for the new ones, and an older (late) write
+    changes nothing.  Each micro-batch adds the change in per-region counts and
+    sums; nothing stored is read again.  For large topics use the RocksDB state
+    store provider.
     """
+    readings = messages.accepted(messages.decode(stream)).select(
+        "region",
+        F.unix_micros(truncate_ms("timestamp")).alias("time"),
+        *[F.coalesce(F.unix_micros(c) if c == "broker_ts" else F.col(c).cast("long"), F.lit(-1)).alias(c) for c in ORDER],
+        "production",
+        "consumption",
+        "frequency",
+    ).withColumn("minute", F.floor(F.col("time") / _MINUTE_MICROS))
+    changes = readings.groupBy("region", "minute").applyInPandasWithState(
+        _replace_readings, _KPI_DELTA, "readings binary", "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = messages.accepted(messages.decode(batch)).select(
-            *ORDER,
-            truncate_ms("timestamp").alias("timestamp"),
-            "region",
-            "production",
-            "consumption",
-            "frequency",
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            utc_date("timestamp").alias("day"),
-        ).persist()
-        try:
-            newest = deltas.latest_per_key(rows, list(KEY), ORDER)
-            days = deltas.touched_days(newest)
-            earlier = deltas.earlier_rows(spark, f"{root}/keyed", _KEYED, batch_id, days)
-            known = deltas.latest_per_key(
-                earlier.join(newest.select(*KEY, "day"), [*KEY, "day"], "left_semi"), list(KEY), ORDER
-            )
-            old = known.select(
-                *KEY, *[F.col(c).alias(f"old_{c}") for c in (*ORDER, "production", "consumption", "frequency")]
-            )
-            paired = newest.join(old, list(KEY), "left")
-            newer = F.col("old_broker_ts").isNull() | (
-                F.struct(*ORDER) > F.struct(*[F.col(f"old_{c}") for c in ORDER])
-            )
-            changes = paired.where(newer).select(
-                "region",
-                F.col("old_broker_ts").isNull().cast("long").alias("d_n"),
-                *_change("production"),
-                *_change("consumption"),
-                *_change("frequency"),
-            )
-            delta = changes.groupBy("region").agg(
-                F.sum("d_n").alias("n"),
-                F.sum("p_s").alias("sum_p"),
-                F.sum("p_n").alias("n_p"),
-                F.sum("c_s").alias("sum_c"),
-                F.sum("c_n").alias("n_c"),
-                F.sum("f_s").alias("sum_f"),
-                F.sum("f_n").alias("n_f"),
-            )
-            deltas.write_delta(delta, root, batch_id)
-            store.append(rows, f"{root}/keyed", partition_by="day", cluster=True)
-        finally:
-            rows.unpersist()
+        table = _kpi_table(batch.sparkSession, root)
+        table.add(table.fold(batch), batch_id)
 
-    return start_batches(stream, handle, f"{root}/_checkpoint", **trigger)
+    return start_batches(changes, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def running_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per region: keys seen and means of production, consumption and frequency."""
-    merged = deltas.read_deltas(spark, root, _KPI_DELTA).groupBy("region").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sum_p", "n_p", "sum_c", "n_c", "sum_f", "n_f")]
-    )
+    merged = _kpi_table(spark, root).read(_KPI_DELTA)
     return merged.select(
         "region",
         F.col("n").cast("long").alias("n_readings"),

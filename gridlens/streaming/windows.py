@@ -7,9 +7,9 @@ aggregation in update mode:
   ``dropDuplicates`` on the payload's SHA-256 digest;
 * there is no watermark, so a late message updates its window however late
   it arrives and no message is dropped;
-* each micro-batch appends the windows it changed, stamped with the batch
-  number; readers take each window's latest version.  A replayed batch
-  appends the same rows again, so results are exactly once.
+* each micro-batch adds the windows it changed, stamped with the batch
+  number; readers take each window's latest version, and old versions are
+  folded together now and then.
 
 The state holds one digest per distinct payload and one row per window.
 For large topics run the session with the RocksDB state store provider
@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions import rules
 from gridlens.functions.calendar import hour_start
-from gridlens.sources import messages, store
-from gridlens.streaming.deltas import digest, latest_per_key
+from gridlens.sources import messages
+from gridlens.streaming.deltas import KeyedResults, digest
 from gridlens.streaming.runner import start_batches
 
 _HOUR = 3_600_000_000
@@ -40,18 +40,20 @@ def unique_payloads(stream: DataFrame) -> DataFrame:
     return decoded.withColumn("digest", digest("value")).dropDuplicates(["digest"])
 
 
-def _start(aggregated: DataFrame, root: str, **trigger) -> StreamingQuery:
+def _start(aggregated: DataFrame, root: str, keys: list[str], **trigger) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.append(stamped, f"{root}/windows", partition_by="batch_id")
+        KeyedResults(batch.sparkSession, f"{root}/windows", keys).add(batch, batch_id)
 
     return start_batches(aggregated, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def _windows(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = store.read_parquet_or_empty(spark, f"{root}/windows", full)
-    return latest_per_key(rows, keys, ["batch_id"]).drop("batch_id")
+    return KeyedResults(spark, f"{root}/windows", keys).read(full)
+
+
+_WINDOW = ["region", "window_start"]
+_ALERT_WINDOW = [*_WINDOW, "anomaly_type"]
 
 
 # --- tumbling hourly load -----------------------------------------------------------
@@ -78,12 +80,12 @@ def start_hourly_region_load(stream: DataFrame, root: str, **trigger) -> Streami
             F.avg("consumption").alias("avg_consumption"),
         )
     )
-    return _start(aggregated, root, **trigger)
+    return _start(aggregated, root, _WINDOW, **trigger)
 
 
 def hourly_region_load(spark: SparkSession, root: str) -> DataFrame:
     """Current per-region hourly windows: messages, mean production and consumption."""
-    rows = _windows(spark, root, _LOAD, ["region", "window_start"])
+    rows = _windows(spark, root, _LOAD, _WINDOW)
     return rows.select(
         "region",
         "window_start",
@@ -132,12 +134,12 @@ def start_sliding_frequency(stream: DataFrame, root: str, **trigger) -> Streamin
             F.min("frequency").alias("min_frequency"),
         )
     )
-    return _start(aggregated, root, **trigger)
+    return _start(aggregated, root, _WINDOW, **trigger)
 
 
 def sliding_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Current sliding windows: message count, mean and minimum frequency."""
-    rows = _windows(spark, root, _FREQ, ["region", "window_start"])
+    rows = _windows(spark, root, _FREQ, _WINDOW)
     return rows.select(
         "region",
         "window_start",
@@ -172,9 +174,9 @@ def start_alert_counts(stream: DataFrame, root: str, **trigger) -> StreamingQuer
         )
         .agg(F.count(F.lit(1)).alias("n_alerts"))
     )
-    return _start(aggregated, root, **trigger)
+    return _start(aggregated, root, _ALERT_WINDOW, **trigger)
 
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current alert counts per region, hourly window and type."""
-    return _windows(spark, root, _ALERTS, ["region", "window_start", "anomaly_type"])
+    return _windows(spark, root, _ALERTS, _ALERT_WINDOW)

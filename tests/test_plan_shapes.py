@@ -66,27 +66,38 @@ def test_bucketed_snapshot_resolves_without_a_shuffle(spark):
     assert "Exchange hashpartitioning(region, timestamp" not in _plan(summaries.regional_summary(current))
 
 
-def test_live_kpi_lookup_reads_only_touched_days(spark, work_dir):
-    import datetime as dt
-    import os
-
-    from pyspark.sql import functions as F
-
-    from gridlens.streaming import deltas, monitors
-
-    path = os.path.join(work_dir, "keyed-days-check")
-    # made-up keyed rows for the test: one reading a day for sixty days
-    start = F.lit(dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
-    rows = spark.range(60).select(
-        start.alias("broker_ts"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
-        (start + F.make_interval(days=F.col("id").cast("int"))).alias("timestamp"), F.lit("R").alias("region"),
-        F.lit(1.0).alias("production"), F.lit(1.0).alias("consumption"), F.lit(50.0).alias("frequency"),
-        F.lit(0).cast("long").alias("batch_id"),
-    ).withColumn("day", F.to_date("timestamp"))
-    rows.write.partitionBy("day").parquet(path)
-    earlier = deltas.earlier_rows(spark, path, monitors._KEYED, 3, [dt.date(2025, 1, 5)])
-    assert "(day#" in _plan(earlier).split("PartitionFilters:")[1].split("]")[0]
-    assert earlier.count() == 1
+def _exchanges(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if " Exchange " in line]
+
+
+def test_outages_are_stitched_in_one_pass_over_the_readings(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        job = readings.plant_outage_episodes(spark, data_dir("sf0.01"))
+        job.collect()
+        plan = job._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert plan.count(" Exchange ") <= 7
+
+
+def test_day_ahead_forecast_reads_only_hourly_sums(spark):
+    from gridlens.plans import models
+
+    plan = _plan(models.day_ahead_forecast(spark, data_dir("sf0.01")))
+    assert "FileScan" not in plan  # the readings were reduced once, before
+
+
+def test_deviation_alerts_leave_readings_where_they_are(spark):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        exchanges = _exchanges(alerts.statistical_deviation_alerts(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert not [line for line in exchanges if "hashpartitioning(region" in line and "timestamp" not in line]
 
 
 def test_keyed_join_reuses_the_resolution_shuffle(spark):
