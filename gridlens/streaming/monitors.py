@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from gridlens.functions.calendar import hour_start, truncate_ms
 from gridlens.operators.sequences import gap_sessions
 from gridlens.sources import messages, store
 from gridlens.streaming import deltas
-from gridlens.streaming.runner import start_batches
+from gridlens.streaming.runner import disk_state, start_batches
 
 ORDER = list(messages.ORDER_COLUMNS)
 
@@ -221,36 +220,43 @@ _KPI_DELTA = T.StructType(
 
 _SUMS = [f.name for f in _KPI_DELTA.fields[1:]]
 
-#: What the state keeps of each reading: its key time, its place in the topic and its measures.
-_READING = np.dtype([(c, "<i8") for c in ("time", *ORDER)] + [(c, "<f8") for c in ("production", "consumption", "frequency")])
-#: Readings of one region and minute share a state; keys are whole milliseconds, so it never exceeds 60,000 readings.
-_MINUTE_MICROS = 60_000_000
-
-
-def _totals(rows: np.ndarray) -> np.ndarray:
-    """Number of readings, then sum and number of known values of each measure."""
-    out = [len(rows)]
-    for measure in ("production", "consumption", "frequency"):
-        out += [np.nansum(rows[measure]), np.count_nonzero(~np.isnan(rows[measure]))]
-    return np.array(out, float)
-
-
-def _replace_readings(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new readings of a region's minute into its state, and tell how its totals change."""
-    known = np.frombuffer(state.get[0], _READING) if state.exists else np.zeros(0, _READING)
-    parts = [known]
-    for frame in frames:
-        part = np.zeros(len(frame), _READING)
-        for column in _READING.names:
-            part[column] = frame[column].to_numpy(_READING[column])
-        parts.append(part)
-    rows = np.concatenate(parts)
-    rows = rows[np.lexsort([rows[c] for c in (*reversed(ORDER), "time")])]
-    current = rows[np.append(rows["time"][1:] != rows["time"][:-1], True)]
-    state.update((current.tobytes(),))
-    change = pd.DataFrame([_totals(current) - _totals(known)], columns=_SUMS)
-    change.insert(0, "region", key[0])
-    yield change.astype({c: "int64" for c in _SUMS if c.startswith("n")})
+_MEASURES = ["production", "consumption", "frequency"]
+#: Keys are spread over so many groups by their hash, so a busy region is no hotter than others.
+KEY_GROUPS = 512
+
+
+class CurrentReadings(StatefulProcessor):
+    """Keeps the current reading of every key, and tells how new readings change each region's totals."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        places = [f"{c} long" for c in ORDER] + [f"{c} double" for c in _MEASURES]
+        self.current = handle.getMapState("current", "region string, time long", ", ".join(places))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        newest: dict[tuple, tuple] = {}
+        for frame in rows:
+            values = [frame[c].tolist() for c in ("region", "time", *ORDER, *_MEASURES)]
+            for region, time, *reading in zip(*values, strict=True):
+                if (region, time) not in newest or newest[region, time][: len(ORDER)] < tuple(reading[: len(ORDER)]):
+                    newest[region, time] = tuple(reading)
+        totals: dict[str, list] = {}
+        for place, reading in newest.items():
+            known = self.current.getValue(place)
+            if known is not None and tuple(known[: len(ORDER)]) >= reading[: len(ORDER)]:
+                continue
+            self.current.updateValue(place, reading)
+            total = totals.setdefault(place[0], [0] * len(_SUMS))
+            total[0] += known is None
+            for sign, values in ((1, reading), (-1, known or ())):
+                for i, value in enumerate(values[len(ORDER) :]):
+                    if value is not None and value == value:
+                        total[1 + 2 * i] += sign * value
+                        total[2 + 2 * i] += sign
+        if totals:
+            yield pd.DataFrame([[region, *total] for region, total in totals.items()], columns=["region", *_SUMS])
+
+    def close(self) -> None:
+        pass
 
 
 def _kpi_table(spark: SparkSession, root: str) -> deltas.BatchTable:
@@ -262,12 +268,11 @@ def _kpi_table(spark: SparkSession, root: str) -> deltas.BatchTable:
 def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start the live per-region overview over the keyed stream table.
 
-    The engine's state holds the current reading of every key, grouped by region
-    and minute.  A key seen for the first time adds a reading, a newer write of
+    The engine's state holds the current reading of every key, on local disk with
+    a copy in the checkpoint.  A key seen for the first time adds a reading, a newer write of
     a known key swaps its old values for the new ones, and an older (late) write
     changes nothing.  Each micro-batch adds the change in per-region counts and
-    sums; nothing stored is read again.  For large topics use the RocksDB state
-    store provider.
+    sums; only the state of keys in the batch is looked up.
     """
     readings = messages.accepted(messages.decode(stream)).select(
         "region",
@@ -276,16 +281,15 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
         "production",
         "consumption",
         "frequency",
-    ).withColumn("minute", F.floor(F.col("time") / _MINUTE_MICROS))
-    changes = readings.groupBy("region", "minute").applyInPandasWithState(
-        _replace_readings, _KPI_DELTA, "readings binary", "update", GroupStateTimeout.NoTimeout
-    )
+    ).withColumn("part", F.pmod(F.xxhash64("region", "time"), F.lit(KEY_GROUPS)))
+    changes = readings.groupBy("part").transformWithStateInPandas(CurrentReadings(), _KPI_DELTA, "Update", "None")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = _kpi_table(batch.sparkSession, root)
         table.add(table.fold(batch), batch_id)
 
-    return start_batches(changes, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
+    with disk_state(stream.sparkSession):
+        return start_batches(changes, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def running_kpis(spark: SparkSession, root: str) -> DataFrame:
