@@ -8,10 +8,13 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from gridlens.models import linear
+from gridlens.models import day_ahead, linear
+from gridlens.operators import keyed
 from gridlens.plans import models
 from gridlens.plans.sql import CURRENT_READINGS
+from gridlens.sources.tables import stored_readings
 from tests.conftest import data_dir
 from tests.frames import duck
 
@@ -101,8 +104,9 @@ def test_per_region_models_match_least_squares(spark, folder):
             assert r.intercept is None
             continue
         beta, r2, rmse, _ = _lstsq(rows)
-        if r.intercept is None:
-            continue  # numerically collinear in this region
+        if r.intercept is None:  # only where the features are collinear
+            assert np.linalg.matrix_rank(np.corrcoef(rows[FEATURES].to_numpy(float).T), tol=1e-9) < 3, region
+            continue
         x = rows[FEATURES].to_numpy(float)
         pred_expected = x @ beta[:3] + beta[3]
         pred_got = x @ np.array([r.coef_production, r.coef_voltage, r.coef_frequency]) + r.intercept
@@ -125,7 +129,7 @@ def test_holdout_evaluation_matches_numpy(spark):
     assert row.test_mae == pytest.approx(np.abs(err).mean(), rel=1e-5)
 
 
-def test_day_ahead_forecast_shape_and_holdout_accuracy(spark):
+def test_day_ahead_forecast_covers_the_next_24_hours(spark):
     folder = "sf0.01"
     out = models.day_ahead_forecast(spark, data_dir(folder)).toPandas()
     current = _current(folder)
@@ -140,6 +144,20 @@ def test_day_ahead_forecast_shape_and_holdout_accuracy(spark):
         assert (hours == expected).all()
 
 
+def test_day_ahead_forecast_beats_the_mean_on_held_out_hours(spark):
+    current = keyed.current_readings(stored_readings(spark, data_dir("sf0.01"))).select("region", "timestamp", "consumption")
+    last = current.agg(F.max("timestamp")).first()[0]
+    errors = np.zeros(2)
+    for days in (8, 15):
+        cut = F.lit(last) - F.make_dt_interval(F.lit(days))
+        past = current.where(F.col("timestamp") < cut)
+        actual = current.where(F.col("timestamp") >= cut).groupBy("region", F.date_trunc("hour", "timestamp").alias("hour")).agg(F.avg("consumption").alias("actual"))
+        mean = past.groupBy("region").agg(F.avg("consumption").alias("mean"))
+        judged = day_ahead.day_ahead_forecast(past).join(actual, ["region", "hour"]).join(mean, "region")
+        errors += judged.agg(*[F.sum(F.abs(F.col("actual") - F.col(c))) for c in ("forecasted_consumption", "mean")]).first()
+    assert 0 < errors[0] < 0.9 * errors[1]
+
+
 def test_cluster_assignment_covers_every_region(spark):
     folder = "sf0.001"
     out = models.load_profile_clusters(spark, data_dir(folder), k=3).toPandas()
@@ -155,10 +173,10 @@ def test_isolation_scores_rank_outliers_high(spark):
     assert len(out) == len(_current(folder))
     scored = out.dropna(subset=["anomaly_score"])
     assert scored["anomaly_score"].between(0, 1).all()
-    # readings far outside the usual voltage band or with extreme imbalance should score above the median
-    odd = scored[(scored["voltage"] < 215) | (scored["voltage"] > 245)]
-    if len(odd):
-        assert odd["anomaly_score"].median() > scored["anomaly_score"].median()
+    # the hundredth of readings farthest from the usual voltage should score above the median
+    distance = (scored["voltage"] - scored["voltage"].median()).abs()
+    odd = scored[distance > distance.quantile(0.99)]
+    assert len(odd) and odd["anomaly_score"].median() > scored["anomaly_score"].median()
 
 
 def test_linear_fit_recovers_exact_coefficients(spark):
