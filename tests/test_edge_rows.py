@@ -138,6 +138,20 @@ def test_catalog_tables_keep_every_write_and_resolve_the_latest(spark, work_dir)
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
 
 
+def test_catalog_tables_store_alerts_and_forecasts(spark, work_dir):
+    catalog.create_tables(spark, "grid_results", os.path.join(work_dir, "catalog-results"))
+    readings = keyed.current_readings(_stored(spark, EDGE_ROWS))
+    found = alerts.detect_anomalies(readings)
+    scores = readings.select("timestamp", "region", F.lit(1.0).alias("forecasted_production"), F.lit(2.0).alias("forecasted_consumption"))
+    for run in (1, 2):
+        catalog.write_alerts(found, "grid_results.anomalies", write_seq=run)
+        catalog.write_forecasts(scores, "grid_results.forecasts", run_id=run, write_seq=run)
+    for table, rows in (("anomalies", found), ("forecasts", scores)):
+        latest = keyed.latest_by_unique_order(spark.table(f"grid_results.{table}"), keyed.KEY)
+        assert {r.write_seq for r in latest.collect()} == {2}
+        assert sorted(map(str, latest.select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     from tests.conftest import data_dir
     from gridlens.sources.tables import stored_readings
