@@ -42,8 +42,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
     A passage is ``window`` consecutive words of an item, or all words of a
     shorter one.  Words of all documents are counted; each passage is looked up
-    by its rarest word, candidates that would not fit into the document are
-    dropped, and the rest are compared word for word.
+    by its rarest word, windows that would begin before the document are left
+    out, and the rest are compared word for word.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence) and
     ``items`` (sorted distinct ids, as text, of items with occurrences), one row
@@ -61,8 +61,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     prefixes = broadcast_if_small(stored(_prefixes(items, counts, window), "prefixes"))
     met = (
         texts.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "word")).join(prefixes, "word")
-        .select("doc_id", F.struct("item", (F.col("position") - F.col("anchor")).alias("shift"), "first", "last").alias("candidate"))
-        .where("candidate.shift + candidate.first >= 0")
+        .withColumn("shift", F.col("position") - F.col("anchor")).where("shift + last >= 0")
+        .select("doc_id", F.struct("item", "shift", F.greatest("first", -F.col("shift")).alias("first"), "last").alias("candidate"))
         .groupBy("doc_id").agg(F.collect_set("candidate").alias("candidates")).withColumnRenamed("doc_id", "held_by")
     )
     # One row per input row: its words, then only the stretches of words that candidates point at.
