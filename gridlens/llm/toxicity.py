@@ -163,8 +163,7 @@ def _toxic_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("word", pa.string()), ("near", pa.int64())])
     for batch in batches:
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            if toxic:
-                words = WORD.findall((text or "").lower())
+            if toxic and (words := WORD.findall((text or "").lower())):
                 near = [zlib.crc32(f"{a} {b}".encode()) for a, b in zip(["", *words[:-1]], [*words[1:], ""][: len(words)], strict=True)]
                 yield batch_of(schema, [words, near])
 
