@@ -5,7 +5,8 @@ bytes is assigned to the place in it whose 64-byte gram has the smallest hash;
 equal windows choose the same place.  Windows in a row that share a place form a
 segment, and only segments whose gram occurs again are compared.  Equal segments
 are counted, not compared; of each different one, a single copy is gathered with
-those of its gram, and their transforms are merged.
+those of its gram, and their transforms are merged.  Where a gram has too many
+different segments for one task, the hashes of their windows are counted instead.
 """
 
 from __future__ import annotations
@@ -188,6 +189,42 @@ def _merge(length: int, bytes_at_once: int) -> Mapper:
     return run
 
 
+WINDOWS = pa.schema([("gram", pa.int64()), ("content", pa.int64()), ("at", pa.int32()), ("window", pa.int64())])
+
+
+def _hash_windows(length: int) -> Mapper:
+    """Hash of every window of the wanted segments."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _cut_out(length)(batches):
+            values, bounds = np.frombuffer(b"".join(part.column("bytes").to_pylist()), np.uint8), np.cumsum([0, *map(len, part.column("bytes").to_pylist())])
+            for start, end in runs(bounds):
+                own = bounds[start : end + 1] - bounds[start]
+                sums, down = _running_sums(values[bounds[start] : bounds[end]])
+                counts = np.diff(own) - length + 1
+                row = np.repeat(np.arange(len(counts)), counts)
+                at = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+                first = own[row] + at
+                yield batch_of(WINDOWS, [
+                    part.column("gram").take(pa.array(row + start)), part.column("content").take(pa.array(row + start)),
+                    at.astype(np.int32), _gram_hashes(sums, down, first, first + length).view(np.int64),
+                ])
+
+    return run
+
+
+def _count_windows(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Repeated spans of segments, from the windows that several of them hold; no task needs all segments of a gram."""
+    windows = stored(
+        texts.join(wanted, "row").select("text", "wanted").mapInArrow(_hash_windows(length), "gram long, content long, at int, window long"), "windows"
+    )
+    repeated = stored(windows.groupBy("window").agg(F.count("*").alias("uses")).where("uses > 1").select("window"), "repeated")
+    starts = windows.join(repeated, "window").groupBy("gram", "content").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    begins = F.filter("at", lambda x, i: F.coalesce(F.get("at", i - 1) < x - 1, F.lit(True)))
+    ends = F.filter("at", lambda x, i: F.coalesce(F.get("at", i + 1) > x + 1, F.lit(True)))
+    return starts.select("gram", "content", F.inline(F.arrays_zip(begins.alias("start"), ends.alias("end"))).alias("start", "end"))
+
+
 KEPT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
 
 
@@ -220,7 +257,8 @@ def remove_repeats(documents: DataFrame, length: int = 400, bytes_at_once: int =
     elsewhere.  All occurrences are removed.  Returns ``doc_id``, ``n_bytes``,
     ``spans`` (removed runs, end exclusive) and ``kept`` (remaining bytes), one
     row per input row.  ``length`` must be a multiple of ``STEP``, doubled some
-    times, and at least two grams long.
+    times, and at least two grams long.  At most about twice ``bytes_at_once`` are
+    merged at once.
     """
     if length % STEP or length < 2 * GRAM or (length // STEP) & (length // STEP - 1):
         raise ValueError(f"length must be {STEP} times a power of two, and at least {2 * GRAM}")
@@ -233,12 +271,23 @@ def remove_repeats(documents: DataFrame, length: int = 400, bytes_at_once: int =
     contents = stored(
         found.join(repeated, "gram").groupBy("gram", "content").agg(F.count("*").alias("copies"), F.first(F.struct("row", "first", "last")).alias("copy")), "contents"
     )
-    mixed = contents.groupBy("gram").agg(F.count("*").alias("contents"), F.min("copies").alias("fewest")).where("contents > 1 and fewest = 1").select("gram")
-    wanted = contents.join(mixed, "gram").select("copy.row", F.struct("gram", "content", "copy.first", "copy.last").alias("part")).groupBy("row").agg(F.collect_list("part").alias("wanted"))
+    mixed = stored(
+        contents.groupBy("gram").agg(F.count("*").alias("contents"), F.min("copies").alias("fewest"), F.sum(F.col("copy.last") - F.col("copy.first") + length).alias("bytes"))
+        .where("contents > 1 and fewest = 1").select("gram", "bytes"),
+        "mixed",
+    )
+
+    def wanted(grams: DataFrame) -> DataFrame:
+        parts = contents.join(grams.select("gram"), "gram").select("copy.row", F.struct("gram", "content", "copy.first", "copy.last").alias("part"))
+        return parts.groupBy("row").agg(F.collect_list("part").alias("wanted"))
+
     compared = (
-        long_texts.select("row", "text").join(wanted, "row").select("text", "wanted").mapInArrow(_cut_out(length), "gram long, content long, bytes binary")
+        long_texts.select("row", "text").join(wanted(mixed.where(F.col("bytes") <= bytes_at_once)), "row").select("text", "wanted").mapInArrow(_cut_out(length), "gram long, content long, bytes binary")
         .repartition("gram").sortWithinPartitions("gram").mapInArrow(_merge(length, bytes_at_once), "gram long, content long, start int, end int")
     )
+    crowded = mixed.where(F.col("bytes") > bytes_at_once)
+    if not crowded.isEmpty():
+        compared = compared.unionByName(_count_windows(long_texts.select("row", "text"), wanted(crowded), length))
     whole = contents.where("copies > 1").select("gram", "content", F.lit(0).alias("start"), (F.col("copy.last") - F.col("copy.first")).alias("end"))
     verdicts = stored(whole.unionByName(compared), "verdicts")
     removed = found.join(verdicts, ["gram", "content"]).select("row", F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end")).alias("span"))
