@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontamination, language_model, near_duplicates as similar, neighbours, packing, repeats, secrets, token_files as tokens_on_disk, toxicity, warc
+from gridlens.llm import decontamination, language_model, manifest, near_duplicates as similar, neighbours, packing, repeats, secrets, token_files as tokens_on_disk, toxicity, warc
 from gridlens.llm.tokens import tokenizer_path
 from gridlens.session import fresh_folder
 
@@ -100,3 +100,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates and number of links of each document: five-word shingles, similarity 0.8."""
     return similar.near_duplicate_classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "links")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of each document, and whether the proof notices that half of them lost their line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.when(_remainder(F.col("doc_id"), 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = read(spark, data_dir, "documents").select(
+        "doc_id", "source", manifest.digest(*fields, "text").alias("leaf"), manifest.digest(*fields, changed).alias("changed_leaf")
+    )
+    proof = F.array_join(F.transform("siblings", lambda s: F.concat(s["left"], s["right"])), "")
+    return manifest.manifest(leaves, "source", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), manifest.folded("changed_leaf").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
