@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import decontamination, language_model, manifest, near_duplicates as similar, neighbours, packing, repeats, secrets, token_files as tokens_on_disk, toxicity, warc
+from gridlens.llm import decontamination, language_model, manifest, near_duplicates as similar, neighbours, packing, repeats, secrets, shared_windows, token_files as tokens_on_disk, toxicity, warc, whitening
+from gridlens.llm.storage import stored
 from gridlens.llm.tokens import tokenizer_path
 from gridlens.session import fresh_folder
 
@@ -113,3 +114,30 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.manifest(leaves, "source", ["doc_id"]).select(
         "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), manifest.folded("changed_leaf").alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, most_components: int = 32) -> DataFrame:
+    """The main components of each embedding, uncorrelated and with variance 1, one row per vector and component.
+
+    Entries are taken in steps of 1/64, as whole numbers, so ``deviation`` (the squared distance from the mean, times n squared) is exact.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = whitening.usable(read(spark, data_dir, "embeddings"), "embedding").select("vec_id", steps.alias("steps"))
+    vectors = stored(vectors.withColumn("vector", F.col("steps").cast("array<double>")), "vectors")
+    model = whitening.fit_whitening(vectors, most_components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums])
+    apart = F.zip_with("steps", sums, lambda x, s: (x * model.n - s) * (x * model.n - s))
+    return whitening.whiten(vectors.select("vec_id", "vector", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation")), model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*[F.lit(e) for e in model.explained]), "at").alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def unshared_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without passages of 13 or more words that an earlier document holds, too."""
+    cleaned = shared_windows.remove_shared_windows(read(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
