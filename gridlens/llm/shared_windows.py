@@ -203,7 +203,7 @@ def _remove(length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
-def remove_shared_windows(documents: DataFrame, length: int = 13, piece_bytes: int = 8 << 20, bucket_bytes: int = 64 << 20) -> DataFrame:
+def remove_shared_windows(documents: DataFrame, length: int = 13, piece_bytes: int = 8 << 20, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Documents without the words that lie in a window of ``length`` words which a document of smaller ``doc_id`` holds, too.
 
     Words lie between white space and keep their case and marks.  Windows are judged on the
