@@ -21,10 +21,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import hour_of_day, hour_start, is_weekend
+from gridlens.functions.calendar import hour_of_day, hour_start, is_weekend, utc_date
 from gridlens.session import materialize
 
 HORIZON_HOURS = 24
@@ -70,3 +70,31 @@ def day_ahead_forecast(current: DataFrame, half_life_days: float = 14.0) -> Data
     forecast = F.coalesce(F.col("cell_mean"), F.col("hod_mean"), F.col("region_mean"))
     finite = F.when(~F.isnan(forecast) & (F.abs(forecast) < F.lit(float("inf"))), forecast)
     return joined.select("region", "hour", F.coalesce(finite, F.col("region_mean")).alias("forecasted_consumption"))
+
+
+def day_ahead_backtest(current: DataFrame, half_life_days: float = 14.0) -> DataFrame:
+    """What the day-ahead profile would have forecast for every past hour, beside what was consumed.
+
+    Each day is forecast from readings before it began only.  Weights decay by age, and all
+    of a day's ages grow alike from one day to the next, so running sums with growing weights
+    give every day's profile in one pass over the hourly sums.  ``baseline_consumption`` is the
+    plain mean of all earlier readings.  Hours of a region's first day have no row.  Histories of
+    over a thousand half-lives (38 years) per region would overflow the weights.
+    """
+    value = F.col("consumption")
+    hourly = current.where(value.isNotNull()).groupBy("region", hour_start("timestamp").alias("hour")).agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+    region = Window.partitionBy("region")
+    age = (F.unix_micros("hour") - F.unix_micros(F.min("hour").over(region))) / F.lit(_HOUR_MICROS * 24 * half_life_days)
+    rows = hourly.withColumn("weight", F.pow(F.lit(2.0), age)).select(
+        "region", "hour", "total", "n", (F.col("weight") * F.col("n")).alias("sw"), (F.col("weight") * F.col("total")).alias("swy"),
+        F.unix_date(utc_date("hour")).alias("day"), hour_of_day("hour").alias("hod"), is_weekend("hour").alias("weekend"),
+    )
+
+    def mean_before(keys: list[str], total: str = "swy", weight: str = "sw"):
+        earlier = Window.partitionBy("region", *keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+        return F.sum(total).over(earlier) / F.sum(weight).over(earlier)
+
+    return rows.select(
+        "region", "hour", (F.col("total") / F.col("n")).alias("actual_consumption"), mean_before([], "total", "n").alias("baseline_consumption"),
+        F.coalesce(mean_before(["hod", "weekend"]), mean_before(["hod"]), mean_before([])).alias("forecasted_consumption"),
+    ).where("baseline_consumption IS NOT NULL")

@@ -124,9 +124,9 @@ def fit_or_load(rows: DataFrame, path: str, refit: bool = False) -> tuple[Pipeli
     model = None if refit else load_model(spark, path)
     if model is not None:
         return model, False
-    model = fit_model(rows)
-    if model.stages[-1].summary.numInstances < MIN_ROWS:
+    if rows.limit(MIN_ROWS).count() < MIN_ROWS:
         raise ValueError(f"fewer than {MIN_ROWS} complete readings to fit on")
+    model = fit_model(rows)
     save_model(spark, model, path)
     return model, True
 

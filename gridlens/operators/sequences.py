@@ -22,7 +22,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.calendar import month_start
+from gridlens.functions.calendar import hour_start, month_start
+from gridlens.session import materialize
 
 _BUCKET = "_bucket"
 BUCKET_SECONDS = 3600
@@ -76,14 +77,14 @@ def numbered_runs(
     )
 
 
-def outage_episodes(current: DataFrame, outage: str = "outage") -> DataFrame:
-    """Per region and plant: maximal runs of consecutive readings with status ``outage``.
+def outage_episodes(current: DataFrame, outage: str = "outage", keys: Sequence[str] = ("region", "power_plant")) -> DataFrame:
+    """Per region and plant, or other ``keys``: maximal runs of consecutive readings with status ``outage``.
 
     Any other status, null included, ends a run.  ``recovered_at`` is the time
     of the reading after the run, null when the run reaches the end of the
     history.
     """
-    keys = ["region", "power_plant"]
+    keys = list(keys)
     rows = current.select(
         *keys,
         "timestamp",
@@ -152,3 +153,54 @@ def outage_hours(episodes: DataFrame) -> DataFrame:
             F.count(F.when(F.col("_open"), F.lit(1))).alias("n_unrecovered"),
         )
     )
+
+
+def running_total(changes: DataFrame, time_col: str, change: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Total of all changes up to each time at which it changes, and until when it holds.
+
+    Returns ``valid_from``, ``valid_to`` (null for the last) and ``total``.  Totals run over the
+    whole history without a key, so each bucket of time is summed on its own; only one
+    row per bucket passes through a single task, which gives every bucket its offset.
+    """
+    bucket = F.floor(F.unix_micros(time_col) / F.lit(bucket_seconds * 1_000_000))
+    steps = changes.groupBy(F.col(time_col).alias("valid_from"), bucket.alias(_BUCKET)).agg(F.sum(change).alias("_step")).where("_step <> 0")
+    inside, across = Window.partitionBy(_BUCKET).orderBy("valid_from"), Window.orderBy(_BUCKET)
+    buckets = steps.groupBy(_BUCKET).agg(F.sum("_step").alias("_sum"), F.min("valid_from").alias("_first")).select(
+        _BUCKET, (F.sum("_sum").over(across) - F.col("_sum")).alias("_offset"), F.lead("_first").over(across).alias("_next_bucket")
+    )
+    return (
+        steps.withColumn("_so_far", F.sum("_step").over(inside)).withColumn("_next", F.lead("valid_from").over(inside))
+        .join(buckets, _BUCKET)
+        .select("valid_from", F.coalesce("_next", "_next_bucket").alias("valid_to"), (F.col("_offset") + F.col("_so_far")).alias("total"))
+    )
+
+
+def plants_out(current: DataFrame, outage: str = "outage") -> DataFrame:
+    """Spans of time with the number of plants that were out, where that is at least one.
+
+    A plant is out from a reading time at which any of its readings reports an outage to its next
+    reading time at which none does; without such a time it stays out.  Readings without a plant
+    do not count.
+    """
+    reported = F.max(F.coalesce(F.col("equipment_status") == outage, F.lit(False)))
+    per_plant = current.where("power_plant IS NOT NULL").groupBy("power_plant", "timestamp").agg(F.when(reported, F.lit(outage)).alias("equipment_status"))
+    episodes = outage_episodes(per_plant, outage, ["power_plant"])
+    ends = F.array(F.struct(F.col("first_outage_at").alias("at"), F.lit(1).alias("change")), F.struct(F.col("recovered_at").alias("at"), F.lit(-1).alias("change")))
+    changes = episodes.select(F.inline(ends)).where("at IS NOT NULL")
+    return running_total(changes, "at", "change").where("total > 0").select("valid_from", "valid_to", F.col("total").alias("n_plants_out"))
+
+
+def silent_hours(readings: DataFrame, keys: Sequence[str] = ("region",)) -> DataFrame:
+    """Runs of clock hours without a reading, from each region's first reading to the latest of any region.
+
+    ``resumed_at`` is the hour in which the region reports again, null while it is silent.  Only hours
+    with readings are listed and compared with the next one, so no calendar of all hours is needed.
+    """
+    hour = 3_600_000_000
+    hours = materialize(readings.groupBy(*keys, hour_start("timestamp").alias("_hour")).agg(F.lit(1).alias("_one")).drop("_one"))
+    latest = hours.agg(F.max(F.unix_micros("_hour"))).first()[0]
+    resumed = F.lead("_hour").over(Window.partitionBy(*keys).orderBy("_hour"))
+    missing = F.when(F.col("resumed_at").isNull(), F.lit(latest).cast("long") + hour).otherwise(F.unix_micros("resumed_at")) - F.unix_micros("_hour")
+    return hours.withColumn("resumed_at", resumed).withColumn("n_hours", (missing / hour).cast("long") - 1).where("n_hours > 0").select(
+        *keys, F.timestamp_micros(F.unix_micros("_hour") + hour).alias("gap_start"), "n_hours", "resumed_at"
+    )

@@ -237,6 +237,45 @@ FROM r WHERE o GROUP BY region, power_plant, grp"""
 )
 
 
+def outage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many plants were out at the same time, as spans of constant number."""
+    return sequences.plants_out(_current(spark, data_dir))
+
+
+OUTAGE_TIMELINE_SQL = with_current(
+    """, p AS (
+  SELECT power_plant, "timestamp", bool_or(coalesce(equipment_status = 'outage', false)) AS o
+  FROM cur WHERE power_plant IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT "timestamp", o::INT - coalesce(lag(o) OVER (PARTITION BY power_plant ORDER BY "timestamp"), false)::INT AS change FROM p),
+s AS (SELECT "timestamp", sum(change) AS change FROM c GROUP BY "timestamp" HAVING sum(change) <> 0)
+SELECT "timestamp" AS valid_from, lead("timestamp") OVER w AS valid_to, CAST(sum(change) OVER w AS BIGINT) AS n_plants_out
+FROM s WINDOW w AS (ORDER BY "timestamp") QUALIFY n_plants_out > 0"""
+)
+
+
+def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of clock hours in which a region sent nothing, those still silent included.
+
+    A rewrite keeps the hour of its key, so all stored writes serve and none needs to be resolved.
+    """
+    return sequences.silent_hours(stored_readings(spark, data_dir))
+
+
+TELEMETRY_GAPS_SQL = with_current(
+    f""", h AS (SELECT DISTINCT region, {as_instant(f"date_trunc('hour', {utc('\"timestamp\"')})")} AS hour FROM cur),
+expected AS (
+  SELECT region, unnest(generate_series(min(hour), (SELECT max(hour) FROM h), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY region),
+missing AS (
+  SELECT region, hour, hour - row_number() OVER (PARTITION BY region ORDER BY hour) * INTERVAL 1 HOUR AS run
+  FROM expected ANTI JOIN h USING (region, hour)),
+gaps AS (SELECT region, min(hour) AS gap_start, count(*) AS n_hours FROM missing GROUP BY region, run)
+SELECT region, gap_start, n_hours,
+       CASE WHEN gap_start + n_hours * INTERVAL 1 HOUR <= (SELECT max(hour) FROM h) THEN gap_start + n_hours * INTERVAL 1 HOUR END AS resumed_at
+FROM gaps"""
+)
+
+
 # --- distributions -----------------------------------------------------------
 
 

@@ -1,15 +1,17 @@
 """Catalog tables for the stored relations, and typed writers into them.
 
-``create_tables`` registers the three keyed relations (readings, alerts,
-forecasts) as Parquet tables in a database of the session catalog.  Each
-stored table keeps every write with its ``write_seq`` and a ``date``
-partition (the UTC date of the reading), so date filters prune partitions
-and readers resolve current rows with ``gridlens.operators.keyed``.
+``create_tables`` registers the keyed relations (readings, alerts, forecasts)
+and the refused lines as Parquet tables in a database of the session catalog.
+A stored table keeps every write with its ``write_seq``; readers resolve current
+rows with ``gridlens.operators.keyed``.  Rows lie in partitions by ``load`` and
+by ``month`` (the first day of the reading's UTC month), sorted by time, so filters on
+both prune the scan, and a load repeated under its number replaces what it wrote before.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +22,32 @@ from gridlens.schemas import READING_FIELDS
 _READINGS_DDL = """
 write_seq BIGINT, timestamp TIMESTAMP, region STRING, power_plant STRING, consumer_type STRING,
 production DOUBLE, consumption DOUBLE, voltage DOUBLE, frequency DOUBLE, equipment_status STRING,
-source STRING, ingested_at TIMESTAMP, date DATE"""
+source STRING, ingested_at TIMESTAMP"""
 
 _ALERTS_DDL = """
 write_seq BIGINT, timestamp TIMESTAMP, region STRING, anomaly_type STRING, description STRING,
-detected_at TIMESTAMP, date DATE"""
+detected_at TIMESTAMP"""
 
 _FORECASTS_DDL = """
 write_seq BIGINT, run_id INT, scored_at TIMESTAMP, timestamp TIMESTAMP, region STRING,
-forecasted_production DOUBLE, forecasted_consumption DOUBLE, date DATE"""
+forecasted_production DOUBLE, forecasted_consumption DOUBLE"""
 
-TABLES = {"readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL}
+_REFUSED_DDL = "source_file STRING, line_no BIGINT, reason STRING, raw_region STRING, raw_timestamp STRING"
 
+TABLES = {"readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL, "refused_lines": _REFUSED_DDL}
+KEYED = ("readings", "anomalies", "forecasts")
 
-def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the database and its three stored tables if absent; returns their names."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for name, ddl in TABLES.items():
+
+def create_tables(spark: SparkSession, database: str, location: str, names: Sequence[str] = KEYED) -> list[str]:
+    """Create the database and its stored tables if absent; returns their full names."""
+    location = location.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    for name in names:
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
-            f"PARTITIONED BY (date) LOCATION '{location.rstrip('/')}/{name}'"
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({TABLES[name]}, load BIGINT, month DATE) USING parquet "
+            f"PARTITIONED BY (load, month) LOCATION '{location}/{name}'"
         )
-        names.append(f"{database}.{name}")
-    return names
+    return [f"{database}.{name}" for name in names]
 
 
 def next_write_seq() -> int:
@@ -51,13 +55,23 @@ def next_write_seq() -> int:
     return time.time_ns() // 1_000
 
 
-def _insert(df: DataFrame, table: str) -> None:
-    columns = df.sparkSession.table(table).columns
-    df.select(*columns).write.insertInto(table)
+def put_load(rows: DataFrame, table: str, load: int) -> None:
+    """Store ``rows`` as one load; what an earlier attempt under the same number wrote is replaced.
+
+    Rows without a time get no month.  Large months are written by several tasks, small ones are not split.
+    """
+    columns = [c for c in rows.sparkSession.table(table).columns if c not in ("load", "month")]
+    timed = "timestamp" in columns
+    month = F.trunc(utc_date("timestamp"), "month") if timed else F.lit(None).cast("date")
+    rows.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (load = {int(load)}, month) "
+        f"SELECT /*+ REBALANCE(month) */ * FROM {{rows}} SORT BY month{', timestamp' if timed else ''}",
+        rows=rows.select(*columns, month.alias("month")),
+    )
 
 
 def write_readings(readings: DataFrame, table: str, source: str, write_seq: int | None = None) -> int:
-    """Append conformed readings as one write; a later write of a key wins on read.
+    """Store conformed readings as one write; a later write of a key wins on read.
 
     ``readings`` must hold one row per key (resolve duplicates within the load
     first).  Returns the ``write_seq`` stamped on the rows.
@@ -68,14 +82,13 @@ def write_readings(readings: DataFrame, table: str, source: str, write_seq: int
         *READING_FIELDS,
         F.lit(source).alias("source"),
         F.timestamp_micros(F.lit(seq)).alias("ingested_at"),
-        utc_date("timestamp").alias("date"),
     )
-    _insert(rows, table)
+    put_load(rows, table, seq)
     return seq
 
 
 def write_forecasts(scores: DataFrame, table: str, run_id: int, write_seq: int | None = None) -> int:
-    """Append one scoring run; its larger ``write_seq`` replaces earlier scores of the same keys."""
+    """Store one scoring run; its larger ``write_seq`` replaces earlier scores of the same keys."""
     seq = next_write_seq() if write_seq is None else write_seq
     rows = scores.select(
         F.lit(seq).cast("long").alias("write_seq"),
@@ -85,14 +98,13 @@ def write_forecasts(scores: DataFrame, table: str, run_id: int, write_seq: int |
         "region",
         "forecasted_production",
         "forecasted_consumption",
-        utc_date("timestamp").alias("date"),
     )
-    _insert(rows, table)
+    put_load(rows, table, seq)
     return seq
 
 
 def write_alerts(alerts: DataFrame, table: str, write_seq: int | None = None) -> int:
-    """Append alerts (one row per key) as one write."""
+    """Store alerts (one row per key) as one write."""
     seq = next_write_seq() if write_seq is None else write_seq
     rows = alerts.select(
         F.lit(seq).cast("long").alias("write_seq"),
@@ -101,9 +113,8 @@ def write_alerts(alerts: DataFrame, table: str, write_seq: int | None = None) ->
         "anomaly_type",
         "description",
         F.timestamp_micros(F.lit(seq)).alias("detected_at"),
-        utc_date("timestamp").alias("date"),
     )
-    _insert(rows, table)
+    put_load(rows, table, seq)
     return seq
 
 

@@ -17,11 +17,17 @@ MISSING_REGION = "missing_region"
 BAD_TIMESTAMP = "bad_timestamp"
 
 
-def read_csv_files(spark: SparkSession, path: str, most_columns: int = 64) -> DataFrame:
+def _cells(line: Column) -> Column:
+    """Fields of a CSV line; quoted ones may hold commas and doubled quotes."""
+    outside_quotes = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+    unquoted = lambda c: F.when(F.startswith(c, F.lit('"')), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c)
+    return F.when(F.contains(line, F.lit('"')), F.transform(F.split(line, outside_quotes, -1), unquoted)).otherwise(F.split(line, ",", -1))
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV export files as text lines, bound by each file's own header, with line numbers.
 
-    Columns may come in any order and number (up to ``most_columns``), also from
-    file to file.  ``source_file`` is the file name and ``line_no`` the line's
+    Columns may come in any order and number, also from file to file.  ``source_file`` is the file name and ``line_no`` the line's
     number in its file (the header is line 1; blank lines count but give no row),
     exact even when Spark splits a large file across tasks: lines are numbered
     within each split in reading order, and each split is offset by the line
@@ -41,12 +47,11 @@ def read_csv_files(spark: SparkSession, path: str, most_columns: int = 64) -> Da
     offsets = splits.select(
         "source_file", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    names = [f"_{i}" for i in range(most_columns)]
-    record = F.from_csv("value", ", ".join(f"{n} string" for n in names), {"escape": '"'})
     lines = numbered.join(offsets, ["source_file", "_split"]).select(
-        "source_file", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"), "value", record.alias("_r")
-    ).select("source_file", "line_no", "value", F.array(*[F.col(f"_r.{n}") for n in names]).alias("_cells"))
-    headers = lines.where("line_no = 1").select("source_file", F.transform("_cells", F.trim).alias("_header"))
+        "source_file", (F.col("_offset") + F.col("_pos")).cast("long").alias("line_no"), F.rtrim("value", F.lit("\r")).alias("value")
+    ).withColumn("_cells", _cells(F.col("value")))
+    names = F.transform("_cells", lambda c: F.trim(F.ltrim(c, F.lit("\ufeff"))))  # a file may begin with a byte order mark
+    headers = lines.where("line_no = 1").select("source_file", names.alias("_header"))
     return lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).join(headers, "source_file").select(
         "source_file", "line_no",
         *[F.get("_cells", (F.array_position("_header", f) - 1).cast("int")).alias(f) for f in READING_FIELDS],

@@ -50,6 +50,17 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     writer.parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, by: list[str], sort_by: list[str]) -> None:
+    """Write ``rows`` to a table partitioned ``by`` columns, in place of the partitions that they fall in.
+
+    Other partitions stay.  ``rows`` may be derived from the table itself: new files are
+    moved into place when all are written.  Writing the same rows again changes nothing.
+    Files are sorted, so that readers skip what their filter on the first columns excludes.
+    """
+    placed = rows.hint("rebalance", *by).sortWithinPartitions(*by, *sort_by)
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 class VersionedTable:
     """A table whose readers always see one complete, published version."""
 
