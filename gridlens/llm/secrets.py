@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import Mapper, batch_of, stored
 
-#: Characters that credentials are made of, and the least length of a string worth scoring.
+#: Characters that credentials are made of.
+LETTERS = ascii_letters + digits + "+/_.=-"
 STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+#: Strings that the automata score.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{8,}")
 ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 NAMES = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 #: Kinds in the order in which spans of one start are listed; "form" marks strings found by the automata.
 KINDS = ("assign", "access", "hex", "form")
-OTHER = "other"
+#: Ordinary strings have automata of their own, one for words and one for numbers, addresses and the like.
+ORDINARY = ("words", "numbers")
+DIGIT = re.compile("[0-9]")
 
 Span = tuple[int, int, int]
 
@@ -39,13 +48,19 @@ def named_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def candidates(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
-    """Strings with a digit that no span touches."""
-    taken = [(start, end) for start, _, end in spans]
-    for run in STRING.finditer(text):
+def candidates(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Strings of eight or more characters, without the parts that ``spans`` cover."""
+    found = []
+    for run in CANDIDATE.finditer(text):
         start, end = run.span()
-        if any(c.isdigit() for c in run[0]) and all(end <= a or start >= b for a, b in taken):
-            yield start, end
+        for a, _, b in spans:
+            if a < end and b > start:
+                if a - start >= 8:
+                    found.append((start, a))
+                start = b
+        if end - start >= 8:
+            found.append((start, end))
+    return found
 
 
 class Automaton:
@@ -68,7 +83,7 @@ class Automaton:
                 node = self.next[node][c]
             self.ended[node] += count
         self._merge_states()
-        self.total = [self.ended[i] + sum(p.values()) for i, p in enumerate(self.passed)]
+        self._tabulate()
 
     def _visits(self, node: int) -> int:
         return self.ended[node] + sum(self.passed[node].values())
@@ -127,67 +142,129 @@ class Automaton:
                 queue += [(node, x) for x in sorted(self.next[node])]
         done.add(0)
 
-    def likelihood(self, string: str, alphabet: int = 67) -> float:
-        """Mean log probability per character, smoothed so that unseen letters are possible."""
-        node, total = 0, 0.0
-        for c in string:
-            n = self.total[node]
-            total += math.log((self.passed[node].get(c, 0) + 0.1) / (n + 0.1 * alphabet))
-            node = self.next[node].get(c, node)
-        return (total + math.log((self.ended[node] + 0.1) / (self.total[node] + 0.1 * alphabet))) / (len(string) + 1)
+    def _tabulate(self) -> None:
+        """Turn the states still in use into tables of moves and log probabilities, smoothed so that unseen letters are possible."""
+        states = [0]
+        number = {0: 0}
+        for node in states:
+            for follower in self.next[node].values():
+                if follower not in number:
+                    number[follower] = len(states)
+                    states.append(follower)
+        self.moves = np.repeat(np.arange(len(states), dtype=np.int32)[:, None], len(LETTERS), axis=1)
+        counts = np.full((len(states), len(LETTERS) + 1), 0.1)
+        for i, node in enumerate(states):
+            counts[i, -1] += self.ended[node]
+            for c, count in self.passed[node].items():
+                counts[i, LETTERS.index(c)] += count
+                self.moves[i, LETTERS.index(c)] = number[self.next[node][c]]
+        self.logs = np.log(counts / counts.sum(axis=1, keepdims=True))
+        del self.next, self.passed, self.ended
+
+    def likelihood(self, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Log probability of each string, given as numbers of its letters; ``sizes`` must fall."""
+        state, total = np.zeros(len(sizes), np.int32), np.zeros(len(sizes))
+        most = int(sizes[0]) if len(sizes) else 0
+        live = np.searchsorted(-sizes, -np.arange(most), side="left")  # strings longer than each position
+        for at, n in enumerate(live.tolist()):
+            own = letters[starts[:n] + at]
+            total[:n] += self.logs[state[:n], own]
+            state[:n] = self.moves[state[:n], own]
+        return total + self.logs[state, -1]
+
+
+_NUMBERS = np.zeros(128, np.int32)
+_NUMBERS[[ord(c) for c in LETTERS]] = np.arange(len(LETTERS))
 
 
 class Scanner:
-    """Finds named spans, then strings that a credential automaton explains better than the background."""
-
-    def __init__(self, samples: dict[str, list[tuple[str, int]]], margin: float = 0.15):
-        self.formats = [Automaton(strings) for kind, strings in sorted(samples.items()) if kind != OTHER and len(strings) >= 20]
-        self.background = Automaton(samples.get(OTHER, []))
-        self.margin = margin
-        #: A string must be about as likely as the credentials learned from.
-        self.floor = []
-        for automaton, strings in zip(self.formats, [s for k, s in sorted(samples.items()) if k != OTHER and len(s) >= 20], strict=True):
-            known = sorted(automaton.likelihood(s) for s, _ in strings)
-            self.floor.append(known[len(known) // 20])
-
-    def is_credential(self, string: str) -> bool:
-        usual = self.background.likelihood(string) + self.margin
-        return any(a.likelihood(string) > max(usual, low) for a, low in zip(self.formats, self.floor, strict=True))
-
-    def spans(self, text: str) -> list[Span]:
-        named = named_spans(text)
-        found = [(a, 3, b) for a, b in candidates(text, named) if self.formats and self.is_credential(text[a:b])]
-        return sorted(named + found) if found else named
-
-
-def _credentials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled strings: values of assignments, access ids, hexadecimal strings, and all other candidates."""
-    schema = pa.schema([("kind", pa.string()), ("string", pa.string())])
-    for batch in batches:
-        kinds, strings = [], []
-        for text in batch.column(0).to_pylist():
-            text = text or ""
-            spans = named_spans(text)
-            for start, kind, end in spans:
-                kinds.append(KINDS[kind])
-                strings.append(text[start:end] if kind else ASSIGNED.match(text, start)[1])
-            for start, end in candidates(text, spans):
-                kinds.append(OTHER)
-                strings.append(text[start:end])
-        yield batch_of(schema, [kinds, strings])
+    """Finds named spans, then strings that a credential automaton explains better than those of ordinary strings.
+
+    The automaton must make a string ``odds`` times as likely as any ordinary
+    one does, and about as likely a character as the credentials it was learned from.
+    """
+
+    def __init__(self, samples: dict[str, list[tuple[str, int]]], odds: float = 1e4):
+        self.formats = [Automaton(samples[kind]) for kind in KINDS[:3] if samples.get(kind)]
+        self.ordinary = [Automaton(samples.get(kind, [])) for kind in ORDINARY]
+        self.evidence = math.log(odds)
+        self.floors = [0.0] * len(self.formats)
+        for i, kind in enumerate(k for k in KINDS[:3] if samples.get(k)):
+            known = [string for string, _ in samples[kind]]
+            self.floors[i] = float(np.quantile(self._likelihoods([self.formats[i]], known)[0] / [len(s) + 1 for s in known], 0.05))
+
+    @staticmethod
+    def _likelihoods(automata: list[Automaton], strings: list[str]) -> np.ndarray:
+        """Log probability of each string under each automaton."""
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        order = np.argsort(-sizes, kind="stable")
+        letters = _NUMBERS[np.frombuffer("".join(strings).encode(), np.uint8)]
+        starts = np.cumsum(sizes) - sizes
+        out = np.empty((len(automata), len(strings)))
+        for i, automaton in enumerate(automata):
+            out[i, order] = automaton.likelihood(letters, starts[order], sizes[order])
+        return out
+
+    def credentials(self, strings: list[str]) -> set[str]:
+        """Those of ``strings`` that have the form of a credential."""
+        if not strings or not self.formats:
+            return set()
+        usual = self._likelihoods(self.ordinary, strings).max(axis=0) + self.evidence
+        lengths = np.array([len(s) + 1 for s in strings])
+        likely = self._likelihoods(self.formats, strings)
+        found = ((likely > usual) & (likely >= np.array(self.floors)[:, None] * lengths)).any(axis=0)
+        return {strings[i] for i in np.flatnonzero(found)}
+
+    def spans(self, texts: list[str | None]) -> list[list[Span]]:
+        """Spans of each text; every distinct string of the texts is scored once."""
+        named = [named_spans(text) if text else [] for text in texts]
+        placed = [[(a, b, text[a:b]) for a, b in candidates(text, spans)] if text else [] for text, spans in zip(texts, named, strict=True)]
+        found = self.credentials(list({string for own in placed for _, _, string in own}))
+        if not found:
+            return named
+        return [sorted(spans + [(a, 3, b) for a, b, string in own if string in found]) for spans, own in zip(named, placed, strict=True)]
+
+
+def _pieces(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
+def _credentials(most_strings: int, longest: int) -> Mapper:
+    """Labelled strings: values of assignments, access ids, hexadecimal strings, and ordinary strings.
+
+    Of each batch and kind, the distinct strings with the smallest checksums are enough to find those of all texts.
+    """
+    schema = pa.schema([("kind", pa.string()), ("checksum", pa.int64()), ("string", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strings: dict[str, set[str]] = {kind: set() for kind in (*KINDS[:3], *ORDINARY)}
+            for text in batch.column(0).to_pylist():
+                if not text:
+                    continue
+                spans = named_spans(text)
+                for start, kind, end in spans:
+                    strings[KINDS[kind]].add(text[start:end] if kind else ASSIGNED.match(text, start)[1])
+                for start, end in candidates(text, spans):
+                    strings[ORDINARY[DIGIT.search(text, start, end) is not None]].add(text[start:end])
+            for kind, own in strings.items():
+                least = heapq.nsmallest(most_strings, ((zlib.crc32(s.encode()), s) for s in own if len(s) <= longest))
+                yield batch_of(schema, [[kind] * len(least), [c for c, _ in least], [s for _, s in least]])
+
+    return run
 
 
 def fit_scanner(documents: DataFrame, most_strings: int = 2000, longest: int = 128) -> Scanner:
     """Learn one automaton per kind of credential from what the named patterns label in ``documents``.
 
     Per kind, the ``most_strings`` distinct strings of at most ``longest``
-    characters with the smallest hashes are used, which bounds the fit.
+    characters with the smallest checksums are used, which bounds the fit.
     """
     text = documents.select(F.col("text").cast("string"))
-    strings = stored(text.mapInArrow(_credentials, "kind string, string string").where(F.length("string") <= longest).distinct(), "credentials")
-    samples: dict[str, list[Row]] = {}
-    for kind in (*KINDS[:3], OTHER):
-        chosen = strings.where(F.col("kind") == kind).orderBy(F.xxhash64("string"), "string").limit(most_strings)
+    strings = stored(text.mapInArrow(_credentials(most_strings, longest), "kind string, checksum long, string string").distinct(), "credentials")
+    samples: dict[str, list[tuple[str, int]]] = {}
+    for kind in (*KINDS[:3], *ORDINARY):
+        chosen = strings.where(F.col("kind") == kind).orderBy("checksum", "string").limit(most_strings)
         samples[kind] = [(r["string"], 1) for r in chosen.collect()]
     return Scanner(samples)
 
@@ -195,7 +272,9 @@ def fit_scanner(documents: DataFrame, most_strings: int = 2000, longest: int = 1
 def find_secrets(documents: DataFrame, scanner: Scanner | None = None) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end; code points, end exclusive), one row per input row.
 
-    Spans are listed by start, then kind.  Null and empty texts have none.
+    Spans are listed by start, then kind.  Every string of eight or more
+    characters outside the named spans is scored by the automata.  Null and empty
+    texts have no spans, repeated rows have the same, and an empty table gives an empty one.
     """
     scanner = scanner or fit_scanner(documents)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -203,16 +282,16 @@ def find_secrets(documents: DataFrame, scanner: Scanner | None = None) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in scanner.spans(t)] if t else [] for t in batch.column(1).to_pylist()]
-            yield batch_of(schema, [batch.column(0), rows])
+            for part in _pieces(batch):
+                found = scanner.spans(part.column(1).to_pylist())
+                yield batch_of(schema, [part.column(0), [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans] for spans in found]])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id long, spans array<struct<kind:string,start:long,end:long>>")
 
 
 def _redact(scanner: Scanner, mark: str) -> Mapper:
-    def clean(text: str | None) -> str | None:
-        spans = scanner.spans(text) if text else []
+    def clean(text: str | None, spans: list[Span]) -> str | None:
         if not spans:
             return text
         parts, at = [], 0
@@ -226,8 +305,10 @@ def _redact(scanner: Scanner, mark: str) -> Mapper:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = pa.array([clean(t) for t in batch.column(at).to_pylist()], batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), texts)
+            for part in _pieces(batch):
+                texts = part.column(at).to_pylist()
+                cleaned = pa.array(map(clean, texts, scanner.spans(texts)), batch.schema.field(at).type)
+                yield part.set_column(at, batch.schema.field(at), cleaned)
 
     return run
 

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from gridlens.llm.storage import Mapper, batch_of, stored
 
 WORD = re.compile(r"\w+")
-QUOTES = "\"'«»„“”‘’"
+#: A quotation that ends on its line; apostrophes within words neither open nor close one.
+QUOTED = re.compile(
+    r'''"[^"\n]*"|«[^«»\n]*»|“[^“”\n]*”|„[^„“”\n]*[“”]|(?<!\w)'(?:[^'\n]|(?<=\w)'(?=\w))*'(?!\w)|‘(?:[^‘’\n]|(?<=\w)’(?=\w))*’(?!\w)'''
+)
 #: Words on each side of a term that are its context.
 WINDOW = 3
 
@@ -110,7 +113,7 @@ class Scorer:
         self.automaton: LexiconAutomaton | None = None
 
     def features(self, texts: list[str]) -> np.ndarray:
-        """For each text: any term, number of terms (misspelled ones count half), quoted terms, mean weight of the context, 1."""
+        """For each text: any term, number of terms (misspelled ones count half), terms in quotations, mean weight of the context, 1."""
         if self.automaton is None:
             self.automaton = LexiconAutomaton(self.terms, self.strict)
         lowered = [text.lower() for text in texts]
@@ -126,14 +129,16 @@ class Scorer:
             if match.keys().isdisjoint(own):
                 continue
             exact = fuzzy = quoted = weight = 0.0
-            spans = list(WORD.finditer(lowered[i]))
-            for k, m in enumerate(spans):
+            quotations = QUOTED.finditer(lowered[i])
+            quotation = next(quotations, None)
+            for k, m in enumerate(WORD.finditer(lowered[i])):
                 if m[0] not in match:
                     continue
-                before, after = lowered[i][max(0, m.start() - 1) : m.start()], lowered[i][m.end() : m.end() + 1]
+                while quotation and quotation.end() <= m.start():
+                    quotation = next(quotations, None)
                 near = [*words[i][max(0, k - WINDOW) : k], *words[i][k + 1 : k + 1 + WINDOW]]
                 weight += sum(self.context.get(w, 0.0) for w in near)
-                if before and after and before in QUOTES and after in QUOTES:
+                if quotation and quotation.start() < m.start():
                     quoted += 1
                 elif match[m[0]][1]:
                     fuzzy += 1
