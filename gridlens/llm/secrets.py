@@ -185,13 +185,18 @@ class Scanner:
     """
 
     def __init__(self, samples: dict[str, list[tuple[str, int]]], odds: float = 1e4):
-        self.formats = [Automaton(samples[kind]) for kind in KINDS[:3] if samples.get(kind)]
-        self.ordinary = [Automaton(samples.get(kind, [])) for kind in ORDINARY]
         self.evidence = math.log(odds)
+        self.formats = [Automaton(samples[kind]) for kind in KINDS[:3] if samples.get(kind)]
         self.floors = [0.0] * len(self.formats)
         for i, kind in enumerate(k for k in KINDS[:3] if samples.get(k)):
             known = [string for string, _ in samples[kind]]
-            self.floors[i] = float(np.quantile(self._likelihoods([self.formats[i]], known)[0] / [len(s) + 1 for s in known], 0.05))
+            means = self._likelihoods([self.formats[i]], known)[0] / [len(s) + 1 for s in known]
+            self.floors[i] = float(means.mean() - 3 * means.std())
+        self.ordinary = [Automaton(samples.get(kind, [])) for kind in ORDINARY]
+        # Credentials without a name lie among the ordinary strings: leave out those that look like one, and learn again.
+        hidden = self.credentials([string for kind in ORDINARY for string, _ in samples.get(kind, [])], 0.0)
+        if hidden:
+            self.ordinary = [Automaton([s for s in samples.get(kind, []) if s[0] not in hidden]) for kind in ORDINARY]
 
     @staticmethod
     def _likelihoods(automata: list[Automaton], strings: list[str]) -> np.ndarray:
@@ -205,11 +210,11 @@ class Scanner:
             out[i, order] = automaton.likelihood(letters, starts[order], sizes[order])
         return out
 
-    def credentials(self, strings: list[str]) -> set[str]:
-        """Those of ``strings`` that have the form of a credential."""
+    def credentials(self, strings: list[str], evidence: float) -> set[str]:
+        """Those of ``strings`` that a credential automaton explains better than any other, by ``evidence`` in log odds."""
         if not strings or not self.formats:
             return set()
-        usual = self._likelihoods(self.ordinary, strings).max(axis=0) + self.evidence
+        usual = self._likelihoods(self.ordinary, strings).max(axis=0) + evidence
         lengths = np.array([len(s) + 1 for s in strings])
         likely = self._likelihoods(self.formats, strings)
         found = ((likely > usual) & (likely >= np.array(self.floors)[:, None] * lengths)).any(axis=0)
@@ -219,7 +224,7 @@ class Scanner:
         """Spans of each text; every distinct string of the texts is scored once."""
         named = [named_spans(text) if text else [] for text in texts]
         placed = [[(a, b, text[a:b]) for a, b in candidates(text, spans)] if text else [] for text, spans in zip(texts, named, strict=True)]
-        found = self.credentials(list({string for own in placed for _, _, string in own}))
+        found = self.credentials(list({string for own in placed for _, _, string in own}), self.evidence)
         if not found:
             return named
         return [sorted(spans + [(a, 3, b) for a, b, string in own if string in found]) for spans, own in zip(named, placed, strict=True)]

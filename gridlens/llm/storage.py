@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.session import fresh_folder
+from gridlens.sources.store import hadoop_path
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -27,8 +28,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme, so that tasks write where Spark itself would put a path without one."""
+    fs, path = hadoop_path(spark, folder)
+    return fs.makeQualified(path).toString()
+
+
 def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The PyArrow file system of a path or URI, and the path within it."""
+    """The PyArrow file system of a path or URI, and the path within it; paths without a scheme are local."""
     if "://" not in uri and not uri.startswith("file:"):
         return pafs.LocalFileSystem(), uri
     if uri.startswith("file:"):

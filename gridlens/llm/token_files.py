@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridlens.llm.storage import batch_of, open_file, stored, write_file
+from gridlens.llm.storage import batch_of, open_file, qualified, stored, write_file
 from gridlens.llm.tokens import encoder
 
 MAGIC = b"TOKENS01"
@@ -98,6 +98,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     their texts.  Returns the table of files: ``part`` and ``number`` give their
     order, ``documents`` and ``ids`` their contents.
     """
+    folder = qualified(documents.sparkSession, folder)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +156,7 @@ class TokenFile:
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """All documents of the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``."""
+    folder = qualified(files.sparkSession, folder)
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = files.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0)))

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.storage import batch_of, open_file, stored, write_file
+from gridlens.llm.storage import batch_of, open_file, qualified, stored, write_file
 
 #: Zstandard's seekable format: a skippable frame with the sizes of all frames, and a footer.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
@@ -98,6 +98,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, frame_by
     are stored in full.  Returns the index: ``page_id``, ``file``, ``frame``,
     and ``start`` and ``length`` within the frame.
     """
+    folder = qualified(pages.sparkSession, folder)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     digests = pages.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull()).select("page_id", F.sha1("html").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
@@ -152,6 +153,7 @@ def _chain(first: tuple, rest: Iterator[tuple]) -> Iterator[tuple]:
 def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Records at the places an index lists: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_bytes``,
     ``payload_digest`` (both of the full payload, also for revisits) and ``html`` (null for revisits)."""
+    folder = qualified(index.sparkSession, folder)
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("html", pa.string()),

@@ -9,7 +9,9 @@ import numpy as np
 import zstandard
 
 from gridlens.llm.neighbours import nearest
-from gridlens.llm.storage import open_file
+from gridlens.llm.storage import file_system, open_file, qualified
+from gridlens.llm.token_files import read_token_files, write_token_files
+from gridlens.llm.tokens import tokenizer_path
 from gridlens.llm.warc import read_archives, write_archives
 
 
@@ -49,3 +51,22 @@ def test_nearest_finds_most_true_neighbours(spark):
             assert own == best  # ties go to the smaller id
     assert hits >= 0.9 * 750
     assert nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, work_dir):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    assert file_system(qualified(spark, work_dir))[1] == work_dir
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "hdfs://localhost:9000")
+    try:
+        assert qualified(spark, "/shared/work") == "hdfs://localhost:9000/shared/work"
+        assert qualified(spark, "file:///tmp/x") == "file:/tmp/x"
+    finally:
+        settings.set("fs.defaultFS", before)
+
+
+def test_binary_files_of_empty_tables(spark, nothing, work_dir):
+    files = write_token_files(nothing, f"{work_dir}/no-tokens", tokenizer_path("word_bpe_49k.json"), end_id=1)
+    assert read_token_files(files, f"{work_dir}/no-tokens").count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert read_archives(write_archives(pages, f"{work_dir}/no-pages"), f"{work_dir}/no-pages").count() == 0
