@@ -10,6 +10,7 @@ both prune the scan, and a load repeated under its number replaces what it wrote
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
@@ -34,7 +35,13 @@ forecasted_production DOUBLE, forecasted_consumption DOUBLE"""
 
 _REFUSED_DDL = "source_file STRING, line_no BIGINT, reason STRING, raw_region STRING, raw_timestamp STRING"
 
-TABLES = {"readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL, "refused_lines": _REFUSED_DDL}
+_CURRENT_DDL = """
+timestamp TIMESTAMP, region STRING, power_plant STRING, consumer_type STRING, production DOUBLE, consumption DOUBLE,
+voltage DOUBLE, frequency DOUBLE, equipment_status STRING, write_seq BIGINT"""
+
+TABLES = {
+    "readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL, "refused_lines": _REFUSED_DDL, "current_versions": _CURRENT_DDL,
+}
 KEYED = ("readings", "anomalies", "forecasts")
 
 
@@ -70,6 +77,29 @@ def put_load(rows: DataFrame, table: str, load: int) -> None:
     )
 
 
+def shown_loads(spark: SparkSession, view: str) -> dict[str, int]:
+    """For every month that a view made by :func:`show_loads` shows, the load it is read from; ``""`` stands for rows without a time."""
+    if not spark.catalog.tableExists(view):
+        return {}
+    return json.loads(spark.sql(f"SHOW TBLPROPERTIES {view} ('loads')").first()["value"])
+
+
+def rows_of_loads(table: DataFrame, loads: dict[str, int]) -> DataFrame:
+    """Rows of each month in the load given for it; all other partitions are pruned."""
+    return table.where(_in_loads(loads)).drop("load", "month")
+
+
+def _in_loads(loads: dict[str, int]) -> str:
+    months = [f"load = {load} AND month {f"= DATE '{month}'" if month else 'IS NULL'}" for month, load in sorted(loads.items())]
+    return " OR ".join(f"({m})" for m in months) or "false"
+
+
+def show_loads(spark: SparkSession, view: str, table: str, loads: dict[str, int]) -> None:
+    """Let ``view`` show the given load of each month of ``table``; readers see all of the change or nothing of it."""
+    columns = ", ".join(c for c in spark.table(table).columns if c not in ("load", "month"))
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('loads' = '{json.dumps(loads)}') AS SELECT {columns} FROM {table} WHERE {_in_loads(loads)}")
+
+
 def write_readings(readings: DataFrame, table: str, source: str, write_seq: int | None = None) -> int:
     """Store conformed readings as one write; a later write of a key wins on read.
 

@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens.models import day_ahead
-from gridlens.operators import keyed, sequences
-from gridlens.plans import batch, upkeep
+from gridlens.operators import keyed, sequences, summaries
+from gridlens.plans import batch, reports, upkeep
 from gridlens.plans.sql import utc, with_current
 from gridlens.schemas import STORED_READING
 from gridlens.sources import catalog, history
@@ -175,3 +175,37 @@ def test_files_with_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("﻿region,timestamp,production\r\nNord,t,\"1\"\r\n".encode())
     row = history.read_csv_files(spark, str(tmp_path)).first()
     assert (row["region"], row["timestamp"], row["production"], row["voltage"]) == ("Nord", "t", "1", None)
+
+
+def test_current_readings_are_kept_up_to_date(spark, odd, tmp_path, monkeypatch):
+    base = database()
+    catalog.create_tables(spark, base, f"{tmp_path}/current", ["current_versions"])
+    stored = stored_readings(spark, odd)
+    half = stored.approxQuantile("write_seq", [0.5], 0.01)[0]
+    early, late = stored.where(F.col("write_seq") <= half), stored.where(F.col("write_seq") > half)
+    view = lambda: rows_of(spark.table(f"{base}.current_readings").distinct())
+    added = upkeep.refresh_current_readings(early, base)
+    assert {r["change"] for r in added.collect()} == {"added"} and added.count() == spark.table(f"{base}.current_readings").count()
+    before = view()
+    with monkeypatch.context() as failing:  # stopped after the rows were written
+        failing.setattr(catalog, "show_loads", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upkeep.refresh_current_readings(late, base)
+    assert view() == before
+    assert upkeep.refresh_current_readings(late, base).count() > 0
+    expected = rows_of(keyed.current_readings(stored).distinct())
+    assert view() == expected
+    for again in (late, early, stored.limit(0)):
+        assert upkeep.refresh_current_readings(again, base).count() == 0 and view() == expected
+
+
+def test_reports_read_the_stored_current_readings_without_a_shuffle_by_key(spark, small, tmp_path):
+    base = database()
+    catalog.create_tables(spark, base, f"{tmp_path}/current", ["current_versions"])
+    upkeep.refresh_current_readings(stored_readings(spark, small), base)
+    report = summaries.regional_summary(spark.table(f"{base}.current_readings"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Window" not in plan  # only the sums per region move
+    check_against_sql(report, reports.REGIONAL_SUMMARY_SQL, small, rel=1e-7)
+    july = spark.table(f"{base}.current_versions").where("month = DATE '2025-07-01'")
+    assert july.count() and len(july.inputFiles()) < len(spark.table(f"{base}.current_versions").inputFiles())
