@@ -15,8 +15,8 @@ from gridlens.operators import messages as message_ops
 from gridlens.plans.sql import CURRENT_READINGS, EFFICIENCY, ieee_mean
 from gridlens.schemas import READING, READING_FIELDS
 from gridlens.session import fresh_folder, pin_utc
-from gridlens.sources import export, messages, store
-from gridlens.sources.tables import READINGS, csv_lines, stored_readings, table_path
+from gridlens.sources import export, messages
+from gridlens.sources.tables import csv_lines, stored_readings
 from gridlens.sources.tables import messages as message_table
 
 # --- history CSV ---------------------------------------------------------------
@@ -106,44 +106,6 @@ def unified_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- maintenance ---------------------------------------------------------------------
-
-
-def compact_readings_table(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, table: store.VersionedTable | None = None
-) -> DataFrame:
-    """Rewrite a stored table of readings keeping only each key's latest write, and read it back.
-
-    The compacted rows keep their ``write_seq``, ``source`` and ``ingested_at``
-    so later writes still win.  ``table`` is the table to compact; without one,
-    the readings of ``data_dir`` are taken, whose files stay as they are.
-    Readers switch from the old rows to the new ones at once, and writes
-    appended during the compaction are kept.
-    """
-    if table is None:
-        table = store.VersionedTable(spark, fresh_folder(spark, "readings-compacted", work_dir))
-        table.publish_folder(table_path(data_dir, READINGS))
-    table.rewrite(compacted_readings, sort_within=["region", "timestamp"])
-    return table.read()
-
-
-def compacted_readings(stored: DataFrame) -> DataFrame:
-    """The rows a compaction keeps: the latest write per key, in stored-table columns."""
-    latest = keyed.latest_writes(stored)
-    return latest.select(*READING_FIELDS, "write_seq", "source", "ingested_at")
-
-
-COMPACT_READINGS_TABLE_SQL = f"""SELECT "timestamp", region, power_plant, consumer_type,
-  CASE WHEN isnan(production) THEN NULL ELSE production END AS production,
-  CASE WHEN isnan(consumption) THEN NULL ELSE consumption END AS consumption,
-  CASE WHEN isnan(voltage) THEN NULL ELSE voltage END AS voltage,
-  CASE WHEN isnan(frequency) THEN NULL ELSE frequency END AS frequency,
-  equipment_status, write_seq, source, ingested_at
-FROM (SELECT * REPLACE (date_trunc('millisecond', "timestamp") AS "timestamp"),
-             row_number() OVER (PARTITION BY region, date_trunc('millisecond', "timestamp") ORDER BY write_seq DESC) AS pos
-      FROM grid_readings) WHERE pos = 1"""
-
-
 # --- exports -------------------------------------------------------------------------
 
 

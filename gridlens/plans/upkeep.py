@@ -65,6 +65,29 @@ def refresh_daily_region_totals(spark: SparkSession, new_readings: DataFrame, lo
     return store.read_parquet_or_empty(spark, totals, _STORED_TOTALS).select(*DAILY_TOTALS.names)
 
 
+# --- compaction ------------------------------------------------------------------------
+
+
+def compact_readings(spark: SparkSession, database: str) -> DataFrame:
+    """Keep only the latest write of each key in the stored readings that readers see, and return these.
+
+    Readers use the view ``stored_readings`` of the database (``catalog.show_compacted`` makes it).  The
+    compacted rows are written to a table of their own, and then the view moves to them in one step; loads stored
+    meanwhile stay in view.  Rows keep their ``write_seq``, so later writes still win.  The loads that were
+    replaced stay in the table ``readings``, where an operator can drop their partitions.  Run one compaction at a time.
+    """
+    readings, compacted = spark.table(f"{database}.readings"), spark.table(f"{database}.compacted_readings")
+    version, replaced = catalog.shown_compaction(spark, database)
+    loads = catalog.stored_loads(spark, f"{database}.readings")
+    added = sorted(set(loads) - set(replaced))
+    if added:
+        rows = compacted.where(F.col("load") == version).unionByName(readings.where(F.col("load").isin(added)))
+        version = catalog.next_write_seq()
+        catalog.put_load(keyed.latest_writes(rows), f"{database}.compacted_readings", version, replace=False)
+        catalog.show_compacted(spark, database, version, loads)
+    return spark.table(f"{database}.stored_readings")
+
+
 # --- current readings ------------------------------------------------------------------
 
 

@@ -41,6 +41,7 @@ voltage DOUBLE, frequency DOUBLE, equipment_status STRING, write_seq BIGINT"""
 
 TABLES = {
     "readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL, "refused_lines": _REFUSED_DDL, "current_versions": _CURRENT_DDL,
+    "compacted_readings": _READINGS_DDL,
 }
 KEYED = ("readings", "anomalies", "forecasts")
 
@@ -62,16 +63,17 @@ def next_write_seq() -> int:
     return time.time_ns() // 1_000
 
 
-def put_load(rows: DataFrame, table: str, load: int) -> None:
+def put_load(rows: DataFrame, table: str, load: int, replace: bool = True) -> None:
     """Store ``rows`` as one load; what an earlier attempt under the same number wrote is replaced.
 
+    Rows read from ``table`` itself can be stored there with ``replace`` off, under a number not used before.
     Rows without a time get no month.  Large months are written by several tasks, small ones are not split.
     """
     columns = [c for c in rows.sparkSession.table(table).columns if c not in ("load", "month")]
     timed = "timestamp" in columns
     month = F.trunc(utc_date("timestamp"), "month") if timed else F.lit(None).cast("date")
     rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (load = {int(load)}, month) "
+        f"INSERT {'OVERWRITE' if replace else 'INTO'} TABLE {table} PARTITION (load = {int(load)}, month) "
         f"SELECT /*+ REBALANCE(month) */ * FROM {{rows}} SORT BY month{', timestamp' if timed else ''}",
         rows=rows.select(*columns, month.alias("month")),
     )
@@ -100,6 +102,33 @@ def show_loads(spark: SparkSession, view: str, table: str, loads: dict[str, int]
     spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('loads' = '{json.dumps(loads)}') AS SELECT {columns} FROM {table} WHERE {_in_loads(loads)}")
 
 
+def stored_loads(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the loads that a table holds, from the names of its partitions."""
+    names = spark.sql(f"SHOW PARTITIONS {table}").select(F.regexp_extract("partition", "^load=(-?[0-9]+)", 1).cast("long").alias("load"))
+    return sorted(r["load"] for r in names.distinct().collect())
+
+
+def shown_compaction(spark: SparkSession, database: str) -> tuple[int | None, list[int]]:
+    """The compaction that the view ``stored_readings`` shows, and the loads that it stands for."""
+    if not spark.catalog.tableExists(f"{database}.stored_readings"):
+        return None, []
+    return tuple(json.loads(spark.sql(f"SHOW TBLPROPERTIES {database}.stored_readings ('compaction')").first()["value"]))
+
+
+def show_compacted(spark: SparkSession, database: str, version: int | None = None, replaced: Sequence[int] = ()) -> None:
+    """Let the view ``stored_readings`` show a compaction in place of the loads that it ``replaced``, next to all other loads.
+
+    Without a ``version`` it shows every load.  Readers see all of the change or nothing of it.
+    """
+    columns = ", ".join(c for c in spark.table(f"{database}.readings").columns if c not in ("load", "month"))
+    others = f"load NOT IN ({', '.join(map(str, replaced))})" if replaced else "true"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.stored_readings TBLPROPERTIES ('compaction' = '{json.dumps([version, list(replaced)])}') AS "
+        f"SELECT {columns} FROM {database}.compacted_readings WHERE {'false' if version is None else f'load = {version}'} "
+        f"UNION ALL SELECT {columns} FROM {database}.readings WHERE {others}"
+    )
+
+
 def write_readings(readings: DataFrame, table: str, source: str, write_seq: int | None = None) -> int:
     """Store conformed readings as one write; a later write of a key wins on read.
 

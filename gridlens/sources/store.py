@@ -7,17 +7,13 @@ Two layouts are used:
   ``gridlens.operators.keyed``).  Appends are idempotent under that
   resolution: replaying a batch adds identical rows that resolve to the same
   winner.
-* **versioned tables** - every write goes into a folder of its own.  A version
-  is a small marker file that lists the folders it consists of, published by
-  renaming it into place.  The rename is the commit: a reader sees either the
-  old or the new version, never a mix, and a rewrite (such as compaction)
-  replaces only the folders that it read, so concurrent appends are kept.
+* **versioned folders** - saved models go into a folder of their own, and a small
+  marker file renamed into place makes it the current one.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -61,8 +57,24 @@ def replace_partitions(rows: DataFrame, path: str, by: list[str], sort_by: list[
     placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
+def fragmented_partitions(spark: SparkSession, path: str, most_files: int, small_bytes: int = 16 << 20) -> list[str | None]:
+    """Values of the first partition column whose folders hold over ``most_files`` files of less than ``small_bytes`` on average.
+
+    Going by the average, a partition of large files is written again only when many small ones have joined it.
+    """
+    fs, root = hadoop_path(spark, path)
+    found = []
+    for status in fs.listStatus(root) if fs.exists(root) else []:
+        _, equals, value = status.getPath().getName().partition("=")
+        if equals:
+            held = fs.getContentSummary(status.getPath())
+            if held.getFileCount() > most_files and held.getLength() < small_bytes * held.getFileCount():
+                found.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return found
+
+
 class VersionedTable:
-    """A table whose readers always see one complete, published version."""
+    """Saved models, of which readers always see one complete, published version."""
 
     MARKERS = "_versions"
 
@@ -81,82 +93,36 @@ class VersionedTable:
                 out.append((int(name), name))
         return sorted(out)
 
-    def folders(self) -> list[str]:
-        """Folders of the latest published version; none before the first one."""
-        return self._listed(self._markers())
-
-    def _listed(self, markers: list[tuple[int, str]]) -> list[str]:
+    def current_path(self) -> str | None:
+        """The folder of the latest published version, or None before the first one."""
+        markers = self._markers()
         if not markers:
-            return []
+            return None
         fs, p = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{markers[-1][1]}")
         stream = fs.open(p)
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            name = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return [line if "/" in line else f"{self.root}/{line}" for line in text.splitlines()]
+        return f"{self.root}/{name}"
 
-    def current_path(self) -> str | None:
-        """The newest folder of the latest published version, or None before the first one."""
-        return (self.folders() or [None])[-1]
-
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """Rows of the current version; before the first one, none if ``schema`` is given."""
-        folders = self.folders()
-        if not folders and schema is None:
-            raise FileNotFoundError(f"no published version under {self.root}")
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*folders)
-
-    def new_version_path(self, label: str = "v") -> str:
-        """A fresh folder for the next write; write into it, then publish it."""
-        return f"{self.root}/{label}-{uuid.uuid4().hex[:16]}"
+    def new_version_path(self) -> str:
+        """A fresh folder for the next version; write into it, then publish it."""
+        return f"{self.root}/v-{uuid.uuid4().hex[:16]}"
 
     def publish_folder(self, path: str) -> str:
-        """Make an already written folder, here or elsewhere, the whole current version."""
-        self.commit(lambda listed: [path])
+        """Make a written folder the current version, by renaming a marker that names it into place."""
+        markers = self._markers()
+        fs, pending = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
+        out = fs.create(pending, False)
+        try:
+            out.write(bytearray(path.removeprefix(f"{self.root}/").encode("utf-8")))
+        finally:
+            out.close()
+        number = markers[-1][0] + 1 if markers else 1
+        # rename refuses an existing target, so of two publishers at once each takes its own number
+        while not fs.rename(pending, hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")[1]):
+            if not fs.exists(pending):
+                raise RuntimeError(f"could not publish a version under {self.root}")
+            number += 1
         return path
-
-    def append(self, df: DataFrame) -> None:
-        """Add rows to the current version."""
-        path = self.new_version_path()
-        df.write.mode("errorifexists").parquet(path)
-        self.commit(lambda listed: [*listed, path])
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], sort_within: list[str] | None = None, label: str = "v") -> None:
-        """Replace the current rows by ``change(rows)``; rows appended meanwhile stay as they are."""
-        old = self.folders()
-        rows = change(self.spark.read.parquet(*old))
-        path = self.new_version_path(label)
-        (rows.sortWithinPartitions(*sort_within) if sort_within else rows).write.mode("errorifexists").parquet(path)
-
-        def swap(listed: list[str]) -> list[str] | None:
-            if not set(old) <= set(listed):
-                return None  # another rewrite has replaced them already
-            return [path, *(folder for folder in listed if folder not in old)]
-
-        self.commit(swap)
-
-    def commit(self, change: Callable[[list[str]], list[str] | None]) -> None:
-        """Publish the version with folders ``change(current folders)``, or nothing if that is None."""
-        for _ in range(100):
-            markers = self._markers()
-            folders = change(self._listed(markers))
-            if folders is None:
-                return
-            text = "\n".join(f.removeprefix(f"{self.root}/") for f in folders)
-            fs, tmp = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/.pending-{uuid.uuid4().hex}")
-            out = fs.create(tmp, False)
-            try:
-                out.write(bytearray(text.encode("utf-8")))
-            finally:
-                out.close()
-            number = (markers[-1][0] + 1) if markers else 1
-            _, target = hadoop_path(self.spark, f"{self.root}/{self.MARKERS}/{number:012d}")
-            # rename refuses an existing target, so concurrent publishers take distinct numbers
-            if not fs.exists(target) and fs.rename(tmp, target):
-                return
-            fs.delete(tmp, False)
-        raise RuntimeError(f"could not publish a version under {self.root}")

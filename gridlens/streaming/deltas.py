@@ -1,23 +1,25 @@
-"""Results that a streaming job adds to batch by batch, each batch exactly once.
+"""Tables that streaming jobs add to batch by batch, each batch exactly once.
 
-Every micro-batch writes its rows into a folder named for the batch and then
-lists it in the table.  A batch replayed after a failure is not listed twice.
-When many batches are listed, they are folded into one folder, so readers never
-go through the whole history of a long-running job.
+A table is a Parquet folder with one partition per UTC day, so a filter on ``day``
+prunes folders.  Micro-batches append; rows carry the number of their batch, so a
+batch replayed after a failure adds copies that readers leave out.  Now and then days
+held in many small files are written again as few large ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.functions.calendar import utc_date
 from gridlens.sources import store
 
-#: Listed batches at which they are folded into one.
-FOLD_AT = 50
+#: Small files are merged before every batch whose number is a multiple of this.
+MERGE_EVERY = 50
 
 
 def digest(value: Column | str = "value") -> Column:
@@ -32,38 +34,62 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.withColumn("_pos", F.row_number().over(w)).where("_pos = 1").drop("_pos")
 
 
-def _batch_of(folder: str) -> int:
-    return int(folder.rsplit("/", 1)[-1].split("-")[0])
-
-
+@dataclass
 class BatchTable:
-    """Rows added by micro-batches; ``fold`` says which rows of several batches are equal to them all."""
-
-    def __init__(self, spark: SparkSession, path: str, fold: Callable[[DataFrame], DataFrame]):
-        self.table = store.VersionedTable(spark, path)
-        self.fold = fold
-
-    def add(self, rows: DataFrame, batch_id: int, fold_at: int = FOLD_AT) -> None:
-        """Write the rows of one batch, and list them unless the batch is listed already."""
-        path = self.table.new_version_path(str(batch_id))
-        rows.write.mode("errorifexists").parquet(path)
-        self.table.commit(lambda listed: None if any(_batch_of(f) >= batch_id for f in listed) else [*listed, path])
-        if len(self.table.folders()) >= fold_at:
-            self.table.rewrite(self.fold, label=str(batch_id))
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        """All batches folded together."""
-        return self.fold(self.table.read(schema))
-
-
-class KeyedResults(BatchTable):
-    """Rows of an update-mode aggregate: of each key, the row of the latest batch counts."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        super().__init__(spark, path, lambda rows: latest_per_key(rows, keys, ["batch_id"]))
-
-    def add(self, rows: DataFrame, batch_id: int, fold_at: int = FOLD_AT) -> None:
-        super().add(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, fold_at)
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        return super().read(schema).drop("batch_id")
+    """Rows added by micro-batches.
+
+    ``fold`` says which rows stand for those of several batches; it gets and returns the
+    columns of ``schema`` and ``batch_id``, and must not mind copies of a row or being applied twice.
+    ``time`` is the column that decides the day; without one, all rows lie in one partition.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    fold: Callable[[DataFrame], DataFrame]
+    time: str | None = None
+
+    def add(self, rows: DataFrame, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
+        """Append the rows of one batch; repeating a batch changes nothing that readers see."""
+        if batch_id and batch_id % merge_every == 0:
+            self.merge_small_files(batch_id, merge_every)
+        placed = self._placed(rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id")))
+        store.append(placed.hint("rebalance", "day"), self.path, partition_by="day")
+
+    def merge_small_files(self, before_batch: int, most_files: int = MERGE_EVERY) -> None:
+        """Write days of many small files again, keeping the rows of batches before ``before_batch`` that count.
+
+        Nothing may be added meanwhile, which holds between two batches of the stream.  A reader
+        that has listed a day's old files fails when they are replaced, and can be started again.
+        """
+        days = store.fragmented_partitions(self.spark, self.path, most_files)
+        if days:
+            is_null = F.col("day").isNull() if None in days else F.lit(False)
+            rows = self._stored().where(F.col("day").isin([d for d in days if d]) | is_null)
+            kept = self.fold(rows.where(F.col("batch_id") < before_batch).drop("day"))
+            store.replace_partitions(self._placed(kept), self.path, ["day"], self.schema.names[:1])
+
+    def read(self) -> DataFrame:
+        """The rows that count, of all batches."""
+        return self.fold(self._stored().drop("day")).drop("batch_id")
+
+    def _stored(self) -> DataFrame:
+        fields = [*self.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())]
+        return store.read_parquet_or_empty(self.spark, self.path, T.StructType(fields))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", utc_date(self.time) if self.time else F.lit(None).cast("date"))
+
+
+def keyed_results(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], time: str | None = None) -> BatchTable:
+    """Table of an update-mode aggregate: of each key, the row of the latest batch counts."""
+    return BatchTable(spark, path, schema, lambda rows: latest_per_key(rows, keys, ["batch_id"]), time)
+
+
+def summed_changes(spark: SparkSession, path: str, schema: T.StructType, key: str) -> BatchTable:
+    """Table of changes, one row per key and batch, that add up to each key's totals."""
+    totals = [F.sum(c).alias(c) for c in schema.names if c != key]
+    return BatchTable(
+        spark, path, schema,
+        lambda rows: rows.dropDuplicates([key, "batch_id"]).groupBy(key).agg(*totals, F.max("batch_id").alias("batch_id")),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from gridlens.functions.calendar import hour_start, truncate_ms
 from gridlens.operators.sequences import gap_sessions
-from gridlens.sources import messages, store
+from gridlens.sources import messages
 from gridlens.streaming import deltas
 from gridlens.streaming.runner import disk_state, start_batches
 
@@ -36,11 +36,14 @@ _REPLAYS = T.StructType(
         T.StructField("first", _FIRST_DELIVERY),
         T.StructField("n_deliveries", T.LongType()),
         T.StructField("last_broker_ts", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def _payloads(spark: SparkSession, root: str) -> deltas.BatchTable:
+    return deltas.keyed_results(spark, f"{root}/payloads", _REPLAYS, ["digest"])
+
+
 def start_dedup_replays(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start the per-payload delivery counter.
 
@@ -60,14 +63,14 @@ def start_dedup_replays(stream: DataFrame, root: str, **trigger) -> StreamingQue
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas.KeyedResults(batch.sparkSession, f"{root}/payloads", ["digest"]).add(batch, batch_id)
+        _payloads(batch.sparkSession, root).add(batch, batch_id)
 
     return start_batches(per_payload, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def dedup_replays(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct payload, identified by its first delivery."""
-    rows = deltas.KeyedResults(spark, f"{root}/payloads", ["digest"]).read(_REPLAYS)
+    rows = _payloads(spark, root).read()
     return rows.select(
         F.col("first.kafka_partition").alias("kafka_partition"),
         F.col("first.kafka_offset").alias("kafka_offset"),
@@ -86,11 +89,14 @@ _LATE = T.StructType(
         T.StructField("n_late", T.LongType()),
         T.StructField("max_delay_s", T.DoubleType()),
         T.StructField("sum_delay_s", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def _delays(spark: SparkSession, root: str) -> deltas.BatchTable:
+    return deltas.keyed_results(spark, f"{root}/regions", _LATE, ["region"])
+
+
 def start_late_arrivals(stream: DataFrame, root: str, threshold_s: float = 3600.0, **trigger) -> StreamingQuery:
     """Start the per-region delivery-delay monitor (every accepted delivery counts).
 
@@ -106,14 +112,14 @@ def start_late_arrivals(stream: DataFrame, root: str, threshold_s: float = 3600.
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas.KeyedResults(batch.sparkSession, f"{root}/regions", ["region"]).add(batch, batch_id)
+        _delays(batch.sparkSession, root).add(batch, batch_id)
 
     return start_batches(per_region, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per region: deliveries, late deliveries, worst and mean delay in seconds."""
-    rows = deltas.KeyedResults(spark, f"{root}/regions", ["region"]).read(_LATE)
+    rows = _delays(spark, root).read()
     return rows.select(
         "region",
         "n_messages",
@@ -130,11 +136,14 @@ _QUARANTINE_COUNTS = T.StructType(
         T.StructField("reason", T.StringType()),
         T.StructField("hour", T.TimestampType()),
         T.StructField("n_refused", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def _refusals(spark: SparkSession, root: str) -> deltas.BatchTable:
+    return deltas.keyed_results(spark, f"{root}/counts", _QUARANTINE_COUNTS, ["reason", "hour"], time="hour")
+
+
 def start_quarantine_counts(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start counting refused messages per reason and clock hour of broker time.
 
@@ -147,14 +156,14 @@ def start_quarantine_counts(stream: DataFrame, root: str, **trigger) -> Streamin
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas.KeyedResults(batch.sparkSession, f"{root}/counts", ["reason", "hour"]).add(batch, batch_id)
+        _refusals(batch.sparkSession, root).add(batch, batch_id)
 
     return start_batches(per_hour, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Refused messages per reason and broker hour."""
-    return deltas.KeyedResults(spark, f"{root}/counts", ["reason", "hour"]).read(_QUARANTINE_COUNTS)
+    return _refusals(spark, root).read()
 
 
 # --- outage sessions -------------------------------------------------------------------
@@ -164,11 +173,14 @@ _OUTAGES = T.StructType(
         T.StructField("region", T.StringType()),
         T.StructField("power_plant", T.StringType()),
         T.StructField("timestamp", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
+def _outages(spark: SparkSession, root: str) -> deltas.BatchTable:
+    return deltas.BatchTable(spark, f"{root}/outages", _OUTAGES, lambda rows: rows.dropDuplicates(_OUTAGES.names), time="timestamp")
+
+
 def start_outage_sessions(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
     """Start recording outage reports (status exactly ``outage``, plant known) per plant."""
 
@@ -180,9 +192,8 @@ def start_outage_sessions(stream: DataFrame, root: str, **trigger) -> StreamingQ
             "region",
             "power_plant",
             truncate_ms("timestamp").alias("timestamp"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        store.append(rows, f"{root}/outages", partition_by="batch_id")
+        _outages(batch.sparkSession, root).add(rows, batch_id)
 
     return start_batches(stream, handle, f"{root}/_checkpoint", **trigger)
 
@@ -194,9 +205,7 @@ def outage_sessions(spark: SparkSession, root: str, gap_seconds: float = 7200.0)
     late reports merge sessions as the data dictates, because sessions are
     derived from the stored reports each time they are read.
     """
-    rows = store.read_parquet_or_empty(spark, f"{root}/outages", _OUTAGES)
-    unique = rows.select("region", "power_plant", "timestamp").dropDuplicates()
-    sessions = gap_sessions(unique, ["region", "power_plant"], "timestamp", gap_seconds)
+    sessions = gap_sessions(_outages(spark, root).read(), ["region", "power_plant"], "timestamp", gap_seconds)
     return sessions.select(
         "region", "power_plant", "session_start", "session_end", F.col("n_events").alias("n_readings")
     )
@@ -260,9 +269,7 @@ class CurrentReadings(StatefulProcessor):
 
 
 def _kpi_table(spark: SparkSession, root: str) -> deltas.BatchTable:
-    return deltas.BatchTable(
-        spark, f"{root}/changes", lambda rows: rows.groupBy("region").agg(*[F.sum(c).alias(c) for c in _SUMS])
-    )
+    return deltas.summed_changes(spark, f"{root}/changes", _KPI_DELTA, "region")
 
 
 def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuery:
@@ -285,8 +292,8 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
     changes = readings.groupBy("part").transformWithStateInPandas(CurrentReadings(), _KPI_DELTA, "Update", "None")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = _kpi_table(batch.sparkSession, root)
-        table.add(table.fold(batch), batch_id)
+        per_region = batch.groupBy("region").agg(*[F.sum(c).alias(c) for c in _SUMS])
+        _kpi_table(batch.sparkSession, root).add(per_region, batch_id)
 
     with disk_state(stream.sparkSession):
         return start_batches(changes, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
@@ -294,7 +301,7 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
 
 def running_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per region: keys seen and means of production, consumption and frequency."""
-    merged = _kpi_table(spark, root).read(_KPI_DELTA)
+    merged = _kpi_table(spark, root).read()
     return merged.select(
         "region",
         F.col("n").cast("long").alias("n_readings"),

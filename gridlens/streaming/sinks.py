@@ -1,8 +1,8 @@
 """Streaming sinks into keyed stored tables: readings, alerts and quarantine.
 
 Each sink appends what a micro-batch decoded, with its order columns
-(``broker_ts``, ``kafka_partition``, ``kafka_offset``) and the batch number.
-The current row of a key is resolved on read, so:
+(``broker_ts``, ``kafka_partition``, ``kafka_offset``), to a table with one partition
+per UTC day.  The current row of a key is resolved on read, so:
 
 * a late message is simply another write - none is ever dropped;
 * a redelivered payload or a replayed micro-batch writes identical rows that
@@ -16,14 +16,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions import rules
 from gridlens.operators.keyed import KEY, latest_by_key, with_key_time
 from gridlens.schemas import MESSAGE, READING, READING_FIELDS
-from gridlens.sources import messages, store
+from gridlens.sources import messages
+from gridlens.streaming.deltas import BatchTable
 from gridlens.streaming.runner import start_batches
 
 ORDER = list(messages.ORDER_COLUMNS)
@@ -31,7 +31,24 @@ ORDER = list(messages.ORDER_COLUMNS)
 STREAM_READING = T.StructType(
     [T.StructField(c, MESSAGE[c].dataType) for c in ORDER]
     + [T.StructField(f.name, f.dataType) for f in READING.fields]
-    + [T.StructField("batch_id", T.LongType())]
+)
+
+_ALERT_ROWS = T.StructType(
+    [T.StructField(c, MESSAGE[c].dataType) for c in ORDER]
+    + [
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("anomaly_type", T.StringType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
+
+_QUARANTINE_ROWS = T.StructType(
+    [T.StructField(c, MESSAGE[c].dataType) for c in ORDER]
+    + [
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.BinaryType()),
+    ]
 )
 
 
@@ -62,8 +79,20 @@ class StreamTables:
         return f"{self.root}/_checkpoints/alerts"
 
 
-def _stamp(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+def _latest_delivery(rows: DataFrame) -> DataFrame:
+    return latest_by_key(with_key_time(rows), KEY, ORDER)
+
+
+def _readings(spark: SparkSession, tables: StreamTables) -> BatchTable:
+    return BatchTable(spark, tables.readings, STREAM_READING, _latest_delivery, time="timestamp")
+
+
+def _alerts(spark: SparkSession, tables: StreamTables) -> BatchTable:
+    return BatchTable(spark, tables.alerts, _ALERT_ROWS, _latest_delivery, time="timestamp")
+
+
+def _quarantine(spark: SparkSession, tables: StreamTables) -> BatchTable:
+    return BatchTable(spark, tables.quarantine, _QUARANTINE_ROWS, lambda rows: rows.dropDuplicates(["kafka_partition", "kafka_offset"]), time="broker_ts")
 
 
 def readings_batch_writer(tables: StreamTables):
@@ -72,8 +101,8 @@ def readings_batch_writer(tables: StreamTables):
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = messages.decode(batch).persist()
         try:
-            store.append(_stamp(messages.accepted(decoded), batch_id), tables.readings, "batch_id")
-            store.append(_stamp(messages.refused(decoded), batch_id), tables.quarantine, "batch_id")
+            _readings(batch.sparkSession, tables).add(messages.accepted(decoded), batch_id)
+            _quarantine(batch.sparkSession, tables).add(messages.refused(decoded), batch_id)
         finally:
             decoded.unpersist()
 
@@ -91,7 +120,7 @@ def alerts_batch_writer(tables: StreamTables, ratio: float = rules.OVERPRODUCTIO
             rules.anomaly_type(ratio).alias("anomaly_type"),
             rules.anomaly_description().alias("description"),
         )
-        store.append(_stamp(judged, batch_id), tables.alerts, "batch_id")
+        _alerts(batch.sparkSession, tables).add(judged, batch_id)
 
     return handle
 
@@ -108,43 +137,14 @@ def stream_alerts(stream: DataFrame, tables: StreamTables, **trigger) -> Streami
 
 def current_stream_readings(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """The keyed readings table: latest delivery per key wins."""
-    rows = store.read_parquet_or_empty(spark, tables.readings, STREAM_READING)
-    return latest_by_key(with_key_time(rows), KEY, ORDER).select(*READING_FIELDS)
-
-
-_ALERT_ROWS = T.StructType(
-    [T.StructField(c, MESSAGE[c].dataType) for c in ORDER]
-    + [
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("anomaly_type", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+    return _readings(spark, tables).read().select(*READING_FIELDS)
 
 
 def current_stream_alerts(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """The keyed alert table: latest alerting delivery per key wins."""
-    rows = store.read_parquet_or_empty(spark, tables.alerts, _ALERT_ROWS)
-    return latest_by_key(with_key_time(rows), KEY, ORDER).select(
-        "timestamp", "region", "anomaly_type", "description"
-    )
-
-
-_QUARANTINE_ROWS = T.StructType(
-    [T.StructField(c, MESSAGE[c].dataType) for c in ORDER]
-    + [
-        T.StructField("reason", T.StringType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+    return _alerts(spark, tables).read().select("timestamp", "region", "anomaly_type", "description")
 
 
 def stream_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Refused messages, one row per (partition, offset) however often a batch was replayed."""
-    rows = store.read_parquet_or_empty(spark, tables.quarantine, _QUARANTINE_ROWS)
-    return rows.dropDuplicates(["kafka_partition", "kafka_offset"]).select(
-        "kafka_partition", "kafka_offset", "broker_ts", "reason"
-    )
+    return _quarantine(spark, tables).read().select("kafka_partition", "kafka_offset", "broker_ts", "reason")

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridlens.functions import rules
 from gridlens.functions.calendar import hour_start
 from gridlens.sources import messages
-from gridlens.streaming.deltas import KeyedResults, digest
+from gridlens.streaming.deltas import BatchTable, digest, keyed_results
 from gridlens.streaming.runner import start_batches
 
 _HOUR = 3_600_000_000
@@ -40,16 +40,15 @@ def unique_payloads(stream: DataFrame) -> DataFrame:
     return decoded.withColumn("digest", digest("value")).dropDuplicates(["digest"])
 
 
-def _start(aggregated: DataFrame, root: str, keys: list[str], **trigger) -> StreamingQuery:
+def _start(aggregated: DataFrame, root: str, schema: T.StructType, keys: list[str], **trigger) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        KeyedResults(batch.sparkSession, f"{root}/windows", keys).add(batch, batch_id)
+        _table(batch.sparkSession, root, schema, keys).add(batch, batch_id)
 
     return start_batches(aggregated, handle, f"{root}/_checkpoint", output_mode="update", **trigger)
 
 
-def _windows(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return KeyedResults(spark, f"{root}/windows", keys).read(full)
+def _table(spark: SparkSession, root: str, schema: T.StructType, keys: list[str]) -> BatchTable:
+    return keyed_results(spark, f"{root}/windows", schema, keys, time="window_start")
 
 
 _WINDOW = ["region", "window_start"]
@@ -80,12 +79,12 @@ def start_hourly_region_load(stream: DataFrame, root: str, **trigger) -> Streami
             F.avg("consumption").alias("avg_consumption"),
         )
     )
-    return _start(aggregated, root, _WINDOW, **trigger)
+    return _start(aggregated, root, _LOAD, _WINDOW, **trigger)
 
 
 def hourly_region_load(spark: SparkSession, root: str) -> DataFrame:
     """Current per-region hourly windows: messages, mean production and consumption."""
-    rows = _windows(spark, root, _LOAD, _WINDOW)
+    rows = _table(spark, root, _LOAD, _WINDOW).read()
     return rows.select(
         "region",
         "window_start",
@@ -134,12 +133,12 @@ def start_sliding_frequency(stream: DataFrame, root: str, **trigger) -> Streamin
             F.min("frequency").alias("min_frequency"),
         )
     )
-    return _start(aggregated, root, _WINDOW, **trigger)
+    return _start(aggregated, root, _FREQ, _WINDOW, **trigger)
 
 
 def sliding_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Current sliding windows: message count, mean and minimum frequency."""
-    rows = _windows(spark, root, _FREQ, _WINDOW)
+    rows = _table(spark, root, _FREQ, _WINDOW).read()
     return rows.select(
         "region",
         "window_start",
@@ -174,9 +173,9 @@ def start_alert_counts(stream: DataFrame, root: str, **trigger) -> StreamingQuer
         )
         .agg(F.count(F.lit(1)).alias("n_alerts"))
     )
-    return _start(aggregated, root, _ALERT_WINDOW, **trigger)
+    return _start(aggregated, root, _ALERTS, _ALERT_WINDOW, **trigger)
 
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current alert counts per region, hourly window and type."""
-    return _windows(spark, root, _ALERTS, _ALERT_WINDOW)
+    return _table(spark, root, _ALERTS, _ALERT_WINDOW).read()

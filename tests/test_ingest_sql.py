@@ -11,7 +11,6 @@ from tests.frames import check_against_sql
 CASES = [
     ("load_history_csv", ingest.load_history_csv, ingest.LOAD_HISTORY_CSV_SQL, False),
     ("reject_history_rows", ingest.reject_history_rows, ingest.REJECT_HISTORY_ROWS_SQL, False),
-    ("compact_readings_table", ingest.compact_readings_table, ingest.COMPACT_READINGS_TABLE_SQL, False),
     ("export_summary_csv", ingest.export_summary_csv, ingest.EXPORT_SUMMARY_CSV_SQL, False),
     ("export_readings_csv", ingest.export_readings_csv, ingest.EXPORT_READINGS_CSV_SQL, False),
     ("formatted_region_report", ingest.formatted_region_report, ingest.FORMATTED_REGION_REPORT_SQL, False),
