@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.calendar import utc_date
+from gridlens.session import setting
 from gridlens.sources import store
 
 #: Small files are merged before every batch whose number is a multiple of this.
@@ -51,10 +52,12 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int, merge_every: int = MERGE_EVERY) -> None:
         """Append the rows of one batch; repeating a batch changes nothing that readers see."""
-        if batch_id and batch_id % merge_every == 0:
-            self.merge_small_files(batch_id, merge_every)
-        placed = self._placed(rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id")))
-        store.append(placed.hint("rebalance", "day"), self.path, partition_by="day")
+        # Spark turns adaptive plans off in stateful streams, and with them the hint that keeps a day in few files
+        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            if batch_id and batch_id % merge_every == 0:
+                self.merge_small_files(batch_id, merge_every)
+            placed = self._placed(rows.select(*self.schema.names, F.lit(batch_id).cast("long").alias("batch_id")))
+            store.append(placed.hint("rebalance", "day"), self.path, partition_by="day")
 
     def merge_small_files(self, before_batch: int, most_files: int = MERGE_EVERY) -> None:
         """Write days of many small files again, keeping the rows of batches before ``before_batch`` that count.

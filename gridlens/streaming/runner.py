@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlens.session import setting
 from gridlens.sources import messages, store
 
 
@@ -58,19 +59,10 @@ def start_batches(
     return writer.start()
 
 
-@contextmanager
-def disk_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB; the session's own choice is put back after."""
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+def disk_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started inside keep their state in RocksDB."""
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    return setting(spark, "spark.sql.streaming.stateStore.providerClass", provider)
 
 
 def run_to_end(query: StreamingQuery) -> None:
