@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -163,14 +163,31 @@ def _usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("vec_id").isNotNull() & finite & some).select(F.col("vec_id").cast("long").alias("vec_id"), value.alias("embedding"))
 
 
+def in_cells(index: DataFrame, searches: DataFrame, cell_rows: int) -> DataFrame:
+    """Candidates and queries of each partition, dealt to cells of about ``cell_rows`` of each.
+
+    Every query of a partition meets every candidate of it in exactly one cell.
+    """
+    pieces = [df.groupBy("part").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias(name)) for df, name in ((index, "columns"), (searches, "rows"))]
+    shape = F.broadcast(pieces[0].join(pieces[1], "part"))  # a row per partition
+    own = F.xxhash64("vec_id")
+    every = lambda pieces: F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+    candidates = index.join(shape, "part").withColumn("row", every("rows")).withColumn("column", F.pmod(own, F.col("columns")))
+    queries = searches.join(shape, "part").withColumn("column", every("columns")).withColumn("row", F.pmod(own, F.col("rows")))
+    cell = F.col("part").cast("long") * (1 << 32) + F.col("column") * F.col("rows") + F.col("row")
+    return candidates.select(cell.alias("cell"), "vec_id", "embedding", F.lit(False).alias("is_query")).unionByName(
+        queries.select(cell.alias("cell"), "vec_id", "embedding", F.lit(True).alias("is_query"))
+    )
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, most_fitted: int = 10_000, cell_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for every row of ``queries``, by inner product.
 
     Both have ``vec_id`` and ``embedding``.  Partitions are learned from at most
     ``most_fitted`` vectors (those of smallest id hash); every row is indexed in
-    its most probable partition and every query searches several.  Partitions of
-    more than ``cell_rows`` rows, such as those of a much repeated vector, are
-    split into cells that are searched separately.
+    its most probable partition and every query searches several.  Partitions with
+    more than ``cell_rows`` rows or queries, such as those of a much repeated vector,
+    are split into cells that are searched separately, so no task holds more.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to
     the smaller vec_id.  A row is no neighbour of its own id.  Rows without an id
@@ -185,17 +202,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, most_fitted: in
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most_fitted).collect()
     router = fit_router(np.array([r["embedding"] for r in sample]), k)
     index = stored(rows.mapInArrow(_place(router, 1), PLACED_DDL), "index")
-    cells = F.broadcast(index.groupBy("part").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("cells")))  # a row per partition
-
-    def cell(number: Column) -> Column:
-        return (F.col("part").cast("long") * (1 << 32) + number).alias("cell")
-
-    candidates = index.join(cells, "part").select(cell(F.pmod(F.xxhash64("vec_id"), F.col("cells"))), "vec_id", "embedding", F.lit(False).alias("is_query"))
-    searches = (
-        asked.mapInArrow(_place(router, router.probes), PLACED_DDL).join(cells, "part")
-        .select("part", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("number"), "vec_id", "embedding")
-        .select(cell(F.col("number")), "vec_id", "embedding", F.lit(True).alias("is_query"))
-    )
-    found = candidates.unionByName(searches).repartition("cell").sortWithinPartitions("cell").mapInArrow(_search(k), "query_id long, vec_id long, score double")
+    searches = stored(asked.mapInArrow(_place(router, router.probes), PLACED_DDL), "searches")
+    found = in_cells(index, searches, cell_rows).repartition("cell").sortWithinPartitions("cell").mapInArrow(_search(k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,7 +8,7 @@ import hashlib
 import numpy as np
 import zstandard
 
-from gridlens.llm.neighbours import nearest
+from gridlens.llm.neighbours import in_cells, nearest
 from gridlens.llm.storage import file_system, open_file, qualified
 from gridlens.llm.token_files import read_token_files, write_token_files
 from gridlens.llm.tokens import tokenizer_path
@@ -53,6 +53,15 @@ def test_nearest_finds_most_true_neighbours(spark):
     assert nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_no_cell_holds_many_queries_or_candidates_and_no_pair_is_missed(spark):
+    index = spark.range(500).selectExpr("id AS vec_id", "array(1d) AS embedding", "if(id < 450, 0, 1) AS part")
+    searches = spark.range(1000, 1400).selectExpr("id AS vec_id", "array(1d) AS embedding", "if(id < 1390, 0, 1) AS part")
+    cells = in_cells(index, searches, cell_rows=50).toPandas()
+    assert cells.groupby(["cell", "is_query"]).size().max() < 100
+    pairs = cells[cells.is_query].merge(cells[~cells.is_query], on="cell")
+    assert len(pairs) == len(pairs[["vec_id_x", "vec_id_y"]].drop_duplicates()) == 450 * 390 + 50 * 10
+
+
 def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, work_dir):
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     assert file_system(qualified(spark, work_dir))[1] == work_dir
