@@ -84,6 +84,7 @@ def compact_readings(spark: SparkSession, database: str) -> DataFrame:
         rows = compacted.where(F.col("load") == version).unionByName(readings.where(F.col("load").isin(added)))
         version = catalog.next_write_seq()
         catalog.put_load(keyed.latest_writes(rows), f"{database}.compacted_readings", version, replace=False)
+    if added or version is None:
         catalog.show_compacted(spark, database, version, loads)
     return spark.table(f"{database}.stored_readings")
 

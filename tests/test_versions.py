@@ -54,6 +54,12 @@ def test_compaction_changes_no_current_reading_and_later_writes_win(spark, tmp_p
     assert len(catalog.stored_loads(spark, f"{database}.compacted_readings")) == 2
 
 
+def test_compaction_of_an_empty_table(spark, tmp_path):
+    database = f"grid_{uuid.uuid4().hex[:12]}"
+    catalog.create_tables(spark, database, str(tmp_path), ["readings", "compacted_readings"])
+    assert upkeep.compact_readings(spark, database).count() == 0
+
+
 @pytest.mark.parametrize("time", [None, "at"])
 def test_batches_count_once_and_merging_files_changes_nothing(spark, tmp_path, time):
     schema = T.StructType.fromDDL("k string, v long, at timestamp")
