@@ -6,37 +6,37 @@ import numpy as np
 import pyarrow as pa
 
 from gridlens.llm import jobs
-from gridlens.llm.language_model import CONTEXTS, DISCOUNT, SAMPLES, Bucket, Totals, _first_sums, _seated_sums, packed, score_documents, seat
+from gridlens.llm.language_model import DISCOUNT, END, ask_and_answer, score_documents, seat, token_pairs, unpacked
 
 
-def bucket_of(words: np.ndarray, counts: np.ndarray) -> Bucket:
-    """A bucket with every pair of the given words and all contexts; ``counts`` has a row per word."""
-    pack = lambda x, t: pa.array([packed(x, t)], pa.binary())
-    return Bucket(pa.table({
-        "words": pack(words, "<u8"), "spread": pack(np.full(len(words), CONTEXTS), "<u2"),
-        "contexts": pack(np.tile(np.arange(CONTEXTS), len(words)), "u1"), "counts": pack(counts.ravel(), "<u4"),
-    }))
+def name_of(word: str) -> int:
+    return next(int(n) for n in token_pairs(pa.array([word]), 1).names if n != END)
 
 
-def test_probabilities_after_each_context_add_up_to_one():
+def test_probabilities_after_each_context_add_up_to_one(spark):
     draw = np.random.default_rng(1)
-    counts = [draw.poisson(draw.exponential(1.0, (n, 1)) ** 3 * draw.exponential(0.2, CONTEXTS)) for n in (300, 200)]
-    counts[0][7] = 0  # the unknown word: never seen
-    buckets = [bucket_of(np.arange(len(c)) * 2 + i, c) for i, c in enumerate(counts)]
-    sums = np.sum([_first_sums(b, draw, None).column(0).to_pylist()[0] for b in buckets], axis=0)
-    customers, tables = sums[3:-1].reshape(2, CONTEXTS)
-    first = Totals(*sums[:3].tolist(), customers, tables[None], sums[-1:])
-    seeded = lambda i: np.random.default_rng([5, i])
-    seated = np.sum([_seated_sums(first)(b, seeded(i), None).column(0).to_pylist()[0] for i, b in enumerate(buckets)], axis=0).reshape(SAMPLES, -1)
-    totals = Totals(*sums[:3].tolist(), customers, seated[:, :-1], seated[:, -1])
-    after = np.zeros(CONTEXTS)
-    for i, b in enumerate(buckets):
-        chances = b.probabilities(first, totals, seeded(i))
-        assert (chances > 0).all()
-        unseen = b.word_counts[b.word] == 0  # all unknown words share one probability
-        once = unseen & (b.word == 7) if i == 0 else np.zeros(len(unseen), bool)
-        after += np.bincount(b.context, chances * (~unseen | once), CONTEXTS)
-    assert np.allclose(after, 1, atol=1e-9)
+    texts = [" ".join(f"w{int(x)}" for x in draw.exponential(40, 60)) for _ in range(200)]  # made-up words
+    known = sorted({word for text in texts for word in text.split()})
+    contexts = [*known[:60], "new"]
+    texts += [" ".join(f"{context} {word}" for word in (*known, "unknown")) + f" {context}" for context in contexts]
+    rows = [(0, i, text, i < 200) for i, text in enumerate(texts)]
+    answers, _ = ask_and_answer(spark.createDataFrame(rows, "block int, doc_id long, text string, train boolean").coalesce(1), side=3, seed=5)
+    found = answers.orderBy("cell").collect()
+    chances = 10 ** np.concatenate([unpacked(r["scores"], "<f4") for r in found]).astype(float)
+    pairs = token_pairs(pa.array(texts), 3)
+    assert len(found) == 9 and len(chances) == len(pairs.cell) and (chances > 0).all()
+    for context in contexts:  # all unknown words share one probability
+        own = (pairs.names[pairs.context] == name_of(context)) & (pairs.names[pairs.word] != name_of("new"))
+        assert own.sum() == len(known) + 2
+        assert np.isclose(chances[own].sum(), 1, atol=1e-5)
+
+
+def test_every_word_is_a_context_of_its_own(spark):
+    pairs = [f"first{i} second{i}" for i in range(600)]  # made-up words
+    rows = [(i, text, True) for i, text in enumerate(pairs * 20)]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()
+    assert len(found) == len(rows)
+    assert min(r["score"] for r in found) > -np.log10(600) - 0.2  # only the first word is uncertain
 
 
 def test_seating_follows_the_exact_distribution():
