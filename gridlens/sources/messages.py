@@ -70,10 +70,15 @@ def decode(messages: DataFrame) -> DataFrame:
     listed = F.concat(F.lit("["), text, F.lit("]"))
     structure = F.from_json(listed, _STRUCTURE, _JSON)
     numbers = F.from_json(listed, _NUMBERS, _JSON)
-    parsed = messages.select(
+    # Exploding the parses as one element keeps them in one place: Spark would copy them into every field and filter that uses them.
+    once = messages.select(
         "kafka_partition", "kafka_offset", "broker_ts", "value",
-        F.when(F.size(structure) == 1, F.get(structure, F.lit(0))).alias("_s"), F.get(numbers, F.lit(0)).alias("_n"),
-        F.is_valid_utf8(text).alias("_utf8"),
+        F.explode(F.array(F.struct(structure.alias("s"), numbers.alias("n"), F.is_valid_utf8(text).alias("utf8")))).alias("_parsed"),
+    )
+    parsed = once.select(
+        "kafka_partition", "kafka_offset", "broker_ts", "value",
+        F.when(F.size("_parsed.s") == 1, F.get("_parsed.s", F.lit(0))).alias("_s"), F.get("_parsed.n", F.lit(0)).alias("_n"),
+        F.col("_parsed.utf8").alias("_utf8"),
     )
     not_json = (
         F.col("value").isNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,39 +231,55 @@ _KPI_DELTA = T.StructType(
 _SUMS = [f.name for f in _KPI_DELTA.fields[1:]]
 
 _MEASURES = ["production", "consumption", "frequency"]
-#: Keys are spread over so many groups by their hash, so a busy region is no hotter than others.
+#: What the state keeps of a reading, eight bytes each; missing measures are NaN.
+_KEPT = np.dtype([("time", "<i8"), *((c, "<i8") for c in ORDER), *((c, "<f8") for c in _MEASURES)])
+#: Readings of a region are kept together for so many hours.  Longer spans need fewer calls to the state, shorter ones write less for a late reading.
+SPAN_HOURS = 6
+#: Spans are spread over so many groups by their hash, so a busy region is no hotter than others.
 KEY_GROUPS = 512
 
 
 class CurrentReadings(StatefulProcessor):
-    """Keeps the current reading of every key, and tells how new readings change each region's totals."""
+    """Keeps the current reading of every key, and tells how new readings change each region's totals.
+
+    Every call to the state costs far more than handling a reading, so the readings of a
+    region and some hours are kept as one value: calls grow with the time that a batch covers, not with its readings.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        places = [f"{c} long" for c in ORDER] + [f"{c} double" for c in _MEASURES]
-        self.current = handle.getMapState("current", "region string, time long", ", ".join(places))
+        self.current = handle.getMapState("spans", "region string, span long", "readings binary")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        newest: dict[tuple, tuple] = {}
-        for frame in rows:
-            values = [frame[c].tolist() for c in ("region", "time", *ORDER, *_MEASURES)]
-            for region, time, *reading in zip(*values, strict=True):
-                if (region, time) not in newest or newest[region, time][: len(ORDER)] < tuple(reading[: len(ORDER)]):
-                    newest[region, time] = tuple(reading)
-        totals: dict[str, list] = {}
-        for place, reading in newest.items():
-            known = self.current.getValue(place)
-            if known is not None and tuple(known[: len(ORDER)]) >= reading[: len(ORDER)]:
-                continue
-            self.current.updateValue(place, reading)
-            total = totals.setdefault(place[0], [0] * len(_SUMS))
-            total[0] += known is None
-            for sign, values in ((1, reading), (-1, known or ())):
-                for i, value in enumerate(values[len(ORDER) :]):
-                    if value is not None and value == value:
-                        total[1 + 2 * i] += sign * value
-                        total[2 + 2 * i] += sign
-        if totals:
-            yield pd.DataFrame([[region, *total] for region, total in totals.items()], columns=["region", *_SUMS])
+        arrived = pd.concat(list(rows), ignore_index=True)
+        place = arrived.groupby(["region", "span"]).ngroup().to_numpy()
+        spans = list(arrived[["region", "span"]].iloc[np.unique(place, return_index=True)[1]].itertuples(index=False, name=None))
+        new = np.empty(len(arrived), _KEPT)
+        for c in _KEPT.names:
+            new[c] = arrived[c]
+        stored = [self.current.getValue(span) for span in spans]
+        known = [np.frombuffer(value[0], _KEPT) if value else np.empty(0, _KEPT) for value in stored]
+        readings = np.concatenate([new, *known])
+        place = np.concatenate([place, np.repeat(np.arange(len(spans)), [len(k) for k in known])])
+        is_known = np.arange(len(readings)) >= len(new)
+        # of each key the last one counts; a redelivery of the known reading changes nothing
+        order = np.lexsort((is_known, *[readings[c] for c in reversed(ORDER)], readings["time"], place))
+        readings, place, is_known = readings[order], place[order], is_known[order]
+        last = np.append((place[1:] != place[:-1]) | (readings["time"][1:] != readings["time"][:-1]), True)
+        key_of = np.cumsum(last) - last
+        changed = ~is_known[last]
+        replaced = is_known & changed[key_of]
+        added = last & changed[key_of]
+        touched = np.unique(place[added])
+        now, span_of = readings[last], place[last]
+        for i, start, end in zip(touched, np.searchsorted(span_of, touched), np.searchsorted(span_of, touched, "right"), strict=True):
+            self.current.updateValue(spans[i], (now[start:end].tobytes(),))
+        if len(touched):
+            sign = added.astype(np.int64) - replaced
+            changes = {"region": np.array([region for region, _ in spans], object)[place], "n": sign}
+            for short, c in zip("pcf", _MEASURES, strict=True):
+                present = ~np.isnan(readings[c])
+                changes |= {f"sum_{short}": np.where(present, readings[c], 0.0) * sign, f"n_{short}": present * sign}
+            yield pd.DataFrame(changes)[sign != 0].groupby("region", as_index=False).sum()[["region", *_SUMS]]
 
     def close(self) -> None:
         pass
@@ -288,7 +305,8 @@ def start_running_kpis(stream: DataFrame, root: str, **trigger) -> StreamingQuer
         "production",
         "consumption",
         "frequency",
-    ).withColumn("part", F.pmod(F.xxhash64("region", "time"), F.lit(KEY_GROUPS)))
+    ).withColumn("span", F.floor(F.col("time") / F.lit(SPAN_HOURS * 3_600_000_000)))
+    readings = readings.withColumn("part", F.pmod(F.xxhash64("region", "span"), F.lit(KEY_GROUPS)))
     changes = readings.groupBy("part").transformWithStateInPandas(CurrentReadings(), _KPI_DELTA, "Update", "None")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

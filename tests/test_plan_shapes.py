@@ -6,6 +6,8 @@ import contextlib
 import io
 
 from gridlens.plans import alerts, readings, reports
+from gridlens.sources import messages
+from gridlens.sources.tables import MESSAGES, read_table
 from tests.conftest import data_dir
 
 
@@ -110,3 +112,8 @@ def test_keyed_join_reuses_the_resolution_shuffle(spark):
     # one shuffle per keyed table, none added for the join on the same key
     assert plan.count("Exchange hashpartitioning(region") == 2
     assert "SortMergeJoin" in plan
+
+
+def test_messages_are_parsed_once_for_all_fields_and_filters(spark):
+    received = messages.accepted(messages.decode(read_table(spark, data_dir("sf0.001"), MESSAGES)))
+    assert received._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2  # as text and as numbers

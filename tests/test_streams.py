@@ -13,6 +13,7 @@ import math
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -272,6 +273,40 @@ def test_running_kpis_equal_batch_overview_of_keyed_rows(spark, parts):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9), (region, name, a, b)
 
 
+class _CountedState:
+    """Stands for the engine's state and counts the calls to it."""
+
+    def __init__(self):
+        self.values, self.calls = {}, 0
+
+    def getMapState(self, *_):
+        return self
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.values.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.values[key] = value
+
+
+def test_state_calls_of_live_figures_do_not_grow_with_the_readings_of_an_hour():
+    state, processor = _CountedState(), monitors.CurrentReadings()
+    processor.init(state)
+
+    def send(times, offset, production):
+        rows = pd.DataFrame({"region": "Nord", "span": 7, "time": times, "broker_ts": 1, "kafka_partition": 0, "kafka_offset": offset,
+                             "production": production, "consumption": math.nan, "frequency": 50.0})
+        return [tuple(r) for frame in processor.handleInputRows((0,), iter([rows]), None) for r in frame.itertuples(index=False)]
+
+    assert send(range(1000), 5, 2.0) == [("Nord", 1000, 2000.0, 1000, 0.0, 0, 50_000.0, 1000)]
+    assert state.calls == 2
+    assert send([3, 3, 2000], [6, 7, 8], [9.0, 4.0, 1.0]) == [("Nord", 1, 3.0, 1, 0.0, 0, 50.0, 1)]  # one replaced, one new
+    assert send([3, 4], [7, 4], 8.0) == []  # delivered again, and late
+    assert state.calls == 5
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_quarantine_counts_match_brute_force(spark, parts):
     counts = collections.Counter()
