@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.calendar import truncate_ms, utc_date
+from gridlens.functions.measures import nan_to_null
 from gridlens.functions.text import region_normal_form
 from gridlens.operators import alerts, keyed
-from gridlens.schemas import READING_FIELDS, STORED_READING
+from gridlens.schemas import MEASURES, READING_FIELDS, STORED_READING
 from gridlens.session import broadcast_if_small, fresh_folder, materialize
 from gridlens.sources import catalog, store
 from gridlens.sources.tables import ALERTS, FORECASTS, READINGS, read_table, table_path
@@ -98,28 +99,29 @@ def refresh_current_readings(new_readings: DataFrame, database: str) -> DataFram
     The view holds one row per key, so reports read it as it is, without a shuffle to resolve writes.
     Only months of which readings arrive are written again, next to what they replace; then the
     view moves to them in one step.  A load that failed leaves the view as it was, and one that is repeated
-    changes nothing.  ``change`` is ``added`` for new keys and ``changed`` where a value differs.
+    changes nothing.  ``change`` is ``added`` for new keys and ``changed`` where a value differs; it is stored with
+    the rows, so new and stored readings meet in one shuffle and are written once.
     The database needs the table ``current_versions`` of ``gridlens.sources.catalog``, and one refresh at a time.
     """
     spark = new_readings.sparkSession
     view, versions = f"{database}.current_readings", f"{database}.current_versions"
-    values = [f for f in READING_FIELDS if f not in keyed.KEY]
-    arrived = materialize(keyed.current_readings(new_readings))
+    arrived = new_readings.select(
+        *[truncate_ms(c).alias(c) if c == "timestamp" else nan_to_null(c).alias(c) if c in MEASURES else c for c in READING_FIELDS], "write_seq", F.lit(True).alias("_new")
+    )
     month = F.coalesce(F.trunc(utc_date("timestamp"), "month").cast("string"), F.lit(""))
     months = {r["month"] for r in arrived.select(month.alias("month")).distinct().collect()}
-    loads = catalog.shown_loads(spark, view)
-    stored = catalog.rows_of_loads(spark.table(versions), {m: n for m, n in loads.items() if m in months})
-    both = arrived.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
-    row = F.struct(F.struct(*values).alias("values"), "write_seq")
-    merged = materialize(both.groupBy(*keyed.KEY).agg(
-        F.max_by(row, "write_seq").alias("now"), F.max_by(row, F.when(~F.col("_new"), F.col("write_seq"))).alias("before")
-    ))
-    if not merged.where("before IS NULL OR now.write_seq > before.write_seq").isEmpty():
-        version = catalog.next_write_seq()
-        catalog.put_load(merged.select(*keyed.KEY, "now.values.*", "now.write_seq"), versions, version)
-        catalog.show_loads(spark, view, versions, loads | dict.fromkeys(months, version))
-    change = F.when(F.col("before").isNull(), "added").when(~F.col("now.values").eqNullSafe(F.col("before.values")), "changed")
-    return merged.select(*keyed.KEY, change.alias("change"), "now.write_seq").where("change IS NOT NULL")
+    loads, version = catalog.shown_loads(spark, view), catalog.next_write_seq()
+    if months:
+        stored = catalog.rows_of_loads(spark.table(versions), {m: n for m, n in loads.items() if m in months})
+        both = arrived.unionByName(stored.drop("change").withColumn("_new", F.lit(False)))
+        latest = Window.partitionBy("timestamp", "region").orderBy(F.desc("write_seq"), "_new")  # a repeated write leaves the stored one
+        values = F.struct(*[f for f in READING_FIELDS if f not in keyed.KEY])
+        before = F.first(F.when(~F.col("_new"), values), ignorenulls=True).over(latest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        merged = both.select("*", F.row_number().over(latest).alias("_position"), before.alias("_before")).where("_position = 1")
+        change = F.when(F.col("_before").isNull(), "added").when(~values.eqNullSafe(F.col("_before")), "changed")
+        catalog.put_load(merged.withColumn("change", change), versions, version, replace=False, gather=False)
+        catalog.show_loads(spark, view, versions, loads | dict.fromkeys(months, version), ["change"])
+    return spark.table(versions).where((F.col("load") == version) & F.col("change").isNotNull()).select(*keyed.KEY, "change", "write_seq")
 
 
 # --- alerts ----------------------------------------------------------------------------

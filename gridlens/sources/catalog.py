@@ -37,7 +37,7 @@ _REFUSED_DDL = "source_file STRING, line_no BIGINT, reason STRING, raw_region ST
 
 _CURRENT_DDL = """
 timestamp TIMESTAMP, region STRING, power_plant STRING, consumer_type STRING, production DOUBLE, consumption DOUBLE,
-voltage DOUBLE, frequency DOUBLE, equipment_status STRING, write_seq BIGINT"""
+voltage DOUBLE, frequency DOUBLE, equipment_status STRING, write_seq BIGINT, change STRING"""
 
 TABLES = {
     "readings": _READINGS_DDL, "anomalies": _ALERTS_DDL, "forecasts": _FORECASTS_DDL, "refused_lines": _REFUSED_DDL, "current_versions": _CURRENT_DDL,
@@ -63,18 +63,19 @@ def next_write_seq() -> int:
     return time.time_ns() // 1_000
 
 
-def put_load(rows: DataFrame, table: str, load: int, replace: bool = True) -> None:
+def put_load(rows: DataFrame, table: str, load: int, replace: bool = True, gather: bool = True) -> None:
     """Store ``rows`` as one load; what an earlier attempt under the same number wrote is replaced.
 
     Rows read from ``table`` itself can be stored there with ``replace`` off, under a number not used before.
     Rows without a time get no month.  Large months are written by several tasks, small ones are not split.
+    With ``gather`` off rows are written where they are, without another shuffle, which suits rows that were just grouped.
     """
     columns = [c for c in rows.sparkSession.table(table).columns if c not in ("load", "month")]
     timed = "timestamp" in columns
     month = F.trunc(utc_date("timestamp"), "month") if timed else F.lit(None).cast("date")
     rows.sparkSession.sql(
         f"INSERT {'OVERWRITE' if replace else 'INTO'} TABLE {table} PARTITION (load = {int(load)}, month) "
-        f"SELECT /*+ REBALANCE(month) */ * FROM {{rows}} SORT BY month{', timestamp' if timed else ''}",
+        f"SELECT {'/*+ REBALANCE(month) */ ' if gather else ''}* FROM {{rows}} SORT BY month{', timestamp' if timed else ''}",
         rows=rows.select(*columns, month.alias("month")),
     )
 
@@ -96,9 +97,9 @@ def _in_loads(loads: dict[str, int]) -> str:
     return " OR ".join(f"({m})" for m in months) or "false"
 
 
-def show_loads(spark: SparkSession, view: str, table: str, loads: dict[str, int]) -> None:
-    """Let ``view`` show the given load of each month of ``table``; readers see all of the change or nothing of it."""
-    columns = ", ".join(c for c in spark.table(table).columns if c not in ("load", "month"))
+def show_loads(spark: SparkSession, view: str, table: str, loads: dict[str, int], hidden: Sequence[str] = ()) -> None:
+    """Let ``view`` show the given load of each month of ``table``, without ``hidden`` columns; readers see all of the change or nothing of it."""
+    columns = ", ".join(c for c in spark.table(table).columns if c not in ("load", "month", *hidden))
     spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('loads' = '{json.dumps(loads)}') AS SELECT {columns} FROM {table} WHERE {_in_loads(loads)}")
 
 

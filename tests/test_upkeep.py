@@ -199,6 +199,16 @@ def test_current_readings_are_kept_up_to_date(spark, odd, tmp_path, monkeypatch)
         assert upkeep.refresh_current_readings(again, base).count() == 0 and view() == expected
 
 
+def test_a_load_of_current_readings_is_written_once(spark, small, tmp_path, monkeypatch):
+    base = database()
+    catalog.create_tables(spark, base, f"{tmp_path}/current", ["current_versions"])
+    monkeypatch.setattr(upkeep, "materialize", lambda _: pytest.fail("rows were stored on the way"))
+    stored = stored_readings(spark, small)
+    changes = upkeep.refresh_current_readings(stored.unionByName(stored), base)  # every write arrives twice
+    assert changes.count() == spark.table(f"{base}.current_readings").count() == keyed.current_readings(stored).count()
+    assert "change" not in spark.table(f"{base}.current_readings").columns
+
+
 def test_reports_read_the_stored_current_readings_without_a_shuffle_by_key(spark, small, tmp_path):
     base = database()
     catalog.create_tables(spark, base, f"{tmp_path}/current", ["current_versions"])
