@@ -12,8 +12,9 @@ how many customers and tables its contexts and words have there.  These sums are
 file per row and column.  A probability uses the sums of the very seating that it
 is taken from, so those of all words after a context add up to one.
 
-Texts are grouped in blocks of some megabytes; a block asks each cell for the probabilities
-of its distinct pairs.  No part of the model is held in one place.
+The task that reads some texts cuts them into blocks of some megabytes and keeps each in a file.
+A block asks each cell for the probabilities of its distinct pairs, so only pairs are shuffled,
+never texts.  No part of the model is held in one place.
 """
 
 from __future__ import annotations
@@ -25,12 +26,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.storage import Mapper, batch_of, grouped, open_file, qualified, write_file
 from gridlens.llm.words import byte_table, runs, text_bytes, word_hashes
-from gridlens.session import fresh_folder, materialize
+from gridlens.session import fresh_folder, shuffled_once
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Tokens are known by so many bits of their hash.
@@ -195,11 +197,11 @@ def parent_chance(totals: Totals, word_counts: np.ndarray, guests: np.ndarray, t
     return (guests - DISCOUNT * tables + (STRENGTH + DISCOUNT * all_tables) * base) / (STRENGTH + all_guests)
 
 
-_ASKED = "cell int, block int, n_words long, n_pairs long, contexts binary, spread binary, words binary, pairs binary, counts binary"
-QUESTIONS = pa.schema([("cell", pa.int32()), ("block", pa.int32()), ("n_words", pa.int64()), ("n_pairs", pa.int64()), *((c, pa.binary()) for c in ("contexts", "spread", "words", "pairs", "counts"))])
+_ASKED = "cell int, block long, file string, n_words long, n_pairs long, contexts binary, spread binary, words binary, pairs binary, counts binary"
+QUESTIONS = pa.schema([("cell", pa.int32()), ("block", pa.int64()), ("file", pa.string()), ("n_words", pa.int64()), ("n_pairs", pa.int64()), *((c, pa.binary()) for c in ("contexts", "spread", "words", "pairs", "counts"))])
 SUMS = pa.schema([("line", pa.int32()), ("sums", pa.binary())])
 FILES = pa.schema([("line", pa.int32()), ("file", pa.string()), ("totals", pa.list_(pa.int64()))])
-ANSWERS = pa.schema([("block", pa.int32()), ("cell", pa.int32()), ("counts", pa.binary()), ("scores", pa.binary())])
+ANSWERS = pa.schema([("block", pa.int64()), ("file", pa.string()), ("cell", pa.int32()), ("counts", pa.binary()), ("scores", pa.binary())])
 SCORES = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
@@ -241,11 +243,35 @@ def _table(data: bytes) -> np.ndarray:
     return rows
 
 
-def _ask(side: int) -> Mapper:
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
+    """All rows in their order, cut into tables of about ``most`` bytes of text; a longer text is not cut."""
+    held, size = [], 0
+    for batch in batches:
+        _, bounds = text_bytes(batch.column("text"))
+        for start, end in runs(bounds, max(most // 8, 1)):
+            held.append(batch.slice(start, end - start))
+            size += int(bounds[end] - bounds[start])
+            if size >= most:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _keep(folder: str, texts: pa.Table) -> str:
+    """Write the texts of a block to a compressed file; returns its name."""
+    data = pa.BufferOutputStream()
+    with pa.ipc.new_stream(data, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(texts)
+    return write_file(folder, ".texts", iter([data.getvalue().to_pybytes()]))[0]
+
+
+def _ask(folder: str, side: int, block_bytes: int) -> Mapper:
     """Per block and cell: its distinct pairs, and how often each occurs in training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in grouped(batches, "block"):
+        for number, block in enumerate(_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+            file = _keep(folder, block.select(["doc_id", "text"]))
             pairs = token_pairs(block.column("text").combine_chunks(), side)
             train = np.repeat(np.array(block.column("train").to_pylist(), bool), pairs.sizes)
             counts = np.bincount(pairs.at[train], minlength=len(pairs.cell))
@@ -253,7 +279,7 @@ def _ask(side: int) -> Mapper:
                 contexts, spread = np.unique(pairs.context[own], return_counts=True)
                 words, word_at = np.unique(pairs.word[own], return_inverse=True)
                 yield batch_of(QUESTIONS, [
-                    [cell], [block.column("block")[0].as_py()], [len(words)], [len(word_at)], [_steps(pairs.names[contexts])], [packed(spread, "<u4")],
+                    [cell], [number], [file], [len(words)], [len(word_at)], [_steps(pairs.names[contexts])], [packed(spread, "<u4")],
                     [_steps(pairs.names[words])], [packed(word_at, "<u4")], [packed(counts[own], "<u4")],
                 ])
 
@@ -323,20 +349,20 @@ def _answers(first: Totals, totals: Totals, side: int) -> Callable[[Cell, np.ran
         scores, counts = np.log10(found / SAMPLES)[cell.at], word_counts[cell.word_at]
         cuts = lambda column: np.cumsum(rows.column(column).to_numpy())[:-1]
         return batch_of(ANSWERS, [
-            rows.column("block").combine_chunks(), rows.column("cell").combine_chunks(),
+            *(rows.column(name).combine_chunks() for name in ("block", "file", "cell")),
             [packed(x, "<u4") for x in np.split(counts, cuts("n_words"))], [packed(x, "<f4") for x in np.split(scores, cuts("n_pairs"))],
         ])
 
     return run
 
 
-def _score(totals: Totals, side: int) -> Mapper:
-    """Sums over the tokens of each text; a block's texts come before its answers, which are in the order of its pairs."""
+def _score(folder: str, totals: Totals, side: int) -> Mapper:
+    """Sums over the tokens of each text of a block; the answers to it are in the order of its pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in grouped(batches, "block"):
-            texts = int((rows.column("cell").to_numpy() < 0).sum())
-            answers, block = rows.slice(texts), rows.slice(0, texts)
+        for answers in grouped(batches, "block"):
+            with open_file(folder, answers.column("file")[0].as_py()) as file:
+                block = pa.ipc.open_stream(file).read_all()
             pairs = token_pairs(block.column("text").combine_chunks(), side)
             counts, scores = np.zeros(len(pairs.names)), _joined(answers.column("scores"), "<f4").astype(float)
             for (_, own), found in zip(pairs.cells(), answers.column("counts").to_pylist(), strict=True):
@@ -367,12 +393,17 @@ def fit_totals(asked: DataFrame, side: int, seed: int) -> tuple[Totals, Totals]:
     return first, Totals(first.tokens, first.words, first.single, totals[:SAMPLES], totals[SAMPLES:], folder, files)
 
 
-def ask_and_answer(texts: DataFrame, side: int, seed: int) -> tuple[DataFrame, Totals]:
-    """Log10 probabilities of the pairs of every block of ``texts``, by cell, and the totals of the model."""
-    asked = texts.repartition("block").sortWithinPartitions("block").mapInArrow(_ask(side), _ASKED)
-    asked = materialize(asked.repartition("cell").sortWithinPartitions("cell", "block"))  # grouped once for all passes
+def ask_and_answer(texts: DataFrame, side: int, seed: int, folder: str | None = None, block_bytes: int = 8 << 20) -> tuple[DataFrame, Totals]:
+    """Log10 probabilities of the pairs of every block of ``texts``, by cell, and the totals of the model.
+
+    The texts of each block are kept in a file below ``folder``.
+    """
+    folder = folder or qualified(texts.sparkSession, fresh_folder(texts.sparkSession, "texts"))
+    asked = texts.select("doc_id", "text", "train").mapInArrow(_ask(folder, side, block_bytes), _ASKED)
+    asked = shuffled_once(asked.repartition("cell").sortWithinPartitions("cell", "block"))  # for all passes
     first, totals = fit_totals(asked, side, seed)
-    return asked.mapInArrow(_per_cell(side, seed, _answers(first, totals, side)), "block int, cell int, counts binary, scores binary"), totals
+    answers = asked.mapInArrow(_per_cell(side, seed, _answers(first, totals, side)), "block long, file string, cell int, counts binary, scores binary")
+    return answers, totals
 
 
 def score_documents(documents: DataFrame, seed: int = 1, block_bytes: int = 8 << 20, cell_bytes: int = 32 << 20) -> DataFrame:
@@ -389,12 +420,11 @@ def score_documents(documents: DataFrame, seed: int = 1, block_bytes: int = 8 <<
     size = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     side = math.isqrt(size // cell_bytes) + 1
     texts = documents.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)).cast("int").alias("block"),
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("train", F.lit(False)).alias("train"),
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("train", F.lit(False)).alias("train")
     )
-    answers, totals = ask_and_answer(texts, side, seed)
-    both = texts.select("block", F.lit(-1).alias("cell"), "doc_id", "text").unionByName(answers, allowMissingColumns=True)
-    scored = both.repartition("block").sortWithinPartitions("block", "cell").mapInArrow(
-        _score(totals, side), "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    folder = qualified(documents.sparkSession, fresh_folder(documents.sparkSession, "texts"))
+    answers, totals = ask_and_answer(texts, side, seed, folder, block_bytes)
+    scored = answers.repartition("block").sortWithinPartitions("block", "cell").mapInArrow(
+        _score(folder, totals, side), "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.withColumn("train_tokens", F.lit(totals.tokens).cast("long"))

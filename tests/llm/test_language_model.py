@@ -61,6 +61,11 @@ def test_result_does_not_depend_on_the_size_of_blocks(spark, documents, small):
     assert np.allclose(np.array(whole, float), np.array(cut, float), rtol=1e-5)
 
 
+def test_texts_are_never_shuffled(spark, documents):
+    plan = score_documents(documents.withColumn("train", documents["doc_id"] % 2 == 0))._jdf.queryExecution().toString()
+    assert "Exchange" in plan and "text#" not in plan
+
+
 def test_held_out_documents_score_better_than_by_word_frequency(spark, medium):
     found = [r for r in jobs.language_model_scores(spark, medium).collect() if r["held_out"]]
     assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
