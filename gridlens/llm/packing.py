@@ -117,7 +117,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
                     packer.add(doc_id, ids + end)
                 yield packer.batch()
         packer.pack()

@@ -113,7 +113,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 rows = batch.slice(at, 2000)
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encode.encode(rows.column(1).to_pylist()), strict=True):
+                for doc_id, ids in zip(rows.column(0).to_pylist(), encode.encode(rows.column(1)), strict=True):
                     doc_ids.append(doc_id)
                     encoded.append(ids + end)
                     size += len(ids) // 4 + 1

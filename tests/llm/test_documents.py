@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ from gridlens.llm.packing import pack_documents, pack_lengths
 from gridlens.llm.repeats import remove_repeats
 from gridlens.llm.secrets import find_secrets, redact_secrets
 from gridlens.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
-from gridlens.llm.tokens import tokenizer_path
+from gridlens.llm.tokens import TextEncoder, tokenizer_path
 from gridlens.llm.toxicity import LexiconAutomaton, score_toxicity
 from tests.llm.conftest import prose
 
@@ -124,6 +125,19 @@ def test_token_files_round_trip(documents, rows, work_dir):
     assert TokenFile(folder, first["file"]).document(0).tolist() == ids_of(ordered[0][1], 1)
 
 
+def test_encoder_forgets_the_words_used_longest_ago(rows):
+    encoder, learned = TextEncoder(tokenizer_path("word_bpe_49k.json"), most_kept=40), []
+    learn = encoder._learn
+    encoder._learn = lambda chunks: learn(learned.append(len(chunks)) or chunks)
+    first, second, third = (pa.array([" ".join(f"{name}{i}" for i in range(size))]) for name, size in (("a", 30), ("b", 30), ("c", 5)))  # made-up words
+    for texts in (first, second, third, second, first):
+        assert encoder.encode(texts) == [np.array(ids_of(texts[0].as_py(), 0)[:-1], "<u4").tobytes()]
+    assert learned == [30, 30, 5, 30]
+    texts = [text for _, text in rows]
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)) == [np.array(ids_of(text, 0)[:-1], "<u4").tobytes() for text in texts]
+
+
 def test_elias_fano_gives_back_every_value():
     draw = np.random.default_rng(3)
     for values in ([], [0], [0, 0, 5, 5], np.sort(draw.integers(0, 10**9, 1000)), np.arange(500)):
